@@ -12,16 +12,37 @@ full count table once and share it.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-
-from funnelscope.config import Funnel
-from funnelscope.operators import evidence, kpis, opportunity, segments, trends
+from pyspark.sql import functions as F
+
+from funnelscope.config import LOOKBACK_WEEKS, Funnel
+from funnelscope.explain import latest_explanations
+from funnelscope.explain import parse_explanations as parse_explanations_of
+from funnelscope.explain import validate_explanations as validate_explanations_of
+from funnelscope.explain.prompts import build_prompts as prompts_for
+from funnelscope.functions import utc_date
+from funnelscope.operators import evidence, kpis, normalize, opportunity, segments, trends
 from funnelscope.operators import funnel as fn
 from funnelscope.operators.common import COUNT_DIMENSIONS, merchant_counts
+from funnelscope.operators.rollup import events_to_merchants as rollup, write_merchant_table
 from funnelscope.plans import insights
-from funnelscope.sources import read_funnel, read_merchants_table
+from funnelscope.plans.runs import dashboard_upload_run as dashboard_run
+from funnelscope.session import new_run_dir
+from funnelscope.sources import (
+    MERCHANT_SCHEMA,
+    load_merchants as pick_source,
+    non_empty_lines,
+    read_events,
+    read_explanations,
+    read_funnel,
+    read_merchants_table,
+    read_table_csv,
+    write_explanations,
+    write_table_csv,
+)
+from funnelscope.streaming import MerchantRefresh
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -267,3 +288,133 @@ def executive_summary(spark, data_dir):
 
 def alerts(spark, data_dir):
     return insights.alerts(counts(spark, data_dir, WEEKS), funnel_def(spark, data_dir))
+
+
+# -- uploads ---------------------------------------------------------------------
+
+def upload_lines(spark, data_dir):
+    """Non-empty lines of ``merchant_uploads`` (an export table, every cell text)."""
+    return non_empty_lines(spark.read.parquet(table_path(data_dir, "merchant_uploads")))
+
+
+def read_export_csv(spark, data_dir):
+    return upload_lines(spark, data_dir)
+
+
+def resolve_aliases(spark, data_dir):
+    return normalize.resolve_aliases(upload_lines(spark, data_dir))
+
+
+def week_bucket(spark, data_dir):
+    return normalize.week_buckets(upload_lines(spark, data_dir))
+
+
+def parse_flag(spark, data_dir):
+    return normalize.flags(upload_lines(spark, data_dir))
+
+
+def infer_progress(spark, data_dir):
+    return normalize.infer_progress(upload_lines(spark, data_dir), funnel_def(spark, data_dir))
+
+
+def normalize_export(spark, data_dir):
+    return normalize.normalize_export(upload_lines(spark, data_dir), funnel_def(spark, data_dir))
+
+
+def ingest_report(spark, data_dir):
+    return normalize.ingest_report(upload_lines(spark, data_dir), funnel_def(spark, data_dir))
+
+
+def dashboard_upload_run(spark, data_dir):
+    return dashboard_run(upload_lines(spark, data_dir), funnel_def(spark, data_dir)).scorecard
+
+
+# -- event rollup, sources and stores ------------------------------------------------
+
+def events(spark, data_dir):
+    return read_events(spark, table_path(data_dir, "onboarding_events"))
+
+
+def full_history_as_of(spark, data_dir, weeks: int = LOOKBACK_WEEKS) -> date:
+    """The ``as_of`` whose lookback opens at the UTC day of the log's first event.
+
+    Used when a job is given no ``as_of``: the whole history is rolled up
+    (one scalar is read from the log to build a literal, pushable predicate).
+    """
+    first = events(spark, data_dir).agg(F.min(utc_date(F.col("event_ts")))).first()[0]
+    if first is None:
+        return date.today()
+    return first + timedelta(days=7 * weeks)
+
+
+def events_to_merchants(spark, data_dir, as_of: date | None = None):
+    """Roll the event log up, write the merchant table (replacing it) and read it back."""
+    f = funnel_def(spark, data_dir)
+    as_of = as_of or full_history_as_of(spark, data_dir)
+    path = new_run_dir(spark, "events_to_merchants") + "/merchants"
+    write_merchant_table(rollup(events(spark, data_dir), f, as_of), path)
+    return spark.read.parquet(path)
+
+
+def merchant_refresh_stream(spark, data_dir, as_of: date | None = None, buckets: int = 16):
+    """Consume the event log as a stream into a fresh refresh folder; the merchant table after it."""
+    as_of = as_of or full_history_as_of(spark, data_dir)
+    refresh = MerchantRefresh(
+        spark, data_dir.rstrip("/"), new_run_dir(spark, "merchant_refresh"), funnel_def(spark, data_dir),
+        buckets=buckets, file_glob="onboarding_events.parquet",
+    )
+    refresh.run(as_of)
+    return refresh.merchant_table()
+
+
+def read_merchants_csv(spark, data_dir):
+    return merchants(spark, data_dir)
+
+
+def load_merchants(spark, data_dir, source: str | None = None, as_of: date | None = None):
+    return pick_source(
+        spark, source,
+        merchants_path=table_path(data_dir, "onboarding_merchants"),
+        events_path=table_path(data_dir, "onboarding_events"),
+        funnel=funnel_def(spark, data_dir),
+        as_of=as_of or full_history_as_of(spark, data_dir),
+    )
+
+
+def insights_csv_export(spark, data_dir):
+    """Write the canonical merchant table as headed CSV (overwrite) and read it back."""
+    path = new_run_dir(spark, "insights_csv_export") + "/merchants_csv"
+    write_table_csv(merchants(spark, data_dir), path)
+    return read_table_csv(spark, path, MERCHANT_SCHEMA)
+
+
+def explanation_calls(spark, data_dir):
+    return spark.read.parquet(table_path(data_dir, "explanation_calls"))
+
+
+def explanations_store(spark, data_dir):
+    """Save the latest parsed explanation per channel as JSON lines and load the store."""
+    path = new_run_dir(spark, "explanations_store") + "/explanations"
+    write_explanations(latest_explanations(explanation_calls(spark, data_dir)), path)
+    return read_explanations(spark, path)
+
+
+def parse_explanations(spark, data_dir):
+    return parse_explanations_of(explanation_calls(spark, data_dir))
+
+
+def validate_explanations(spark, data_dir):
+    return validate_explanations_of(explanation_calls(spark, data_dir))
+
+
+def build_prompts(spark, data_dir):
+    m = merchants(spark, data_dir)
+    c = merchant_counts(m, WEEKS)
+    f = funnel_def(spark, data_dir)
+    return prompts_for(insights.cohort_insights(m, c, f), c, f)
+
+
+def report_rows(spark, data_dir):
+    m = merchants(spark, data_dir)
+    f = funnel_def(spark, data_dir)
+    return insights.report_rows(m, merchant_counts(m, WEEKS), f, explanations_store(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,13 +35,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that write intermediate or result tables put them under this folder,
-    which every executor can reach.  It is read from the session and never
-    invented here: set it on the cluster (or, in tests, with
-    ``SparkContext.setCheckpointDir``).
+    which every executor can reach.  It is read from the session.  Only a
+    local-mode session (one machine, as in tests) without a setting gets a
+    fresh temporary folder; on a cluster an unset folder is an error, since a
+    machine-local folder is not shared.
     """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="funnelscope-"))
+        d = sc.getCheckpointDir()
     return d.rstrip("/")
 
 
