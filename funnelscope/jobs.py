@@ -25,7 +25,7 @@ from funnelscope.explain.prompts import build_prompts as prompts_for
 from funnelscope.functions import utc_date
 from funnelscope.operators import evidence, kpis, normalize, opportunity, segments, trends
 from funnelscope.operators import funnel as fn
-from funnelscope.operators.common import COUNT_DIMENSIONS, merchant_counts
+from funnelscope.operators.common import COUNT_DIMENSIONS, channels_of, materialize, merchant_counts
 from funnelscope.operators.rollup import events_to_merchants as rollup, write_merchant_table
 from funnelscope.plans import insights
 from funnelscope.plans.runs import dashboard_upload_run as dashboard_run
@@ -59,7 +59,12 @@ def funnel_def(spark: SparkSession, data_dir: str) -> Funnel:
 
 
 def counts(spark: SparkSession, data_dir: str, dims=COUNT_DIMENSIONS) -> DataFrame:
-    return merchant_counts(merchants(spark, data_dir), dims)
+    """The merchant count table grouped by ``dims``, checkpointed to the shared folder.
+
+    Results read it several times; without the checkpoint Catalyst pushes
+    different filters into each copy and each would rescan the merchant rows.
+    """
+    return materialize(merchant_counts(merchants(spark, data_dir), dims))
 
 
 CH = ("channel",)
@@ -123,12 +128,12 @@ def weekly_matrix(spark, data_dir):
 
 def weekly_volatility(spark, data_dir):
     c = counts(spark, data_dir, WEEKS)
-    return trends.weekly_volatility(trends.weekly_activation(c), c.select("channel").distinct())
+    return trends.weekly_volatility(trends.weekly_activation(c), channels_of(c))
 
 
 def weekly_volatility_dashboard(spark, data_dir):
     c = counts(spark, data_dir, WEEKS)
-    return trends.weekly_volatility_dashboard(trends.weekly_activation_dashboard(c), c.select("channel").distinct())
+    return trends.weekly_volatility_dashboard(trends.weekly_activation_dashboard(c), channels_of(c))
 
 
 def detect_spikes(spark, data_dir):
@@ -261,7 +266,7 @@ def investigation_count_dashboard(spark, data_dir):
 
 def overall_kpis(spark, data_dir):
     m = merchants(spark, data_dir)
-    return kpis.overall_kpis(m, merchant_counts(m, WEEKS), funnel_def(spark, data_dir))
+    return kpis.overall_kpis(m, materialize(merchant_counts(m, WEEKS)), funnel_def(spark, data_dir))
 
 
 def overall_kpis_dashboard(spark, data_dir):
@@ -273,21 +278,21 @@ def overall_kpis_dashboard(spark, data_dir):
 
 def cohort_insights(spark, data_dir):
     m = merchants(spark, data_dir)
-    return insights.cohort_insights(m, merchant_counts(m, WEEKS), funnel_def(spark, data_dir))
+    return insights.cohort_insights(m, materialize(merchant_counts(m, WEEKS)), funnel_def(spark, data_dir))
 
 
 def cohort_scorecard(spark, data_dir):
     m = merchants(spark, data_dir)
-    return insights.cohort_scorecard(m, merchant_counts(m), funnel_def(spark, data_dir))
+    return insights.cohort_scorecard(m, materialize(merchant_counts(m)), funnel_def(spark, data_dir))
 
 
 def executive_summary(spark, data_dir):
     m = merchants(spark, data_dir)
-    return insights.executive_summary(m, merchant_counts(m), funnel_def(spark, data_dir))
+    return insights.executive_summary(m, materialize(merchant_counts(m)), funnel_def(spark, data_dir))
 
 
 def alerts(spark, data_dir):
-    return insights.alerts(counts(spark, data_dir, WEEKS), funnel_def(spark, data_dir))
+    return insights.alerts(materialize(counts(spark, data_dir, WEEKS)), funnel_def(spark, data_dir))
 
 
 # -- uploads ---------------------------------------------------------------------
@@ -409,7 +414,7 @@ def validate_explanations(spark, data_dir):
 
 def build_prompts(spark, data_dir):
     m = merchants(spark, data_dir)
-    c = merchant_counts(m, WEEKS)
+    c = materialize(merchant_counts(m, WEEKS))
     f = funnel_def(spark, data_dir)
     return prompts_for(insights.cohort_insights(m, c, f), c, f)
 
@@ -417,4 +422,4 @@ def build_prompts(spark, data_dir):
 def report_rows(spark, data_dir):
     m = merchants(spark, data_dir)
     f = funnel_def(spark, data_dir)
-    return insights.report_rows(m, merchant_counts(m, WEEKS), f, explanations_store(spark, data_dir))
+    return insights.report_rows(m, materialize(merchant_counts(m, WEEKS)), f, explanations_store(spark, data_dir))

@@ -26,6 +26,31 @@ def merchant_counts(merchants: DataFrame, dims=COUNT_DIMENSIONS) -> DataFrame:
     )
 
 
+def channels_of(counts: DataFrame, column: str = "channel", weight: str = WEIGHT) -> DataFrame:
+    """Distinct cohort values of a count table.
+
+    Written as a sum rather than ``distinct()``: Catalyst folds a
+    duplicate-insensitive aggregate over another aggregate into the scan
+    below, which would re-read the merchant table instead of reusing the
+    count table's shuffle.
+    """
+    return counts.groupBy(column).agg(F.sum(weight).alias("_rows")).select(column)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small, reused intermediate to the shared folder.
+
+    Composite results read the merchant count table many times; writing it
+    once (its size is bounded by the number of segment combinations) cuts the
+    lineage so the merchant rows are scanned once, and a lost executor
+    re-reads the checkpoint instead of recomputing the scan.
+    """
+    from funnelscope.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def weighted(cond: Column) -> Column:
     """Sum of weights of the rows where ``cond`` holds (0 when none)."""
     return F.sum(F.when(cond, F.col(WEIGHT)).otherwise(F.lit(0)))

@@ -51,7 +51,7 @@ def evidence_tier_dashboard(
     sizes = channel_sizes(counts)
     grid = trends.weekly_activation_dashboard(counts, snap_weeks)
     vol = trends.weekly_volatility_dashboard(grid, sizes.select("channel"))
-    has_week = counts.agg(F.bool_or(F.col("cohort_week").isNotNull())).scalar()
+    has_week = counts.agg(weighted(F.col("cohort_week").isNotNull()) > 0).scalar()
     out = sizes.join(vol.select("channel", "cv"), "channel", "left")
     hypothesis = ~F.coalesce(has_week, F.lit(False)) | (F.col("cv") > thresholds.max_cv)
     return out.select("channel", "n", "cv", _tier(F.col("n"), hypothesis, thresholds).alias("evidence_tier"))

@@ -35,17 +35,20 @@ def days_medians(merchants: DataFrame, by: Sequence[str] = ("channel",)) -> Data
     so a hot cohort or a huge table never gathers its rows in one task); the
     medians are then read off cumulative counts.  ``median`` averages the two
     middle values for an even count; ``upper_median`` takes the value at
-    0-based position ``floor(k / 2)``.
+    0-based position ``floor(k / 2)``.  Missing values are kept in the counts
+    with weight 0 (rather than filtered), so every cohort keeps its row and
+    both scopes come from one aggregate of the merchant rows.
     """
-    spark = merchants.sparkSession
-    values = merchants.groupBy(*by, "days_to_activate").agg(F.count(F.lit(1)).alias("c"))
-    keyed = values.filter(F.col("days_to_activate").isNotNull())
-    per = keyed.select(F.lit("channel").alias("scope"), *by, "days_to_activate", "c")
-    overall = keyed.groupBy("days_to_activate").agg(F.sum("c").alias("c")).select(
-        F.lit("overall").alias("scope"), *[F.lit(None).cast("string").alias(b) for b in by],
-        "days_to_activate", "c",
+    days = F.col("days_to_activate")
+    # One pass computes both scopes: grouping sets (cohort, value) and (value).
+    values = merchants.groupingSets(
+        [[*by, "days_to_activate"], ["days_to_activate"]], *by, "days_to_activate"
+    ).agg(F.count(F.lit(1)).alias("c"), F.grouping_id().alias("g"))
+    scope = F.when(F.col("g") == 0, F.lit("channel")).otherwise(F.lit("overall"))
+    scoped = values.select(
+        scope.alias("scope"), *by, "days_to_activate",
+        F.when(days.isNotNull(), F.col("c")).otherwise(F.lit(0)).alias("c"),
     )
-    scoped = per.unionByName(overall)
     part = Window.partitionBy("scope", *by)
     cum = F.sum("c").over(part.orderBy("days_to_activate").rowsBetween(Window.unboundedPreceding, 0))
     ranked = scoped.withColumn("k", F.sum("c").over(part)).withColumn("cum", cum)
@@ -53,23 +56,13 @@ def days_medians(merchants: DataFrame, by: Sequence[str] = ("channel",)) -> Data
     hi = F.floor(F.col("k") / 2)
 
     def at(pos):
-        return F.max(F.when((F.col("cum") - F.col("c") <= pos) & (pos < F.col("cum")), F.col("days_to_activate")))
+        return F.max(F.when((F.col("cum") - F.col("c") <= pos) & (pos < F.col("cum")), days))
 
-    med = ranked.groupBy("scope", *by).agg(
-        F.max("k").alias("value_count"), at(lo).alias("lo"), at(hi).alias("hi")
-    )
-    keys = values.select(F.lit("channel").alias("scope"), *by).distinct().unionByName(
-        spark.range(1).select(F.lit("overall").alias("scope"), *[F.lit(None).cast("string").alias(b) for b in by])
-    )
-    # The overall row has NULL cohort keys, so match keys NULL-safely.
-    k, m = keys.alias("k"), med.alias("m")
-    cond = [F.col("k.scope") == F.col("m.scope")] + [F.col(f"k.{b}").eqNullSafe(F.col(f"m.{b}")) for b in by]
-    out = k.join(m, cond, "left")
-    return out.select(
-        F.col("k.scope").alias("scope"), *[F.col(f"k.{b}").alias(b) for b in by],
-        F.coalesce(F.col("m.value_count"), F.lit(0)).alias("value_count"),
-        ((F.col("m.lo") + F.col("m.hi")) / 2).alias("median"),
-        F.col("m.hi").alias("upper_median"),
+    med = ranked.groupBy("scope", *by).agg(F.max("k").alias("value_count"), at(lo).alias("lo"), at(hi).alias("hi"))
+    return med.select(
+        "scope", *by, "value_count",
+        ((F.col("lo") + F.col("hi")) / 2).alias("median"),
+        F.col("hi").alias("upper_median"),
     )
 
 

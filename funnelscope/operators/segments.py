@@ -133,7 +133,7 @@ def activation_by_segment(counts: DataFrame) -> DataFrame:
 def dimension_values(counts: DataFrame, dimensions=FILTER_DIMENSIONS) -> DataFrame:
     """Distinct non-empty values of each filter dimension, and whether any row has a week."""
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dimensions])
-    has_week = counts.agg(F.coalesce(F.bool_or(F.col("cohort_week").isNotNull()), F.lit(False))).scalar()
+    has_week = counts.agg(weighted(F.col("cohort_week").isNotNull()) > 0).scalar()
     return (
         counts.select(F.inline(pairs))
         .filter(non_empty(F.col("value")))

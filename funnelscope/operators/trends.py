@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.config import Thresholds
 from funnelscope.functions import half_even_1, non_empty, percent, shown_rate, week_bucket
-from funnelscope.operators.common import WEIGHT, weighted
+from funnelscope.operators.common import WEIGHT, channels_of, weighted
 
 # Output column names of the pivoted weekly matrix, mapped to channel texts.
 DEFAULT_MATRIX_CHANNELS = {
@@ -44,7 +44,8 @@ def _sorted_weeks(cells: DataFrame) -> Column:
     The array holds one entry per calendar week, so it stays small however
     many merchants there are.
     """
-    return cells.agg(F.sort_array(F.collect_set("week")).alias("weeks")).scalar()
+    per_week = cells.groupBy("week").agg(F.sum("merchants").alias("_rows"))
+    return per_week.agg(F.sort_array(F.collect_list("week")).alias("weeks")).scalar()
 
 
 def _dense_grid(cells: DataFrame, channels: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def weekly_activation(counts: DataFrame) -> DataFrame:
     week.  An empty cell has 0 merchants and a NULL rate.
     """
     cells = _week_cells(counts, F.col("cohort_week"))
-    grid = _dense_grid(cells, cells.select("channel").distinct())
+    grid = _dense_grid(cells, channels_of(cells, weight="merchants"))
     return grid.select(
         "week", "channel", "merchants",
         percent(F.col("activated"), F.col("merchants")).alias("rate"),
@@ -79,7 +80,7 @@ def weekly_activation_dashboard(counts: DataFrame, snap_weeks: bool = True) -> D
     """
     week = week_bucket(F.col("cohort_week")) if snap_weeks else F.col("cohort_week")
     cells = _week_cells(counts, week)
-    grid = _dense_grid(cells, counts.select("channel").distinct())
+    grid = _dense_grid(cells, channels_of(counts))
     return grid.select(
         "week", "channel", "merchants",
         shown_rate(F.col("activated"), F.col("merchants")).alias("rate"),

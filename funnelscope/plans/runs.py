@@ -12,7 +12,7 @@ from funnelscope.config import LOOKBACK_WEEKS, Assumptions, Funnel, Thresholds
 from funnelscope.explain import build_prompts, explain_cohorts
 from funnelscope.explain.batch import load_explanations
 from funnelscope.operators import normalize, segments, trends
-from funnelscope.operators.common import merchant_counts
+from funnelscope.operators.common import materialize, merchant_counts
 from funnelscope.operators.rollup import events_to_merchants, write_merchant_table
 from funnelscope.plans import insights as plans
 from funnelscope.sources import canonical_merchants, read_merchants_table, write_table_csv
@@ -47,7 +47,7 @@ def weekly_cohort_run(events: DataFrame, funnel: Funnel, as_of: date, complete:
     merchants_path = f"{out_dir}/merchants"
     write_merchant_table(canonical_merchants(events_to_merchants(events, funnel, as_of, weeks)), merchants_path)
     merchants = read_merchants_table(spark, merchants_path)
-    counts = merchant_counts(merchants)
+    counts = materialize(merchant_counts(merchants))
 
     insights = plans.cohort_insights(merchants, counts, funnel, thresholds)
     insights_csv = f"{out_dir}/insights_csv"
@@ -90,7 +90,7 @@ def dashboard_upload_run(lines: DataFrame, funnel: Funnel, thresholds: Threshold
     rows = normalize.normalize_export(lines, funnel)
     if filters:
         rows = segments.filter_segments(rows, **filters)
-    counts = merchant_counts(rows)
+    counts = materialize(merchant_counts(rows))
 
     def guard(df: DataFrame) -> DataFrame:
         return normalize.require_usable(report, df)

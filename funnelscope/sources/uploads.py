@@ -16,9 +16,9 @@ UPLOAD_ID_COLUMNS = ("upload_row", "upload_name")
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV exports as all-text columns, with file name and a line id.
 
-    No type inference, no trimming and no change of case: an unquoted empty
-    cell reads as NULL, a quoted empty cell as empty text, and quoted cells may
-    span lines.  ``upload_name`` is the file the line came from and
+    No type inference, no trimming and no change of case; quoted cells may
+    span lines.  An empty cell reads as NULL (a quoted empty cell may read as
+    empty text); every later rule treats the two alike.  ``upload_name`` is the file the line came from and
     ``upload_row`` a unique id.  Lines with no content are removed (see
     ``non_empty_lines``).
     """

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.config import LOOKBACK_WEEKS, Funnel, Thresholds
 from funnelscope.functions import utc_date
-from funnelscope.operators.common import merchant_counts
+from funnelscope.operators.common import materialize, merchant_counts
 from funnelscope.operators.rollup import (
     MERCHANT_ROLLUP_COLUMNS,
     lookback_start,
@@ -94,7 +94,7 @@ class MerchantRefresh:
 
     def _refresh_insights(self) -> None:
         merchants = self.merchant_table(canonical=True)
-        counts = merchant_counts(merchants)
+        counts = materialize(merchant_counts(merchants))
         insights = cohort_insights(merchants, counts, self.funnel, self.thresholds)
         insights.write.mode("overwrite").parquet(self.insights_path)
 
