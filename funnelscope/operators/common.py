@@ -37,18 +37,21 @@ def channels_of(counts: DataFrame, column: str = "channel", weight: str = WEIGHT
     return counts.groupBy(column).agg(F.sum(weight).alias("_rows")).select(column)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a small, reused intermediate to the shared folder.
+def materialize(df: DataFrame, name: str = "counts") -> DataFrame:
+    """Write a small, reused intermediate once to the shared folder and read it back.
 
     Composite results read the merchant count table many times; writing it
     once (its size is bounded by the number of segment combinations) cuts the
-    lineage so the merchant rows are scanned once, and a lost executor
-    re-reads the checkpoint instead of recomputing the scan.
+    lineage, so the merchant rows are scanned exactly once, a lost executor
+    re-reads the table instead of recomputing the scan, and the planner sees
+    the table's real (small) size.  Each call writes a new folder under the
+    cluster's ``spark.checkpoint.dir``.
     """
-    from funnelscope.session import shared_dir
+    from funnelscope.session import new_run_dir
 
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def weighted(cond: Column) -> Column:

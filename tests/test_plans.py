@@ -48,10 +48,11 @@ def test_no_python_evaluation(spark, small_dir, capsys, name):
 
 @pytest.mark.parametrize("name", ["cohort_scorecard", "cohort_insights", "median_days", "overall_kpis"])
 def test_composite_plans_scan_merchants_once(spark, small_dir, capsys, name):
-    # The count table is checkpointed when the job is built; what remains is at
-    # most one scan, for the medians.
+    # The count table is written once when the job is built; what remains is at
+    # most one scan of the merchant rows, for the medians.
     df = getattr(jobs, name)(spark, small_dir)
     df.collect()
     plan = plan_text(df, capsys)
-    scans = set(re.findall(r"^\((\d+)\) Scan parquet", plan, re.M))
-    assert len(scans) <= 1, plan
+    merchant_scans = set(re.findall(
+        r"^\((\d+)\) Scan parquet[^\n]*\n(?:[^\n]+\n)*?Location[^\n]*onboarding_merchants", plan, re.M))
+    assert len(merchant_scans) <= 1, plan
