@@ -28,16 +28,48 @@ def worst_channel_dashboard(counts: DataFrame) -> DataFrame:
     return rates.orderBy("rate", "channel").limit(1)
 
 
+def cumulative_counts(values: DataFrame, keys: Sequence[str], value: str, count: str = "c",
+                      partitions: int | None = None) -> DataFrame:
+    """Running count of ``count`` in ``value`` order within each key, computed in parallel.
+
+    Rows are range-partitioned by ``(keys, value)``, so one key's values may
+    span many tasks; each task's block total per key is prefix-summed over
+    the (few) blocks of that key and added to the running count inside the
+    task.  No task ever holds more than one range partition, however large a
+    key is.  Adds ``cum`` (count up to and including the row) and ``k`` (the
+    key's total).
+    """
+    n = partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = values.repartitionByRange(n, *keys, value).withColumn("_pid", F.spark_partition_id())
+    blocks = ranged.groupBy(*keys, "_pid").agg(F.sum(count).alias("_block"))
+    per_key = Window.partitionBy(*keys)
+    offsets = blocks.select(
+        *keys, "_pid",
+        F.coalesce(
+            F.sum("_block").over(per_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
+        F.sum("_block").over(per_key).alias("k"),
+    )
+    local = Window.partitionBy(*keys, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    k, o = offsets.alias("o"), ranged.withColumn("_local", F.sum(count).over(local)).alias("r")
+    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in (*keys, "_pid")]
+    return o.join(k, cond).select(
+        *[F.col(f"r.{c}").alias(c) for c in (*keys, value, count)],
+        (F.col("o._before") + F.col("r._local")).alias("cum"),
+        F.col("o.k").alias("k"),
+    )
+
+
 def days_medians(merchants: DataFrame, by: Sequence[str] = ("channel",)) -> DataFrame:
     """Exact medians of ``days_to_activate``, overall and per cohort, in both dialects.
 
     The values are first counted per distinct value (a partial aggregation,
     so a hot cohort or a huge table never gathers its rows in one task); the
-    medians are then read off cumulative counts.  ``median`` averages the two
-    middle values for an even count; ``upper_median`` takes the value at
-    0-based position ``floor(k / 2)``.  Missing values are kept in the counts
-    with weight 0 (rather than filtered), so every cohort keeps its row and
-    both scopes come from one aggregate of the merchant rows.
+    medians are then read off running counts (``cumulative_counts``), which
+    split a cohort with many distinct values across tasks.  ``median``
+    averages the two middle values for an even count; ``upper_median`` takes
+    the value at 0-based position ``floor(k / 2)``.  Missing values stay in the
+    counts with weight 0 so every cohort keeps its row.
     """
     days = F.col("days_to_activate")
     # One pass computes both scopes: grouping sets (cohort, value) and (value).
@@ -49,9 +81,7 @@ def days_medians(merchants: DataFrame, by: Sequence[str] = ("channel",)) -> Data
         scope.alias("scope"), *by, "days_to_activate",
         F.when(days.isNotNull(), F.col("c")).otherwise(F.lit(0)).alias("c"),
     )
-    part = Window.partitionBy("scope", *by)
-    cum = F.sum("c").over(part.orderBy("days_to_activate").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = scoped.withColumn("k", F.sum("c").over(part)).withColumn("cum", cum)
+    ranked = cumulative_counts(scoped, ("scope", *by), "days_to_activate")
     lo = F.floor((F.col("k") - 1) / 2)
     hi = F.floor(F.col("k") / 2)
 
