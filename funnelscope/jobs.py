@@ -334,6 +334,16 @@ def dashboard_upload_run(spark, data_dir):
     return dashboard_run(upload_lines(spark, data_dir), funnel_def(spark, data_dir)).scorecard
 
 
+def upload_executive_summary(spark, data_dir):
+    """The executive summary the dashboard shows beside an upload's scorecard."""
+    return dashboard_run(upload_lines(spark, data_dir), funnel_def(spark, data_dir)).summary
+
+
+def upload_alerts(spark, data_dir):
+    """The alert list of an upload: spikes, cohorts needing data, cohorts below industry."""
+    return dashboard_run(upload_lines(spark, data_dir), funnel_def(spark, data_dir)).alerts
+
+
 # -- event rollup, sources and stores ------------------------------------------------
 
 def events(spark, data_dir):
