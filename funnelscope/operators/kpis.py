@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.config import OBSERVED, Funnel, Thresholds
 from funnelscope.functions import percent, pipeline_rate
-from funnelscope.operators.common import WEIGHT, weighted
+from funnelscope.operators.common import WEIGHT, materialize, weighted
 from funnelscope.operators import evidence, trends
 from funnelscope.operators import funnel as fn
 
@@ -60,7 +60,7 @@ def cumulative_counts(values: DataFrame, keys: Sequence[str], value: str, count:
     )
 
 
-def days_medians(merchants: DataFrame, by: Sequence[str] = ("channel",)) -> DataFrame:
+def days_medians(merchants: DataFrame, by: Sequence[str] = ("channel",), weight: str | None = None) -> DataFrame:
     """Exact medians of ``days_to_activate``, overall and per cohort, in both dialects.
 
     The values are first counted per distinct value (a partial aggregation,
@@ -69,13 +69,19 @@ def days_medians(merchants: DataFrame, by: Sequence[str] = ("channel",)) -> Data
     split a cohort with many distinct values across tasks.  ``median``
     averages the two middle values for an even count; ``upper_median`` takes
     the value at 0-based position ``floor(k / 2)``.  Missing values stay in the
-    counts with weight 0 so every cohort keeps its row.
+    counts with weight 0 so every cohort keeps its row.  With ``weight`` the
+    input holds counts per value (that column) instead of one row per merchant.
+    The counts per value are written once to the shared folder when this is
+    called (see ``common.materialize``).
     """
     days = F.col("days_to_activate")
     # One pass computes both scopes: grouping sets (cohort, value) and (value).
     values = merchants.groupingSets(
         [[*by, "days_to_activate"], ["days_to_activate"]], *by, "days_to_activate"
-    ).agg(F.count(F.lit(1)).alias("c"), F.grouping_id().alias("g"))
+    ).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("c"), F.grouping_id().alias("g"))
+    # Counts per value are read twice by the running counts; write them once so
+    # the merchant rows are scanned once and range sampling reads the small table.
+    values = materialize(values, "day_counts")
     scope = F.when(F.col("g") == 0, F.lit("channel")).otherwise(F.lit("overall"))
     scoped = values.select(
         scope.alias("scope"), *by, "days_to_activate",
@@ -96,14 +102,14 @@ def days_medians(merchants: DataFrame, by: Sequence[str] = ("channel",)) -> Data
     )
 
 
-def median_days(merchants: DataFrame) -> DataFrame:
+def median_days(merchants: DataFrame, weight: str | None = None) -> DataFrame:
     """Interpolated median days to launch, overall and per channel."""
-    return days_medians(merchants).select("scope", "channel", "value_count", "median")
+    return days_medians(merchants, weight=weight).select("scope", "channel", "value_count", "median")
 
 
-def median_days_dashboard(merchants: DataFrame) -> DataFrame:
+def median_days_dashboard(merchants: DataFrame, weight: str | None = None) -> DataFrame:
     """Upper-middle median days to launch, overall and per channel."""
-    return days_medians(merchants).select(
+    return days_medians(merchants, weight=weight).select(
         "scope", "channel", "value_count", F.col("upper_median").alias("median")
     )
 

@@ -26,19 +26,22 @@ TIER_LABELS = {
 }
 
 
-def cohort_insights(merchants: DataFrame, counts: DataFrame, funnel: Funnel,
-                    thresholds: Thresholds = Thresholds()) -> DataFrame:
+def cohort_insights(merchants: DataFrame | None, counts: DataFrame, funnel: Funnel,
+                    thresholds: Thresholds = Thresholds(), day_counts: DataFrame | None = None) -> DataFrame:
     """Pipeline result per channel: size, activation, biggest drop, tier, median days.
 
     The activation rate here is the rounded share reaching the last step (the
     activation flag is not used).  Rows without a channel form no cohort.
+    Medians come from the merchant rows, or from ``day_counts`` (``channel,
+    days_to_activate, c``: merchants per value) when those are kept instead.
     """
     stats = fn.cohort_stats(counts, funnel).select(
         "channel", "n", pipeline_rate(F.col(f"reached_{funnel.size}"), F.col("n")).alias("activation_rate")
     )
     drops = fn.biggest_drop(counts, funnel)
     tiers = evidence.evidence_tier(counts, thresholds).select("channel", "evidence_tier")
-    medians = kpis.median_days(merchants).filter(F.col("scope") == "channel").select(
+    days = kpis.median_days(merchants) if day_counts is None else kpis.median_days(day_counts, weight="c")
+    medians = days.filter(F.col("scope") == "channel").select(
         "channel", F.col("median").alias("median_days_to_activate")
     )
     return (

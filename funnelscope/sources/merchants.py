@@ -36,12 +36,13 @@ def _as_flag(c: Column, dtype: T.DataType) -> Column:
     return c == 1
 
 
-def canonical_merchants(df: DataFrame) -> DataFrame:
+def canonical_merchants(df: DataFrame, keep=()) -> DataFrame:
     """Select and cast the canonical merchant columns by name.
 
     ``activated`` becomes true when it is 1 and false otherwise; a date
     ``cohort_week`` is rendered as ``yyyy-MM-dd`` text.  Extra columns (such as
-    ``last_completed_step``) are dropped; text is neither trimmed nor re-cased.
+    ``last_completed_step``) are dropped unless named in ``keep``; text is
+    neither trimmed nor re-cased.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = []
@@ -55,7 +56,7 @@ def canonical_merchants(df: DataFrame) -> DataFrame:
             cols.append(F.date_format(F.col(name), "yyyy-MM-dd").alias(name))
         else:
             cols.append(F.col(name).cast(field.dataType).alias(name))
-    return df.select(*cols)
+    return df.select(*keep, *cols)
 
 
 def read_merchants_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

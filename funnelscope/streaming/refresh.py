@@ -5,7 +5,10 @@ to min/max partials per (merchant bucket, merchant, UTC event day), appended
 to a partials table partitioned by bucket.  Only the merchant buckets the
 batch touched are then rebuilt from their partials (Parquet dynamic partition
 overwrite), which is an upsert by ``user_id``: untouched merchants keep their
-rows.  Finally the cohort insights are refreshed from the merchant table.
+rows.  The same buckets of two small aggregates (merchant counts by segment
+and progress, and merchants per days-to-launch value) are rewritten, and the
+cohort insights are refreshed from those aggregates, so a micro-batch never
+re-reads the whole merchant table.
 
 Why this is exactly-once without a transactional sink: every partial is a min
 or a max, so a replayed micro-batch (after a crash between the write and the
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.config import LOOKBACK_WEEKS, Funnel, Thresholds
 from funnelscope.functions import utc_date
-from funnelscope.operators.common import materialize, merchant_counts
+from funnelscope.operators.common import COUNT_DIMENSIONS, WEIGHT, materialize
 from funnelscope.operators.rollup import (
     MERCHANT_ROLLUP_COLUMNS,
     lookback_start,
@@ -45,8 +48,9 @@ class MerchantRefresh:
     """A restartable refresh of the merchant table under ``state_dir``.
 
     ``state_dir`` (a shared folder) holds ``checkpoint`` (stream progress),
-    ``partials``, ``merchants`` (partitioned by ``bucket``), ``insights`` and
-    ``meta`` (the ``as_of`` the merchant table is valid for).  ``buckets``
+    ``partials``, ``merchants``, ``bucket_counts`` and ``bucket_days`` (all
+    partitioned by ``bucket``), ``insights`` and ``meta`` (the ``as_of`` the
+    merchant table is valid for).  ``buckets``
     sets the upsert granularity: more buckets rewrite less per batch.
     """
 
@@ -79,23 +83,47 @@ class MerchantRefresh:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         return reader.load(self.events_dir)
 
+    def _write_buckets(self, df: DataFrame, path: str, touched: DataFrame | None) -> None:
+        """Replace the given buckets of a bucket-partitioned table (all buckets when ``touched`` is None)."""
+        mode = "dynamic" if touched is not None else "static"
+        df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("bucket").parquet(path)
+
+    def _only(self, df: DataFrame, touched: DataFrame | None) -> DataFrame:
+        # ``touched`` holds at most ``buckets`` rows, a fixed bound, so it is broadcast;
+        # the semi join also prunes the bucket partitions at run time.
+        return df if touched is None else df.join(F.broadcast(touched), "bucket", "left_semi")
+
     def _rebuild(self, as_of: date, touched: DataFrame | None) -> None:
-        """Rebuild merchant buckets (all, or those in ``touched``) from their partials."""
-        partials = self.spark.read.parquet(f"{self.state_dir}/partials")
-        if touched is not None:
-            # ``touched`` holds at most ``buckets`` rows, a fixed bound.
-            partials = partials.join(F.broadcast(touched), "bucket", "left_semi")
+        """Rebuild merchant buckets (all, or those in ``touched``) and their aggregates."""
+        partials = self._only(self.spark.read.parquet(f"{self.state_dir}/partials"), touched)
         start = lookback_start(as_of, self.weeks).date()
         live = partials.filter(F.col("event_date") >= F.lit(start))
         merged = merge_partials(live, keys=("bucket", "user_id"))
         rows = merchants_from_partials(merged, self.funnel).select("bucket", *MERCHANT_ROLLUP_COLUMNS)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if touched is not None else "static")
-         .partitionBy("bucket").parquet(self.merchants_path))
+        self._write_buckets(rows, self.merchants_path, touched)
+
+        # Per-bucket count tables: the insights refresh reads these small tables
+        # instead of scanning every merchant again after each micro-batch.
+        rebuilt = canonical_merchants(
+            self._only(self.spark.read.parquet(self.merchants_path), touched), keep=("bucket",)
+        )
+        counts = rebuilt.groupBy("bucket", *COUNT_DIMENSIONS, "steps_completed", "activated").agg(
+            F.count(F.lit(1)).alias(WEIGHT)
+        )
+        self._write_buckets(counts, f"{self.state_dir}/bucket_counts", touched)
+        days = rebuilt.groupBy("bucket", "channel", "days_to_activate").agg(F.count(F.lit(1)).alias("c"))
+        self._write_buckets(days, f"{self.state_dir}/bucket_days", touched)
 
     def _refresh_insights(self) -> None:
-        merchants = self.merchant_table(canonical=True)
-        counts = materialize(merchant_counts(merchants))
-        insights = cohort_insights(merchants, counts, self.funnel, self.thresholds)
+        """Cohort insights from the per-bucket aggregates (size bounded by buckets x segments)."""
+        per_bucket = self.spark.read.parquet(f"{self.state_dir}/bucket_counts")
+        counts = materialize(
+            per_bucket.groupBy(*COUNT_DIMENSIONS, "steps_completed", "activated").agg(F.sum(WEIGHT).alias(WEIGHT))
+        )
+        days = self.spark.read.parquet(f"{self.state_dir}/bucket_days").groupBy("channel", "days_to_activate").agg(
+            F.sum("c").alias("c")
+        )
+        insights = cohort_insights(None, counts, self.funnel, self.thresholds, day_counts=days)
         insights.write.mode("overwrite").parquet(self.insights_path)
 
     def _batch(self, as_of: date):

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from funnelscope.config import ONBOARDING_FUNNEL as FUNNEL
 from funnelscope.operators.rollup import events_to_merchants
-from funnelscope.sources import read_events
+from funnelscope.operators.common import merchant_counts
+from funnelscope.plans.insights import cohort_insights
+from funnelscope.sources import canonical_merchants, read_events
 from funnelscope.streaming import MerchantRefresh
 from tests.compare import diff, rows_of_spark
 
@@ -46,14 +48,19 @@ def test_stream_equals_batch_after_restarts_and_replays(spark, small_dir, tmp_pa
     batch = events_to_merchants(read_events(spark, source), FUNNEL, as_of)
     assert not diff(rows_of_spark(refresh.merchant_table()), rows_of_spark(batch))
 
-    # Insights were refreshed from the current merchant table.
-    assert spark.read.parquet(refresh.insights_path).count() > 0
+    # Insights refreshed from the per-bucket aggregates equal batch insights.
+    canonical = canonical_merchants(batch)
+    want = cohort_insights(canonical, merchant_counts(canonical), FUNNEL)
+    assert not diff(rows_of_spark(spark.read.parquet(refresh.insights_path)), rows_of_spark(want))
 
     # Moving as_of forward rebuilds every bucket from the daily partials.
     later = date(2026, 12, 20)
     refresh.run(later)
     batch_later = events_to_merchants(read_events(spark, source), FUNNEL, later)
     assert not diff(rows_of_spark(refresh.merchant_table()), rows_of_spark(batch_later))
+    canonical = canonical_merchants(batch_later)
+    want = cohort_insights(canonical, merchant_counts(canonical), FUNNEL)
+    assert not diff(rows_of_spark(spark.read.parquet(refresh.insights_path)), rows_of_spark(want))
 
 
 def test_replayed_micro_batch_changes_nothing(spark, small_dir, tmp_path):
