@@ -2,7 +2,10 @@
 
 Each micro-batch keeps the step events inside the lookback and reduces them
 to min/max partials per (merchant bucket, merchant, UTC event day), appended
-to a partials table partitioned by bucket.  Only the merchant buckets the
+to a partials table partitioned by bucket and batch id.  Rebuilding a bucket
+also compacts its partials (one row per merchant and day, tagged with the
+last batch it covers), so later rebuilds read the compacted rows plus only
+the raw batches that arrived since; no file is ever deleted.  Only the merchant buckets the
 batch touched are then rebuilt from their partials (Parquet dynamic partition
 overwrite), which is an upsert by ``user_id``: untouched merchants keep their
 rows.  The same buckets of two small aggregates (merchant counts by segment
@@ -25,6 +28,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,7 @@ from funnelscope.config import LOOKBACK_WEEKS, Funnel, Thresholds
 from funnelscope.functions import utc_date
 from funnelscope.operators.common import COUNT_DIMENSIONS, WEIGHT, materialize
 from funnelscope.operators.rollup import (
+    ATTRIBUTES,
     MERCHANT_ROLLUP_COLUMNS,
     lookback_start,
     merchants_from_partials,
@@ -43,6 +48,12 @@ from funnelscope.plans.insights import cohort_insights
 from funnelscope.sources import EVENT_SCHEMA, canonical_merchants
 
 
+# Columns of a per (bucket, merchant, day) partial.
+PARTIAL_COLUMNS = (
+    "bucket", "user_id", "event_date", *ATTRIBUTES, "first_ts", "max_step", "signup_ts", "launch_ts",
+)
+
+
 @dataclass
 class MerchantRefresh:
     """A restartable refresh of the merchant table under ``state_dir``.
@@ -89,15 +100,50 @@ class MerchantRefresh:
         df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("bucket").parquet(path)
 
     def _only(self, df: DataFrame, touched: DataFrame | None) -> DataFrame:
+        """Rows of the touched buckets only (all rows when ``touched`` is None)."""
         # ``touched`` holds at most ``buckets`` rows, a fixed bound, so it is broadcast;
         # the semi join also prunes the bucket partitions at run time.
         return df if touched is None else df.join(F.broadcast(touched), "bucket", "left_semi")
 
-    def _rebuild(self, as_of: date, touched: DataFrame | None) -> None:
-        """Rebuild merchant buckets (all, or those in ``touched``) and their aggregates."""
-        partials = self._only(self.spark.read.parquet(f"{self.state_dir}/partials"), touched)
+    def _read(self, name: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.state_dir}/{name}")
+        except AnalysisException:
+            return None
+
+    def _daily_partials(self, touched: DataFrame | None) -> DataFrame:
+        """Per (bucket, merchant, day) partials of the buckets: compacted ones plus newer raw batches.
+
+        ``upto_batch`` in the compacted table says which raw batches a bucket
+        already holds; a bucket without compacted rows (never compacted, or
+        lost while being rewritten) reads all of its raw batches.  Overlap
+        between the two is harmless because every partial is a min or a max.
+        """
+        raw = self._only(self._read("partials"), touched)
+        compacted = self._read("compacted")
+        if compacted is None:
+            return raw.select(*PARTIAL_COLUMNS)
+        compacted = self._only(compacted, touched)
+        # One row per bucket: a fixed bound, so broadcast.
+        marks = compacted.groupBy("bucket").agg(F.max("upto_batch").alias("_mark"))
+        newer = raw.join(F.broadcast(marks), "bucket", "left").filter(
+            F.col("batch") > F.coalesce(F.col("_mark"), F.lit(-1))
+        )
+        return newer.select(*PARTIAL_COLUMNS).unionByName(compacted.select(*PARTIAL_COLUMNS))
+
+    def _rebuild(self, as_of: date, touched: DataFrame | None, batch_id: int | None = None) -> None:
+        """Rebuild merchant buckets (all, or those in ``touched``) and their aggregates.
+
+        With ``batch_id`` the touched buckets' partials are also compacted to
+        one row per merchant and day, so later rebuilds read only the raw
+        batches that arrived since.
+        """
+        daily = merge_partials(self._daily_partials(touched), keys=("bucket", "user_id", "event_date"))
+        if batch_id is not None:
+            daily = materialize(daily.withColumn("upto_batch", F.lit(batch_id)), "compaction")
+            self._write_buckets(daily, f"{self.state_dir}/compacted", touched)
         start = lookback_start(as_of, self.weeks).date()
-        live = partials.filter(F.col("event_date") >= F.lit(start))
+        live = daily.filter(F.col("event_date") >= F.lit(start))
         merged = merge_partials(live, keys=("bucket", "user_id"))
         rows = merchants_from_partials(merged, self.funnel).select("bucket", *MERCHANT_ROLLUP_COLUMNS)
         self._write_buckets(rows, self.merchants_path, touched)
@@ -131,14 +177,17 @@ class MerchantRefresh:
             kept = step_events(batch, self.funnel, as_of, self.weeks).withColumn(
                 "event_date", utc_date(F.col("event_ts"))
             )
-            partials = progress_partials(kept, self.funnel, keys=("user_id", "event_date")).withColumn(
-                "bucket", self._bucket()
-            ).persist()
+            partials = (
+                progress_partials(kept, self.funnel, keys=("user_id", "event_date"))
+                .withColumn("bucket", self._bucket())
+                .withColumn("batch", F.lit(batch_id))
+                .persist()
+            )
             try:
-                partials.write.mode("append").partitionBy("bucket").parquet(f"{self.state_dir}/partials")
+                partials.write.mode("append").partitionBy("bucket", "batch").parquet(f"{self.state_dir}/partials")
                 touched = partials.select("bucket").distinct()
                 if touched.take(1):
-                    self._rebuild(as_of, touched)
+                    self._rebuild(as_of, touched, batch_id)
                     self._refresh_insights()
             finally:
                 partials.unpersist()

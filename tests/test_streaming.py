@@ -73,3 +73,22 @@ def test_replayed_micro_batch_changes_nothing(spark, small_dir, tmp_path):
     first = rows_of_spark(refresh.merchant_table())
     process(ev, 0)  # the same micro-batch delivered again after a failure
     assert not diff(rows_of_spark(refresh.merchant_table()), first)
+
+
+def test_lost_compaction_falls_back_to_raw_partials(spark, small_dir, tmp_path):
+    source = os.path.join(small_dir, "onboarding_events.parquet")
+    files = split_events(spark, source, str(tmp_path / "staging"), 3)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    as_of = date(2026, 12, 1)
+    deliver(files[:2], inbox, ["e0.parquet", "e1.parquet"])
+    first = str(tmp_path / "state")
+    MerchantRefresh(spark, str(inbox), first, FUNNEL, buckets=4, max_files_per_trigger=1).run(as_of)
+    # Copy the state as it would be after losing every compacted bucket mid-rewrite.
+    second = str(tmp_path / "state_without_compaction")
+    shutil.copytree(first, second, ignore=lambda d, names: ["compacted"] if d == first else [])
+    deliver(files[2:], inbox, ["e2.parquet"])
+    refresh = MerchantRefresh(spark, str(inbox), second, FUNNEL, buckets=4)
+    refresh.run(as_of)
+    batch = events_to_merchants(read_events(spark, source), FUNNEL, as_of)
+    assert not diff(rows_of_spark(refresh.merchant_table()), rows_of_spark(batch))
