@@ -30,9 +30,12 @@ def monday_text(d: Column) -> Column:
     return F.date_format(F.trunc(d, "week"), "yyyy-MM-dd")
 
 
-def parse_date_text(text: Column) -> Column:
-    """A date parsed from one of ``DATE_FORMS``; NULL for anything else."""
-    s = strip_ws(text)
+def parse_date_text(text: Column, trimmed: bool = False) -> Column:
+    """A date parsed from one of ``DATE_FORMS``; NULL for anything else.
+
+    Pass ``trimmed=True`` for text already stripped of white space.
+    """
+    s = text if trimmed else strip_ws(text)
     return F.coalesce(*[
         F.when(s.rlike(pattern), F.try_to_date(s, fmt))
         for pattern, fmt in DATE_FORMS

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.config import Funnel
-from funnelscope.functions import WHITESPACE, blank_to_null, non_empty, plain_number, strip_ws, week_bucket
+from funnelscope.functions import WHITESPACE, blank_to_null, non_empty, plain_number, strip_ws
+from funnelscope.functions.dates import monday_text, parse_date_text
 
 # Header aliases of each merchant field, tried left to right.
 FIELD_ALIASES = {
@@ -66,52 +67,85 @@ def resolve_aliases(lines: DataFrame, keep=("upload_row",)) -> DataFrame:
 
 def parse_flag(flag: Column) -> Column:
     """Activation flag text as true, false or NULL (case and padding ignored)."""
-    word = F.lower(strip_ws(flag))
+    return _flag_of_trimmed(strip_ws(flag))
+
+
+def _flag_of_trimmed(flag: Column) -> Column:
+    word = F.lower(flag)
     return F.when(word.isin(*TRUE_WORDS), F.lit(True)).when(word.isin(*FALSE_WORDS), F.lit(False))
 
 
-def progress(steps_text: Column, drop_text: Column, flag: Column, funnel: Funnel) -> Column:
-    """Struct of ``steps_completed``, ``dropped_at_step`` and ``activated`` for one line.
+def _staged(lines: DataFrame, funnel: Funnel, keep=("upload_row",)) -> DataFrame:
+    """Resolved fields plus everything derived from them, one projection per step.
 
-    Steps come from a plain number (floored), else the 0-based position of the
-    failed step among the step keys, else the full funnel when the flag is
-    true; the result is clamped to 0..K.  The flag wins over the count for
-    ``activated``; without a flag a line is activated when it completed every
-    step.  A line without derivable steps gets NULL in all three.
+    Each step computes a value once and the next step reads it as a column,
+    so no regular expression is evaluated twice for a cell and the generated
+    code stays small.  The resolved fields are already stripped.
     """
-    k = funnel.size
-    count = plain_number(steps_text)
-    drop_key = F.regexp_replace(F.lower(strip_ws(drop_text)), f"{WHITESPACE}+", "_")
-    position = F.array_position(funnel.key_array(), drop_key)
-    from_drop = F.when(position > 0, position - 1)
-    raw = F.coalesce(count, from_drop.cast("double"), F.when(flag, F.lit(float(k))))
-    steps = F.when(raw.isNotNull(), F.floor(F.least(F.greatest(raw, F.lit(0.0)), F.lit(float(k))))).cast("int")
-    return F.struct(
-        steps.alias("steps_completed"),
-        F.when(steps < k, F.get(funnel.key_array(), steps)).alias("dropped_at_step"),
-        F.when(steps.isNotNull(), F.coalesce(flag, steps >= k)).alias("activated"),
+    k = float(funnel.size)
+    r = resolve_aliases(lines, keep=keep)
+    names = list(r.columns)
+    a = r.select(
+        *names,
+        parse_date_text(F.col("week"), trimmed=True).alias("_week_date"),
+        _flag_of_trimmed(F.col("flag")).alias("flag_b"),
+        plain_number(F.col("steps")).alias("_count"),
+        F.array_position(
+            funnel.key_array(), F.regexp_replace(F.lower(F.col("drop_step")), f"{WHITESPACE}+", "_")
+        ).alias("_position"),
+        plain_number(F.col("days")).alias("_days"),
+    )
+    b = a.select(
+        *names, "flag_b", "_week_date",
+        F.coalesce(
+            F.col("_count"),
+            F.when(F.col("_position") > 0, F.col("_position") - 1).cast("double"),
+            F.when(F.col("flag_b"), F.lit(k)),
+        ).alias("_raw"),
+        F.when(F.abs(F.col("_days")) < F.lit(float("inf")), F.col("_days")).alias("days_n"),
+    )
+    c = b.select(
+        *names, "flag_b", "days_n",
+        F.when(F.col("_week_date").isNotNull(), monday_text(F.col("_week_date")))
+        .otherwise(F.col("week")).alias("week_n"),
+        F.when(F.col("_raw").isNotNull(), F.floor(F.least(F.greatest(F.col("_raw"), F.lit(0.0)), F.lit(k))))
+        .cast("int").alias("steps_n"),
+    )
+    steps = F.col("steps_n")
+    return c.select(
+        *names, "flag_b", "days_n", "week_n", "steps_n",
+        F.when(steps < funnel.size, F.get(funnel.key_array(), steps)).alias("dropped_n"),
+        F.when(steps.isNotNull(), F.coalesce(F.col("flag_b"), steps >= funnel.size)).alias("activated_n"),
+        (F.col("channel").isNotNull() & steps.isNotNull()).alias("kept"),
     )
-
-
-def finite_number(text: Column) -> Column:
-    """A plain decimal number that is finite, as a double; otherwise NULL."""
-    x = plain_number(text)
-    return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
 def normalized_lines(lines: DataFrame, funnel: Funnel) -> DataFrame:
-    """Every line in canonical form, with ``kept`` telling whether it is usable."""
-    r = resolve_aliases(lines, keep=("upload_row", "upload_name"))
-    p = progress(F.col("steps"), F.col("drop_step"), parse_flag(F.col("flag")), funnel)
-    return r.select(
+    """Every line in canonical form, with ``kept`` telling whether it is usable.
+
+    Steps come from a plain number (floored), else the 0-based position of the
+    failed step among the step keys (lower-cased, white space to ``_``), else
+    the full funnel when the flag is true; the result is clamped to 0..K.  The
+    flag wins over the count for ``activated``; without a flag a line is
+    activated when it completed every step.  A line without derivable steps
+    gets NULL in all three and is not kept; nor is a line without a channel.
+    For the ingest report, ``has_<alias>`` tells whether the line fills each
+    week column present in the export.
+    """
+    headers = header_map([c for c in lines.columns if c not in ID_COLUMNS])
+    week_aliases = [a for a in FIELD_ALIASES["week"] if a in headers]
+    flags = [non_empty(F.col(f"`{headers[a]}`")).alias(f"has_{a}") for a in week_aliases]
+    d = _staged(lines, funnel, keep=(*ID_COLUMNS, *flags))
+    return d.select(
         "upload_row", "upload_name",
         "channel", "business_type", "seller_type", "device",
-        week_bucket(F.col("week")).alias("cohort_week"),
-        p["steps_completed"].alias("steps_completed"),
-        p["dropped_at_step"].alias("dropped_at_step"),
-        p["activated"].alias("activated"),
-        finite_number(F.col("days")).alias("days_to_activate"),
-        (F.col("channel").isNotNull() & p["steps_completed"].isNotNull()).alias("kept"),
+        F.col("week_n").alias("cohort_week"),
+        F.col("steps_n").alias("steps_completed"),
+        F.col("dropped_n").alias("dropped_at_step"),
+        F.col("activated_n").alias("activated"),
+        F.col("days_n").alias("days_to_activate"),
+        "kept",
+        *[f"has_{a}" for a in week_aliases],
     )
 
 
@@ -123,26 +157,29 @@ NORMALIZED_COLUMNS = (
 
 def week_buckets(lines: DataFrame) -> DataFrame:
     """Per line: the resolved week text and its Monday bucket (or trimmed label)."""
-    return resolve_aliases(lines).select(
-        "upload_row", F.col("week").alias("raw_week"), week_bucket(F.col("week")).alias("week")
+    r = resolve_aliases(lines).select(
+        "upload_row", "week", parse_date_text(F.col("week"), trimmed=True).alias("_d")
+    )
+    return r.select(
+        "upload_row", F.col("week").alias("raw_week"),
+        F.when(F.col("_d").isNotNull(), monday_text(F.col("_d"))).otherwise(F.col("week")).alias("week"),
     )
 
 
 def flags(lines: DataFrame) -> DataFrame:
     """Per line: the resolved activation flag text and its boolean reading."""
     return resolve_aliases(lines).select(
-        "upload_row", F.col("flag").alias("raw_flag"), parse_flag(F.col("flag")).alias("flag")
+        "upload_row", F.col("flag").alias("raw_flag"), _flag_of_trimmed(F.col("flag")).alias("flag")
     )
 
 
 def infer_progress(lines: DataFrame, funnel: Funnel) -> DataFrame:
     """Per line: steps completed, first failed step and activation derived from its fields."""
-    p = progress(F.col("steps"), F.col("drop_step"), parse_flag(F.col("flag")), funnel)
-    return resolve_aliases(lines).select(
+    return _staged(lines, funnel).select(
         "upload_row",
-        p["steps_completed"].alias("steps_completed"),
-        p["dropped_at_step"].alias("dropped_at_step"),
-        p["activated"].alias("activated"),
+        F.col("steps_n").alias("steps_completed"),
+        F.col("dropped_n").alias("dropped_at_step"),
+        F.col("activated_n").alias("activated"),
     )
 
 
@@ -159,18 +196,16 @@ def ingest_report(lines: DataFrame, funnel: Funnel) -> DataFrame:
     ``other_week_columns`` the competing ones, in alias order.  ``usable`` is
     false for an upload with no usable line (see ``require_usable``).
     """
-    headers = header_map([c for c in lines.columns if c not in ID_COLUMNS])
-    week_aliases = [a for a in FIELD_ALIASES["week"] if a in headers]
-    # One pass over the lines: resolve, derive progress and test the week
-    # columns in the same projection, then aggregate per upload.
-    raw_weeks = [F.col(f"`{headers[a]}`").alias(f"raw_{a}") for a in week_aliases]
-    r = resolve_aliases(lines, keep=(*ID_COLUMNS, *raw_weeks))
-    p = progress(F.col("steps"), F.col("drop_step"), parse_flag(F.col("flag")), funnel)
-    kept = F.col("channel").isNotNull() & p["steps_completed"].isNotNull()
-    per = r.groupBy("upload_name").agg(
+    return ingest_report_of(normalized_lines(lines, funnel))
+
+
+def ingest_report_of(normalized: DataFrame) -> DataFrame:
+    """The ingest report from ``normalized_lines`` output (one aggregation per upload)."""
+    week_aliases = [a for a in FIELD_ALIASES["week"] if f"has_{a}" in normalized.columns]
+    per = normalized.groupBy("upload_name").agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(kept).alias("used_rows"),
-        *[F.bool_or(non_empty(F.col(f"raw_{a}"))).alias(f"has_{a}") for a in week_aliases],
+        F.count_if(F.col("kept")).alias("used_rows"),
+        *[F.bool_or(F.col(f"has_{a}")).alias(f"has_{a}") for a in week_aliases],
     )
     found = F.filter(
         F.array(*[F.when(F.col(f"has_{a}"), F.lit(a)) for a in week_aliases]), lambda x: x.isNotNull()

@@ -86,8 +86,11 @@ def dashboard_upload_run(lines: DataFrame, funnel: Funnel, thresholds: Threshold
     executive summary and the alerts.  Every result fails on evaluation when
     an upload has no usable line.
     """
-    report = normalize.ingest_report(lines, funnel)
-    rows = normalize.normalize_export(lines, funnel)
+    # Normalise once into a written table: the report, the merchant rows and
+    # both of their aggregates read it instead of re-parsing every line.
+    normalized = materialize(normalize.normalized_lines(lines, funnel), "normalized_uploads")
+    report = normalize.ingest_report_of(normalized)
+    rows = normalized.filter("kept").select(*normalize.NORMALIZED_COLUMNS)
     if filters:
         rows = segments.filter_segments(rows, **filters)
     counts = materialize(merchant_counts(rows))
