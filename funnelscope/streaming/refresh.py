@@ -48,6 +48,12 @@ from funnelscope.plans.insights import cohort_insights
 from funnelscope.sources import EVENT_SCHEMA, canonical_merchants
 
 
+# The merchant table's columns and types, as the rollup produces them.
+MERCHANT_ROLLUP_SCHEMA = (
+    "user_id string, channel string, business_type string, seller_type string, device string, "
+    "cohort_week date, steps_completed int, dropped_at_step string, activated boolean, days_to_activate double"
+)
+
 # Columns of a per (bucket, merchant, day) partial.
 PARTIAL_COLUMNS = (
     "bucket", "user_id", "event_date", *ATTRIBUTES, "first_ts", "max_step", "signup_ts", "launch_ts",
@@ -111,7 +117,7 @@ class MerchantRefresh:
         except AnalysisException:
             return None
 
-    def _daily_partials(self, touched: DataFrame | None) -> DataFrame:
+    def _daily_partials(self, touched: DataFrame | None) -> DataFrame | None:
         """Per (bucket, merchant, day) partials of the buckets: compacted ones plus newer raw batches.
 
         ``upto_batch`` in the compacted table says which raw batches a bucket
@@ -119,7 +125,10 @@ class MerchantRefresh:
         lost while being rewritten) reads all of its raw batches.  Overlap
         between the two is harmless because every partial is a min or a max.
         """
-        raw = self._only(self._read("partials"), touched)
+        raw = self._read("partials")
+        if raw is None:
+            return None
+        raw = self._only(raw, touched)
         compacted = self._read("compacted")
         if compacted is None:
             return raw.select(*PARTIAL_COLUMNS)
@@ -138,7 +147,10 @@ class MerchantRefresh:
         one row per merchant and day, so later rebuilds read only the raw
         batches that arrived since.
         """
-        daily = merge_partials(self._daily_partials(touched), keys=("bucket", "user_id", "event_date"))
+        partials = self._daily_partials(touched)
+        if partials is None:
+            return
+        daily = merge_partials(partials, keys=("bucket", "user_id", "event_date"))
         if batch_id is not None:
             daily = materialize(daily.withColumn("upto_batch", F.lit(batch_id)), "compaction")
             self._write_buckets(daily, f"{self.state_dir}/compacted", touched)
@@ -210,12 +222,19 @@ class MerchantRefresh:
         )
         query.awaitTermination()
         last = self._last_as_of()
-        if last is not None and last != as_of:
+        if last is not None and last != as_of and self._read("partials") is not None:
             self._rebuild(as_of, None)
             self._refresh_insights()
         self.spark.createDataFrame([(as_of,)], "as_of date").write.mode("overwrite").parquet(f"{self.state_dir}/meta")
 
     def merchant_table(self, canonical: bool = False) -> DataFrame:
-        """The current merchant table (``cohort_week`` as a date unless ``canonical``)."""
-        rows = self.spark.read.parquet(self.merchants_path).select(*MERCHANT_ROLLUP_COLUMNS)
+        """The current merchant table (``cohort_week`` as a date unless ``canonical``).
+
+        Empty, with the same columns, before any step event has arrived.
+        """
+        stored = self._read("merchants")
+        rows = (
+            stored.select(*MERCHANT_ROLLUP_COLUMNS) if stored is not None
+            else self.spark.createDataFrame([], MERCHANT_ROLLUP_SCHEMA)
+        )
         return canonical_merchants(rows) if canonical else rows

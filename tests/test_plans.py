@@ -48,11 +48,16 @@ def test_no_python_evaluation(spark, small_dir, capsys, name):
 
 @pytest.mark.parametrize("name", ["cohort_scorecard", "cohort_insights", "median_days", "overall_kpis"])
 def test_composite_plans_scan_merchants_once(spark, small_dir, capsys, name):
-    # The count table is written once when the job is built; what remains is at
-    # most one scan of the merchant rows, for the medians.
+    # The count table is written once when the job is built; in the executed
+    # plan at most one scan of the merchant rows remains, for the medians
+    # (whose range-partitioned counts are reused, not recomputed).
     df = getattr(jobs, name)(spark, small_dir)
     df.collect()
     plan = plan_text(df, capsys)
-    merchant_scans = set(re.findall(
-        r"^\((\d+)\) Scan parquet[^\n]*\n(?:[^\n]+\n)*?Location[^\n]*onboarding_merchants", plan, re.M))
-    assert len(merchant_scans) <= 1, plan
+    final = plan.split("== Initial Plan ==")[0]
+    scans = re.findall(r"Scan parquet\s+\((\d+)\)", final)
+    merchant_scans = {
+        i for i in scans
+        if re.search(rf"^\({i}\) Scan parquet[^\n]*\n(?:[^\n]+\n)*?Location[^\n]*onboarding_merchants", plan, re.M)
+    }
+    assert len(merchant_scans) <= 1, final

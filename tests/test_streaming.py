@@ -92,3 +92,11 @@ def test_lost_compaction_falls_back_to_raw_partials(spark, small_dir, tmp_path):
     refresh.run(as_of)
     batch = events_to_merchants(read_events(spark, source), FUNNEL, as_of)
     assert not diff(rows_of_spark(refresh.merchant_table()), rows_of_spark(batch))
+
+
+def test_refresh_before_any_event_is_empty(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    refresh = MerchantRefresh(spark, str(inbox), str(tmp_path / "state"), FUNNEL, buckets=2)
+    table = refresh.merchant_table()
+    assert table.count() == 0 and "days_to_activate" in table.columns
