@@ -65,9 +65,10 @@ class MerchantRefresh:
     """A restartable refresh of the merchant table under ``state_dir``.
 
     ``state_dir`` (a shared folder) holds ``checkpoint`` (stream progress),
-    ``partials``, ``merchants``, ``bucket_counts`` and ``bucket_days`` (all
-    partitioned by ``bucket``), ``insights`` and ``meta`` (the ``as_of`` the
-    merchant table is valid for).  ``buckets``
+    ``partials``, ``compacted``, ``merchants``, ``bucket_counts`` and
+    ``bucket_days`` (all partitioned by ``bucket``), ``insights`` and ``meta``
+    (the ``as_of`` the merchant table is valid for).  Touched buckets are
+    compacted on every ``compact_every``-th micro-batch.  ``buckets``
     sets the upsert granularity: more buckets rewrite less per batch.
     """
 
@@ -80,6 +81,8 @@ class MerchantRefresh:
     file_glob: str | None = None
     max_files_per_trigger: int | None = None
     thresholds: Thresholds = Thresholds()
+    # Compact the touched buckets' partials on every n-th micro-batch.
+    compact_every: int = 8
 
     @property
     def merchants_path(self) -> str:
@@ -150,12 +153,17 @@ class MerchantRefresh:
         partials = self._daily_partials(touched)
         if partials is None:
             return
-        daily = merge_partials(partials, keys=("bucket", "user_id", "event_date"))
+        # Partition by bucket: every later step groups by keys that include
+        # the bucket, so this one exchange serves them all, and each task
+        # writes whole buckets (one file per bucket, not one per task).
+        partials = partials.repartition(self.buckets, "bucket")
+        start = lookback_start(as_of, self.weeks).date()
         if batch_id is not None:
+            daily = merge_partials(partials, keys=("bucket", "user_id", "event_date"))
             daily = materialize(daily.withColumn("upto_batch", F.lit(batch_id)), "compaction")
             self._write_buckets(daily, f"{self.state_dir}/compacted", touched)
-        start = lookback_start(as_of, self.weeks).date()
-        live = daily.filter(F.col("event_date") >= F.lit(start))
+            partials = daily.repartition(self.buckets, "bucket")
+        live = partials.filter(F.col("event_date") >= F.lit(start))
         merged = merge_partials(live, keys=("bucket", "user_id"))
         rows = merchants_from_partials(merged, self.funnel).select("bucket", *MERCHANT_ROLLUP_COLUMNS)
         self._write_buckets(rows, self.merchants_path, touched)
@@ -175,8 +183,8 @@ class MerchantRefresh:
     def _refresh_insights(self) -> None:
         """Cohort insights from the per-bucket aggregates (size bounded by buckets x segments)."""
         per_bucket = self.spark.read.parquet(f"{self.state_dir}/bucket_counts")
-        counts = materialize(
-            per_bucket.groupBy(*COUNT_DIMENSIONS, "steps_completed", "activated").agg(F.sum(WEIGHT).alias(WEIGHT))
+        counts = per_bucket.groupBy(*COUNT_DIMENSIONS, "steps_completed", "activated").agg(
+            F.sum(WEIGHT).alias(WEIGHT)
         )
         days = self.spark.read.parquet(f"{self.state_dir}/bucket_days").groupBy("channel", "days_to_activate").agg(
             F.sum("c").alias("c")
@@ -199,7 +207,8 @@ class MerchantRefresh:
                 partials.write.mode("append").partitionBy("bucket", "batch").parquet(f"{self.state_dir}/partials")
                 touched = partials.select("bucket").distinct()
                 if touched.take(1):
-                    self._rebuild(as_of, touched, batch_id)
+                    compact = (batch_id + 1) % self.compact_every == 0
+                    self._rebuild(as_of, touched, batch_id if compact else None)
                     self._refresh_insights()
             finally:
                 partials.unpersist()

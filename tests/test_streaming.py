@@ -37,12 +37,12 @@ def test_stream_equals_batch_after_restarts_and_replays(spark, small_dir, tmp_pa
     as_of = date(2026, 12, 1)  # the lookback cuts through the signup weeks
 
     deliver(files[:2], inbox, ["e0.parquet", "e1.parquet"])
-    MerchantRefresh(spark, str(inbox), state, FUNNEL, buckets=8, max_files_per_trigger=1).run(as_of)
+    MerchantRefresh(spark, str(inbox), state, FUNNEL, buckets=8, max_files_per_trigger=1, compact_every=1).run(as_of)
     # A restart with more files, one of them a replay of an earlier delivery.
     deliver([files[2], files[0]], inbox, ["e2.parquet", "e0_again.parquet"])
-    MerchantRefresh(spark, str(inbox), state, FUNNEL, buckets=8, max_files_per_trigger=1).run(as_of)
+    MerchantRefresh(spark, str(inbox), state, FUNNEL, buckets=8, max_files_per_trigger=1, compact_every=1).run(as_of)
     deliver([files[3]], inbox, ["e3.parquet"])
-    refresh = MerchantRefresh(spark, str(inbox), state, FUNNEL, buckets=8)
+    refresh = MerchantRefresh(spark, str(inbox), state, FUNNEL, buckets=8, compact_every=2)
     refresh.run(as_of)
 
     batch = events_to_merchants(read_events(spark, source), FUNNEL, as_of)
@@ -83,7 +83,7 @@ def test_lost_compaction_falls_back_to_raw_partials(spark, small_dir, tmp_path):
     as_of = date(2026, 12, 1)
     deliver(files[:2], inbox, ["e0.parquet", "e1.parquet"])
     first = str(tmp_path / "state")
-    MerchantRefresh(spark, str(inbox), first, FUNNEL, buckets=4, max_files_per_trigger=1).run(as_of)
+    MerchantRefresh(spark, str(inbox), first, FUNNEL, buckets=4, max_files_per_trigger=1, compact_every=1).run(as_of)
     # Copy the state as it would be after losing every compacted bucket mid-rewrite.
     second = str(tmp_path / "state_without_compaction")
     shutil.copytree(first, second, ignore=lambda d, names: ["compacted"] if d == first else [])
