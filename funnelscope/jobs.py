@@ -58,13 +58,16 @@ def funnel_def(spark: SparkSession, data_dir: str) -> Funnel:
     return read_funnel(spark, table_path(data_dir, "funnel_steps"))
 
 
-def counts(spark: SparkSession, data_dir: str, dims=COUNT_DIMENSIONS) -> DataFrame:
-    """The merchant count table grouped by ``dims``, checkpointed to the shared folder.
+def counts(spark: SparkSession, data_dir: str, dims=COUNT_DIMENSIONS, reuse: bool = True) -> DataFrame:
+    """The merchant count table grouped by ``dims``.
 
-    Results read it several times; without the checkpoint Catalyst pushes
-    different filters into each copy and each would rescan the merchant rows.
+    With ``reuse`` (results that read it in several shapes) it is written once
+    to the shared folder: otherwise Catalyst pushes different filters into each
+    copy and each would rescan the merchant rows.  Results that read it once
+    keep it lazy.
     """
-    return materialize(merchant_counts(merchants(spark, data_dir), dims))
+    table = merchant_counts(merchants(spark, data_dir), dims)
+    return materialize(table) if reuse else table
 
 
 CH = ("channel",)
@@ -76,32 +79,32 @@ EVID = ("channel", "device", "business_type", "seller_type", "cohort_week")
 # -- funnel -----------------------------------------------------------------
 
 def funnel(spark, data_dir):
-    return fn.funnel_pipeline(counts(spark, data_dir, CH), funnel_def(spark, data_dir))
+    return fn.funnel_pipeline(counts(spark, data_dir, CH, reuse=False), funnel_def(spark, data_dir))
 
 
 def funnel_dashboard(spark, data_dir):
-    return fn.funnel_dashboard(counts(spark, data_dir, CH), funnel_def(spark, data_dir))
+    return fn.funnel_dashboard(counts(spark, data_dir, CH, reuse=False), funnel_def(spark, data_dir))
 
 
 def funnel_by_cohort_key(spark, data_dir):
     by = ("channel", "device")
-    return fn.funnel_by_cohort_key(counts(spark, data_dir, by), funnel_def(spark, data_dir), by)
+    return fn.funnel_by_cohort_key(counts(spark, data_dir, by, reuse=False), funnel_def(spark, data_dir), by)
 
 
 def step_drop_rates(spark, data_dir):
-    return fn.step_drop_rates(counts(spark, data_dir, CH), funnel_def(spark, data_dir))
+    return fn.step_drop_rates(counts(spark, data_dir, CH, reuse=False), funnel_def(spark, data_dir))
 
 
 def peer_average_drop(spark, data_dir):
-    return fn.peer_average_drop(counts(spark, data_dir, CH), funnel_def(spark, data_dir))
+    return fn.peer_average_drop(counts(spark, data_dir, CH, reuse=False), funnel_def(spark, data_dir))
 
 
 def biggest_drop(spark, data_dir):
-    return fn.biggest_drop(counts(spark, data_dir, CH), funnel_def(spark, data_dir))
+    return fn.biggest_drop(counts(spark, data_dir, CH, reuse=False), funnel_def(spark, data_dir))
 
 
 def worst_step(spark, data_dir):
-    return fn.worst_step(counts(spark, data_dir, CH), funnel_def(spark, data_dir))
+    return fn.worst_step(counts(spark, data_dir, CH, reuse=False), funnel_def(spark, data_dir))
 
 
 def drop_severity(spark, data_dir):
@@ -109,7 +112,7 @@ def drop_severity(spark, data_dir):
 
 
 def abandonment_share(spark, data_dir):
-    return fn.abandonment_share(counts(spark, data_dir, ()), funnel_def(spark, data_dir))
+    return fn.abandonment_share(counts(spark, data_dir, (), reuse=False), funnel_def(spark, data_dir))
 
 
 # -- trends -----------------------------------------------------------------
@@ -169,7 +172,7 @@ def dominant_segment(spark, data_dir):
 
 
 def first_time_share(spark, data_dir):
-    return evidence.first_time_share(counts(spark, data_dir, ("channel", "seller_type")))
+    return evidence.first_time_share(counts(spark, data_dir, ("channel", "seller_type"), reuse=False))
 
 
 def evidence_signals(spark, data_dir):
@@ -183,15 +186,15 @@ def evidence_bullets(spark, data_dir):
 # -- priority and opportunity -------------------------------------------------
 
 def priority_score(spark, data_dir):
-    return opportunity.priority_score(counts(spark, data_dir, CH), funnel_def(spark, data_dir))
+    return opportunity.priority_score(counts(spark, data_dir, CH, reuse=False), funnel_def(spark, data_dir))
 
 
 def channel_opportunity(spark, data_dir):
-    return opportunity.channel_opportunity(counts(spark, data_dir, CH))
+    return opportunity.channel_opportunity(counts(spark, data_dir, CH, reuse=False))
 
 
 def total_opportunity(spark, data_dir):
-    return opportunity.total_opportunity(counts(spark, data_dir, ()))
+    return opportunity.total_opportunity(counts(spark, data_dir, (), reuse=False))
 
 
 def benchmark_comparison(spark, data_dir):
@@ -215,19 +218,19 @@ def channel_contrast(spark, data_dir):
 # -- segments -----------------------------------------------------------------
 
 def segment_drop_off(spark, data_dir):
-    return segments.segment_drop_off(counts(spark, data_dir, SEGS), funnel_def(spark, data_dir))
+    return segments.segment_drop_off(counts(spark, data_dir, SEGS, reuse=False), funnel_def(spark, data_dir))
 
 
 def segment_anomaly(spark, data_dir):
-    return segments.segment_anomaly(counts(spark, data_dir, SEGS), funnel_def(spark, data_dir))
+    return segments.segment_anomaly(counts(spark, data_dir, SEGS, reuse=False), funnel_def(spark, data_dir))
 
 
 def top_abnormal_segment(spark, data_dir):
-    return segments.top_abnormal_segment(counts(spark, data_dir, SEGS), funnel_def(spark, data_dir))
+    return segments.top_abnormal_segment(counts(spark, data_dir, SEGS, reuse=False), funnel_def(spark, data_dir))
 
 
 def activation_by_segment(spark, data_dir):
-    return segments.activation_by_segment(counts(spark, data_dir, SEGS))
+    return segments.activation_by_segment(counts(spark, data_dir, SEGS, reuse=False))
 
 
 def dimension_values(spark, data_dir):
@@ -241,11 +244,11 @@ def filter_segments(spark, data_dir):
 # -- headline figures -----------------------------------------------------------
 
 def worst_channel(spark, data_dir):
-    return kpis.worst_channel(counts(spark, data_dir, CH), funnel_def(spark, data_dir))
+    return kpis.worst_channel(counts(spark, data_dir, CH, reuse=False), funnel_def(spark, data_dir))
 
 
 def worst_channel_dashboard(spark, data_dir):
-    return kpis.worst_channel_dashboard(counts(spark, data_dir, CH))
+    return kpis.worst_channel_dashboard(counts(spark, data_dir, CH, reuse=False))
 
 
 def median_days(spark, data_dir):
