@@ -39,8 +39,12 @@ def cumulative_counts(values: DataFrame, keys: Sequence[str], value: str, count:
     key is.  Adds ``cum`` (count up to and including the row) and ``k`` (the
     key's total).
     """
-    n = partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = values.repartitionByRange(n, *keys, value).withColumn("_pid", F.spark_partition_id())
+    # Without a fixed count, adaptive execution sizes the range partitions;
+    # coalescing merges adjacent ranges in order, so partition ids still
+    # follow value order.
+    cols = (*keys, value)
+    by_range = values.repartitionByRange(partitions, *cols) if partitions else values.repartitionByRange(*cols)
+    ranged = by_range.withColumn("_pid", F.spark_partition_id())
     blocks = ranged.groupBy(*keys, "_pid").agg(F.sum(count).alias("_block"))
     per_key = Window.partitionBy(*keys)
     offsets = blocks.select(
