@@ -18,6 +18,12 @@ from funnelscope.operators import evidence, kpis, opportunity, trends
 from funnelscope.operators import funnel as fn
 from funnelscope.operators.common import scalar_struct
 
+# Columns and types of the pipeline's cohort insights.
+INSIGHTS_SCHEMA = (
+    "channel string, n bigint, activation_rate double, biggest_drop_step string, drop_percentage double, "
+    "evidence_tier string, median_days_to_activate double"
+)
+
 # How each evidence tier reads in a delivered report.
 TIER_LABELS = {
     OBSERVED: "✅ Observed pattern",
@@ -159,9 +165,14 @@ def nul(dtype: str):
 
 
 def report_rows(merchants: DataFrame, counts: DataFrame, funnel: Funnel, explanations: DataFrame,
-                thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """Delivery table: one row per cohort insight with its explanation, one text row per spike."""
-    insights = cohort_insights(merchants, counts, funnel, thresholds)
+                thresholds: Thresholds = Thresholds(), insights: DataFrame | None = None) -> DataFrame:
+    """Delivery table: one row per cohort insight with its explanation, one text row per spike.
+
+    Pass ``insights`` when the cohort insights were already computed (for
+    example read back from where a run saved them).
+    """
+    if insights is None:
+        insights = cohort_insights(merchants, counts, funnel, thresholds)
     labels = F.create_map(*[x for k, v in TIER_LABELS.items() for x in (F.lit(k), F.lit(v))])
     expl = explanations.select("channel", "why", "fix", "metric")
     na = F.lit("N/A")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from funnelscope.config import LOOKBACK_WEEKS, Assumptions, Funnel, Thresholds
 from funnelscope.explain import build_prompts, explain_cohorts
@@ -15,7 +16,7 @@ from funnelscope.operators import normalize, segments, trends
 from funnelscope.operators.common import materialize, merchant_counts
 from funnelscope.operators.rollup import events_to_merchants, write_merchant_table
 from funnelscope.plans import insights as plans
-from funnelscope.sources import canonical_merchants, read_merchants_table, write_table_csv
+from funnelscope.sources import canonical_merchants, read_merchants_table, read_table_csv, write_table_csv
 
 
 @dataclass(frozen=True)
@@ -49,9 +50,11 @@ def weekly_cohort_run(events: DataFrame, funnel: Funnel, as_of: date, complete:
     merchants = read_merchants_table(spark, merchants_path)
     counts = materialize(merchant_counts(merchants))
 
-    insights = plans.cohort_insights(merchants, counts, funnel, thresholds)
+    # The insights are computed once, saved, and read back for the prompts,
+    # the report and the result, so every output agrees with the saved file.
     insights_csv = f"{out_dir}/insights_csv"
-    write_table_csv(insights, insights_csv)
+    write_table_csv(plans.cohort_insights(merchants, counts, funnel, thresholds), insights_csv)
+    insights = read_table_csv(spark, insights_csv, T.StructType.fromDDL(plans.INSIGHTS_SCHEMA))
 
     spikes_path = f"{out_dir}/spikes"
     trends.detect_spikes(trends.weekly_activation(counts), thresholds).write.mode("overwrite").parquet(spikes_path)
@@ -60,7 +63,8 @@ def weekly_cohort_run(events: DataFrame, funnel: Funnel, as_of: date, complete:
     explain_cohorts(build_prompts(insights, counts, funnel), complete, explanations_dir)
 
     report_path = f"{out_dir}/report"
-    report = plans.report_rows(merchants, counts, funnel, load_explanations(spark, explanations_dir), thresholds)
+    report = plans.report_rows(merchants, counts, funnel, load_explanations(spark, explanations_dir), thresholds,
+                               insights=insights)
     report.write.mode("overwrite").parquet(report_path)
     return WeeklyRun(insights, merchants_path, insights_csv, spikes_path, explanations_dir, report_path)
 
