@@ -165,20 +165,20 @@ class MerchantRefresh:
             partials = daily.repartition(self.buckets, "bucket")
         live = partials.filter(F.col("event_date") >= F.lit(start))
         merged = merge_partials(live, keys=("bucket", "user_id"))
-        rows = merchants_from_partials(merged, self.funnel).select("bucket", *MERCHANT_ROLLUP_COLUMNS)
-        self._write_buckets(rows, self.merchants_path, touched)
-
-        # Per-bucket count tables: the insights refresh reads these small tables
-        # instead of scanning every merchant again after each micro-batch.
-        rebuilt = canonical_merchants(
-            self._only(self.spark.read.parquet(self.merchants_path), touched), keep=("bucket",)
-        )
-        counts = rebuilt.groupBy("bucket", *COUNT_DIMENSIONS, "steps_completed", "activated").agg(
-            F.count(F.lit(1)).alias(WEIGHT)
-        )
-        self._write_buckets(counts, f"{self.state_dir}/bucket_counts", touched)
-        days = rebuilt.groupBy("bucket", "channel", "days_to_activate").agg(F.count(F.lit(1)).alias("c"))
-        self._write_buckets(days, f"{self.state_dir}/bucket_days", touched)
+        rows = merchants_from_partials(merged, self.funnel).select("bucket", *MERCHANT_ROLLUP_COLUMNS).persist()
+        try:
+            self._write_buckets(rows, self.merchants_path, touched)
+            # Per-bucket count tables: the insights refresh reads these small
+            # tables instead of scanning every merchant after each micro-batch.
+            rebuilt = canonical_merchants(rows, keep=("bucket",))
+            counts = rebuilt.groupBy("bucket", *COUNT_DIMENSIONS, "steps_completed", "activated").agg(
+                F.count(F.lit(1)).alias(WEIGHT)
+            )
+            self._write_buckets(counts, f"{self.state_dir}/bucket_counts", touched)
+            days = rebuilt.groupBy("bucket", "channel", "days_to_activate").agg(F.count(F.lit(1)).alias("c"))
+            self._write_buckets(days, f"{self.state_dir}/bucket_days", touched)
+        finally:
+            rows.unpersist()
 
     def _refresh_insights(self) -> None:
         """Cohort insights from the per-bucket aggregates (size bounded by buckets x segments)."""
@@ -197,10 +197,13 @@ class MerchantRefresh:
             kept = step_events(batch, self.funnel, as_of, self.weeks).withColumn(
                 "event_date", utc_date(F.col("event_ts"))
             )
+            # Partials are aggregated before the shuffle; repartitioning them by
+            # bucket then writes one file per bucket instead of one per task.
             partials = (
                 progress_partials(kept, self.funnel, keys=("user_id", "event_date"))
                 .withColumn("bucket", self._bucket())
                 .withColumn("batch", F.lit(batch_id))
+                .repartition(self.buckets, "bucket")
                 .persist()
             )
             try:
