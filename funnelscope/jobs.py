@@ -25,7 +25,7 @@ from funnelscope.explain.prompts import build_prompts as prompts_for
 from funnelscope.functions import utc_date
 from funnelscope.operators import evidence, kpis, normalize, opportunity, segments, trends
 from funnelscope.operators import funnel as fn
-from funnelscope.operators.common import COUNT_DIMENSIONS, channels_of, materialize, merchant_counts
+from funnelscope.operators.common import COUNT_DIMENSIONS, channels_of, materialize, merchant_counts, with_cohorts
 from funnelscope.operators.rollup import events_to_merchants as rollup, write_merchant_table
 from funnelscope.plans import insights
 from funnelscope.plans.runs import dashboard_upload_run as dashboard_run
@@ -289,6 +289,19 @@ def cohort_scorecard(spark, data_dir):
     return insights.cohort_scorecard(m, materialize(merchant_counts(m)), funnel_def(spark, data_dir))
 
 
+def filtered_scorecard(spark, data_dir):
+    """The dashboard scorecard after the default segment filters.
+
+    Rows are kept as ``filter_segments`` keeps them (selected channels, Mobile or
+    missing device); a selected channel that the filters empty stays with n = 0.
+    """
+    m = merchants(spark, data_dir)
+    present = channels_of(merchant_counts(m, CH)).filter(F.col("channel").isin(list(segments.DEFAULT_CHANNELS)))
+    kept = segments.filter_segments(m)
+    counts = materialize(with_cohorts(merchant_counts(kept), present))
+    return insights.cohort_scorecard(kept, counts, funnel_def(spark, data_dir))
+
+
 def executive_summary(spark, data_dir):
     m = merchants(spark, data_dir)
     return insights.executive_summary(m, materialize(merchant_counts(m)), funnel_def(spark, data_dir))

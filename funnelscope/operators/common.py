@@ -54,6 +54,30 @@ def materialize(df: DataFrame, name: str = "counts") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def with_cohorts(counts: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Add a zero-weight row for every cohort of ``cohorts`` missing from ``counts``.
+
+    A channel that segment filters emptied stays in every per-channel result
+    with ``n = 0`` (the dashboard shows it with rate 0 and can name it worst);
+    zero weights change no sum, rate or average of the other channels.
+    ``cohorts`` holds one ``channel`` column with at most one row per channel.
+    """
+    missing = cohorts.select("channel").join(counts.select("channel"), "channel", "left_anti")
+    cols = []
+    for f in counts.schema.fields:
+        if f.name == "channel":
+            cols.append(F.col("channel"))
+        elif f.name == "steps_completed":
+            cols.append(F.lit(0).cast(f.dataType).alias(f.name))
+        elif f.name == "activated":
+            cols.append(F.lit(False).alias(f.name))
+        elif f.name == WEIGHT:
+            cols.append(F.lit(0).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return counts.unionByName(missing.select(*cols))
+
+
 def weighted(cond: Column) -> Column:
     """Sum of weights of the rows where ``cond`` holds (0 when none)."""
     return F.sum(F.when(cond, F.col(WEIGHT)).otherwise(F.lit(0)))

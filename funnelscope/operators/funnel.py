@@ -83,7 +83,7 @@ def funnel_dashboard(counts: DataFrame, funnel: Funnel, by: Sequence[str] = BY_C
     rows = step_rows(cohort_stats(counts, funnel, by), funnel, by)
     return rows.select(
         *by, "step_order", "step_key", "label", "n", "reached",
-        shown_rate(F.col("reached"), F.col("n")).alias("pct"),
+        F.coalesce(shown_rate(F.col("reached"), F.col("n")), F.lit(0.0)).alias("pct"),
     )
 
 

@@ -24,7 +24,7 @@ def worst_channel(counts: DataFrame, funnel: Funnel) -> DataFrame:
 def worst_channel_dashboard(counts: DataFrame) -> DataFrame:
     """The channel with the lowest unrounded rate by the activation flag."""
     stats = counts.groupBy("channel").agg(F.sum(WEIGHT).alias("n"), weighted(F.col("activated")).alias("a"))
-    rates = stats.select("channel", "n", percent(F.col("a"), F.col("n")).alias("rate"))
+    rates = stats.select("channel", "n", F.coalesce(percent(F.col("a"), F.col("n")), F.lit(0.0)).alias("rate"))
     return rates.orderBy("rate", "channel").limit(1)
 
 

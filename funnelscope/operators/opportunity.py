@@ -45,7 +45,8 @@ def channel_opportunity(counts: DataFrame, assumptions: Assumptions = Assumption
     stats = counts.groupBy("channel").agg(
         F.sum(WEIGHT).alias("n"), weighted(F.col("activated")).alias("activated")
     )
-    lift = F.greatest(F.lit(0.0), F.lit(float(a.target_rate)) - percent(F.col("activated"), F.col("n")))
+    rate = F.coalesce(percent(F.col("activated"), F.col("n")), F.lit(0.0))  # an emptied channel counts as 0
+    lift = F.greatest(F.lit(0.0), F.lit(float(a.target_rate)) - rate)
     merchants = F.floor(lift / 100 * F.col("n") + 0.5)
     return stats.select(
         "channel", "n",
@@ -85,7 +86,7 @@ def benchmark_comparison(counts: DataFrame, assumptions: Assumptions = Assumptio
     )
     return stats.select(
         "channel",
-        shown_rate(F.col("activated"), F.col("n")).alias("rate"),
+        F.coalesce(shown_rate(F.col("activated"), F.col("n")), F.lit(0.0)).alias("rate"),
         company_average(counts).alias("company_average"),
         F.lit(float(a.target_rate)).alias("target"),
         F.lit(float(a.industry_rate)).alias("industry"),

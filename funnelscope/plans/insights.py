@@ -71,7 +71,7 @@ def cohort_scorecard(merchants: DataFrame, counts: DataFrame, funnel: Funnel,
     )
     stats = counts.groupBy("channel").agg(
         F.sum("weight").alias("n"), F.sum(F.when(F.col("activated"), F.col("weight")).otherwise(0)).alias("a")
-    ).select("channel", "n", shown_rate(F.col("a"), F.col("n")).alias("activation_rate"))
+    ).select("channel", "n", F.coalesce(shown_rate(F.col("a"), F.col("n")), F.lit(0.0)).alias("activation_rate"))
     worst = fn.worst_step(counts, funnel).select("channel", "worst_step", F.col("worst_drop_shown").alias("worst_drop"))
     tiers = evidence.evidence_tier_dashboard(counts, thresholds, snap_weeks).select("channel", "evidence_tier")
     medians = kpis.median_days_dashboard(merchants).filter(F.col("scope") == "channel").select(
@@ -138,7 +138,7 @@ def alerts(counts: DataFrame, funnel: Funnel, thresholds: Thresholds = Threshold
     per_channel = (
         counts.groupBy("channel")
         .agg(F.sum("weight").alias("n"), F.sum(F.when(F.col("activated"), F.col("weight")).otherwise(0)).alias("a"))
-        .select("channel", "n", shown_rate(F.col("a"), F.col("n")).alias("rate"))
+        .select("channel", "n", F.coalesce(shown_rate(F.col("a"), F.col("n")), F.lit(0.0)).alias("rate"))
         .join(evidence.evidence_tier_dashboard(counts, thresholds, snap_weeks).select("channel", "evidence_tier"),
               "channel", "left")
         .join(fn.worst_step(counts, funnel).select("channel", "worst_step"), "channel", "left")

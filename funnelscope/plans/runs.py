@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelscope.config import LOOKBACK_WEEKS, Assumptions, Funnel, Thresholds
 from funnelscope.explain import build_prompts, explain_cohorts
 from funnelscope.explain.batch import load_explanations
 from funnelscope.operators import normalize, segments, trends
-from funnelscope.operators.common import materialize, merchant_counts
+from funnelscope.operators.common import channels_of, materialize, merchant_counts, with_cohorts
 from funnelscope.operators.rollup import events_to_merchants, write_merchant_table
 from funnelscope.plans import insights as plans
 from funnelscope.sources import canonical_merchants, read_merchants_table, read_table_csv, write_table_csv
@@ -95,9 +96,14 @@ def dashboard_upload_run(lines: DataFrame, funnel: Funnel, thresholds: Threshold
     normalized = materialize(normalize.normalized_lines(lines, funnel), "normalized_uploads")
     report = normalize.ingest_report_of(normalized)
     rows = normalized.filter("kept").select(*normalize.NORMALIZED_COLUMNS)
+    counts = merchant_counts(rows)
     if filters:
+        # Selected channels that the filters empty stay in the results with n = 0.
+        selected = [c for c in filters.get("channels", segments.DEFAULT_CHANNELS)]
+        present = channels_of(counts).filter(F.col("channel").isin(selected))
         rows = segments.filter_segments(rows, **filters)
-    counts = materialize(merchant_counts(rows))
+        counts = with_cohorts(merchant_counts(rows), present)
+    counts = materialize(counts)
 
     def guard(df: DataFrame) -> DataFrame:
         return normalize.require_usable(report, df)

@@ -8,7 +8,7 @@ from funnelscope.operators import normalize
 from funnelscope.plans.runs import dashboard_upload_run
 from funnelscope.sources import non_empty_lines, read_export_csv
 
-COLUMNS = ["upload_row", "upload_name", "channel", "utm_source", "cohort_week", "week",
+COLUMNS = ["upload_row", "upload_name", "channel", "utm_source", "device", "cohort_week", "week",
            "steps_completed", "dropped_at_step", "activated", "days_to_activate"]
 
 
@@ -118,3 +118,26 @@ def test_read_export_csv(spark, tmp_path):
     assert [(r.Channel, r.Steps_Completed, r.notes) for r in got] == [
         ("Organic", "3", "multi\nline, with comma"), (None, "2", None), (" ", None, None)]
     assert {r.upload_name for r in got} == {"export_1.csv"}
+
+
+def test_channels_emptied_by_filters_stay_with_no_merchants(spark):
+    rows = [{"upload_row": i, "upload_name": "a.csv", "channel": "A", "device": "Mobile", "steps_completed": "6",
+             "cohort_week": "2026-09-07", "days_to_activate": "3"} for i in range(60)]
+    rows += [{"upload_row": 100 + i, "upload_name": "a.csv", "channel": "B", "device": "Desktop",
+              "steps_completed": "2", "cohort_week": "2026-09-07"} for i in range(10)]
+    run = dashboard_upload_run(lines(spark, rows), FUNNEL,
+                               filters={"channels": ["A", "B", "Z"], "devices": ["Mobile"]})
+    card = {r.channel: r for r in run.scorecard.collect()}
+    assert set(card) == {"A", "B"}
+    b = card["B"]
+    assert (b.n, b.activation_rate, b.worst_step, b.worst_drop, b.evidence_tier) == (
+        0, 0.0, "verify_email", 0.0, "needs_validation")
+    assert (b.signal_count, b.bullets, b.median_days) == (0, [], None)
+    assert (b.impact, b.effort, b.priority, b.potential_lift, b.expected_merchants, b.expected_gmv) == (
+        "Low", "Low", 2, 40.0, 0, 0)
+    assert card["A"].n == 60 and card["A"].activation_rate == 100.0
+    summary = run.summary.collect()[0]
+    assert summary.weakest_channel == "B"
+    texts = {a.text for a in run.alerts.collect()}
+    assert "B needs more data before its explanation can be trusted (n=0)" in texts
+    assert "B is 35.0 pts below the industry benchmark" in texts
