@@ -65,15 +65,20 @@ def validate_explanations(calls: DataFrame) -> DataFrame:
 def latest_explanations(calls: DataFrame) -> DataFrame:
     """Per channel, the parsed reply of its latest answered call.
 
-    Latest is the greatest ``requested_at``, then the greatest ``call_id``.
-    ``max_by`` is a partial aggregate, so a channel with many calls never
-    gathers them in one task.
+    Latest is the greatest ``requested_at`` (a missing time counts as the
+    earliest), then the greatest ``call_id``.  The choice is made with hash
+    aggregates over those fixed-width columns (partial before the shuffle, so
+    a channel with many calls never gathers them in one task); the reply text
+    is read only for the chosen calls, never carried through a sort.
     """
-    latest = (
-        calls.filter(F.col("channel").isNotNull() & F.col("reply").isNotNull())
-        .groupBy("channel")
-        .agg(F.max_by("reply", F.struct("requested_at", "call_id")).alias("reply"))
+    answered = calls.filter(F.col("channel").isNotNull() & F.col("reply").isNotNull()).select(
+        "channel", "requested_at", "call_id", "reply"
     )
+    keys = answered.select("channel", "requested_at", "call_id")
+    latest_time = keys.groupBy("channel").agg(F.max("requested_at").alias("_t"))
+    at_latest = keys.join(latest_time, "channel").filter(F.col("requested_at").eqNullSafe(F.col("_t")))
+    chosen = at_latest.groupBy("channel").agg(F.max("call_id").alias("call_id"))
+    latest = answered.join(chosen, ["channel", "call_id"], "left_semi")
     return latest.select("channel", parse_reply(F.col("reply")).alias("p")).select(
         "channel", "p.why", "p.fix", "p.metric"
     )

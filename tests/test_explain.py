@@ -75,3 +75,21 @@ def test_prompt_tone_follows_tier(spark):
     assert {t for t, _ in TONES.values()} == {"confident", "hypothesis", "low_confidence"}
     with pytest.raises(KeyError):
         TONES["unknown"]
+
+
+def test_latest_reply_per_channel(spark):
+    from datetime import datetime
+
+    from funnelscope.explain import latest_explanations
+    t1, t2 = datetime(2026, 10, 1, 8), datetime(2026, 10, 2, 8)
+    calls = spark.createDataFrame(
+        [
+            (1, "A", t2, "WHY: older id"), (2, "A", t2, "WHY: same time, larger id"), (3, "A", t1, "WHY: earlier"),
+            (4, "A", t2, None),                      # unanswered: never chosen
+            (5, "B", None, "WHY: no time, small id"), (6, "B", None, "WHY: no time, larger id"),
+            (7, None, t2, "WHY: no channel"),
+        ],
+        "call_id bigint, channel string, requested_at timestamp, reply string",
+    )
+    got = {r.channel: r.why for r in latest_explanations(calls).collect()}
+    assert got == {"A": "same time, larger id", "B": "no time, larger id"}
