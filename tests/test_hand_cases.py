@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from funnelscope.config import ONBOARDING_FUNNEL as FUNNEL
 from funnelscope.operators import evidence, kpis, opportunity, rollup, segments, trends
 from funnelscope.operators import funnel as fn
+from funnelscope.operators.common import merchant_counts
 from funnelscope.plans import insights
 from funnelscope.sources.events import EVENT_SCHEMA
 from tests.builders import cohort, counts_of, merchant_rows
@@ -234,3 +235,16 @@ def test_rollup_rules(spark):
     assert (m["gap"].steps_completed, m["gap"].dropped_at_step, m["gap"].channel) == (2, "add_store_details", "paid social")
     assert str(m["gap"].cohort_week) == "2026-10-05"
     assert (m[None].steps_completed, m[None].channel) == (2, "Organic")
+
+
+def test_empty_table_rules(spark):
+    m = merchant_rows(spark, [])
+    counts = merchant_counts(m)
+    assert insights.executive_summary(m, counts, FUNNEL).count() == 0
+    assert kpis.overall_kpis_dashboard(m, counts).count() == 0
+    r = one(fn.abandonment_share(counts, FUNNEL))
+    assert (r.top_step, r.total_lost, r.top_share_pct) == ("signup", 0, 0)
+    t = one(opportunity.total_opportunity(counts))
+    assert (t.total, t.opportunity_merchants, t.opportunity_gmv) == (0, 0, 0)
+    w = one(trends.week_over_week_delta(trends.weekly_activation_dashboard(counts)))
+    assert (w.last_week, w.previous_week, w.delta_points) == (None, None, None)
