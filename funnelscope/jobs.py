@@ -46,6 +46,7 @@ from funnelscope.streaming import MerchantRefresh
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of a table in the tables folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -55,6 +56,7 @@ def merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_def(spark: SparkSession, data_dir: str) -> Funnel:
+    """The funnel definition from the ``funnel_steps`` table."""
     return read_funnel(spark, table_path(data_dir, "funnel_steps"))
 
 
@@ -79,79 +81,97 @@ EVID = ("channel", "device", "business_type", "seller_type", "cohort_week")
 # -- funnel -----------------------------------------------------------------
 
 def funnel(spark, data_dir):
+    """Merchants reaching each step per channel, and their percent rounded half to even."""
     return fn.funnel_pipeline(counts(spark, data_dir, CH, reuse=False), funnel_def(spark, data_dir))
 
 
 def funnel_dashboard(spark, data_dir):
+    """Merchants reaching each step per channel, with labels, percent rounded halves up."""
     return fn.funnel_dashboard(counts(spark, data_dir, CH, reuse=False), funnel_def(spark, data_dir))
 
 
 def funnel_by_cohort_key(spark, data_dir):
+    """Funnel per (channel, device) cohort; a missing device is its own cohort."""
     by = ("channel", "device")
     return fn.funnel_by_cohort_key(counts(spark, data_dir, by, reuse=False), funnel_def(spark, data_dir), by)
 
 
 def step_drop_rates(spark, data_dir):
+    """Per channel and step: merchants at risk, those who stop there, and the drop rate."""
     return fn.step_drop_rates(counts(spark, data_dir, CH, reuse=False), funnel_def(spark, data_dir))
 
 
 def peer_average_drop(spark, data_dir):
+    """Per step: the unweighted mean drop rate over channels with merchants at risk."""
     return fn.peer_average_drop(counts(spark, data_dir, CH, reuse=False), funnel_def(spark, data_dir))
 
 
 def biggest_drop(spark, data_dir):
+    """Per channel: the largest fall between consecutive rounded funnel percents."""
     return fn.biggest_drop(counts(spark, data_dir, CH, reuse=False), funnel_def(spark, data_dir))
 
 
 def worst_step(spark, data_dir):
+    """Per channel: the step with the highest conditional drop rate."""
     return fn.worst_step(counts(spark, data_dir, CH, reuse=False), funnel_def(spark, data_dir))
 
 
 def drop_severity(spark, data_dir):
+    """Per channel: its worst-step drop over the cross-channel average at that step."""
     return fn.drop_severity(counts(spark, data_dir, CH), funnel_def(spark, data_dir))
 
 
 def abandonment_share(spark, data_dir):
+    """Over all channels: the step losing most merchants and its share of all losses."""
     return fn.abandonment_share(counts(spark, data_dir, (), reuse=False), funnel_def(spark, data_dir))
 
 
 # -- trends -----------------------------------------------------------------
 
 def weekly_activation(spark, data_dir):
+    """Activation rate per cohort week (as given) and channel on a dense grid."""
     return trends.weekly_activation(counts(spark, data_dir, WEEKS))
 
 
 def weekly_activation_dashboard(spark, data_dir):
+    """Activation rate per Monday week and channel on a dense grid, rounded halves up."""
     return trends.weekly_activation_dashboard(counts(spark, data_dir, WEEKS))
 
 
 def weekly_matrix(spark, data_dir):
+    """The weekly activation grid pivoted to one row per week and a column per channel."""
     return trends.weekly_matrix(trends.weekly_activation(counts(spark, data_dir, WEEKS)))
 
 
 def weekly_volatility(spark, data_dir):
+    """Per channel: sample coefficient of variation of its weekly activation rates."""
     c = counts(spark, data_dir, WEEKS)
     return trends.weekly_volatility(trends.weekly_activation(c), channels_of(c))
 
 
 def weekly_volatility_dashboard(spark, data_dir):
+    """Per channel: population coefficient of variation of its rounded Monday-week rates."""
     c = counts(spark, data_dir, WEEKS)
     return trends.weekly_volatility_dashboard(trends.weekly_activation_dashboard(c), channels_of(c))
 
 
 def detect_spikes(spark, data_dir):
+    """Week-over-week moves above the spike threshold on the unrounded weekly grid."""
     return trends.detect_spikes(trends.weekly_activation(counts(spark, data_dir, WEEKS)))
 
 
 def detect_spikes_dashboard(spark, data_dir):
+    """Week-over-week moves above the spike threshold on the rounded Monday-week grid."""
     return trends.detect_spikes_dashboard(trends.weekly_activation_dashboard(counts(spark, data_dir, WEEKS)))
 
 
 def week_over_week_delta(spark, data_dir):
+    """Change of the mean channel rate between the two latest Monday weeks."""
     return trends.week_over_week_delta(trends.weekly_activation_dashboard(counts(spark, data_dir, WEEKS)))
 
 
 def annotate_spikes(spark, data_dir):
+    """Dashboard spikes with every note pinned to the same week."""
     spikes = trends.detect_spikes_dashboard(trends.weekly_activation_dashboard(counts(spark, data_dir, WEEKS)))
     notes = spark.read.parquet(table_path(data_dir, "cohort_annotations"))
     return trends.annotate_spikes(spikes, notes)
@@ -160,119 +180,146 @@ def annotate_spikes(spark, data_dir):
 # -- evidence ---------------------------------------------------------------
 
 def evidence_tier(spark, data_dir):
+    """Per channel: how far an explanation can be trusted (sample size, weekly stability)."""
     return evidence.evidence_tier(counts(spark, data_dir, WEEKS))
 
 
 def evidence_tier_dashboard(spark, data_dir):
+    """Per channel: the evidence tier by the dashboard's volatility rule."""
     return evidence.evidence_tier_dashboard(counts(spark, data_dir, WEEKS))
 
 
 def dominant_segment(spark, data_dir):
+    """Per channel: the most common device and business type and their shares."""
     return evidence.dominant_segment(counts(spark, data_dir, SEGS))
 
 
 def first_time_share(spark, data_dir):
+    """Per channel: the percent of merchants who are first-time sellers."""
     return evidence.first_time_share(counts(spark, data_dir, ("channel", "seller_type"), reuse=False))
 
 
 def evidence_signals(spark, data_dir):
+    """Per channel: five evidence checks with threshold, actual value and pass flag."""
     return evidence.evidence_signals(counts(spark, data_dir, EVID), funnel_def(spark, data_dir))
 
 
 def evidence_bullets(spark, data_dir):
+    """Per channel: one plain sentence per passed evidence check."""
     return evidence.evidence_bullets(counts(spark, data_dir, EVID), funnel_def(spark, data_dir))
 
 
 # -- priority and opportunity -------------------------------------------------
 
 def priority_score(spark, data_dir):
+    """Per channel: impact and effort of fixing its worst step, and a star priority."""
     return opportunity.priority_score(counts(spark, data_dir, CH, reuse=False), funnel_def(spark, data_dir))
 
 
 def channel_opportunity(spark, data_dir):
+    """Per channel: lift to the target rate and the merchants and sales it would add."""
     return opportunity.channel_opportunity(counts(spark, data_dir, CH, reuse=False))
 
 
 def total_opportunity(spark, data_dir):
+    """Merchants and sales gained if the overall rate reached the target."""
     return opportunity.total_opportunity(counts(spark, data_dir, (), reuse=False))
 
 
 def benchmark_comparison(spark, data_dir):
+    """Each channel's rate beside the company average, target and industry rate."""
     return opportunity.benchmark_comparison(counts(spark, data_dir, CH))
 
 
 def priority_ranking(spark, data_dir):
+    """Channels ranked by priority stars with step, impact, effort and merchants."""
     return opportunity.priority_ranking(counts(spark, data_dir, CH), funnel_def(spark, data_dir))
 
 
 def weakest_benchmark_gap(spark, data_dir):
+    """The weakest channel's gaps to the company average and industry, with its evidence."""
     c = counts(spark, data_dir, EVID)
     f = funnel_def(spark, data_dir)
     return opportunity.weakest_benchmark_gap(c, f, evidence.evidence_bullets(c, f))
 
 
 def channel_contrast(spark, data_dir):
+    """The channel with the worst step drop against the one losing fewest at that step."""
     return opportunity.channel_contrast(counts(spark, data_dir, CH), funnel_def(spark, data_dir))
 
 
 # -- segments -----------------------------------------------------------------
 
 def segment_drop_off(spark, data_dir):
+    """Per channel and step: drop rates per device and business type against the baseline."""
     return segments.segment_drop_off(counts(spark, data_dir, SEGS, reuse=False), funnel_def(spark, data_dir))
 
 
 def segment_anomaly(spark, data_dir):
+    """Each device and business-type segment classified against its baseline drop rate."""
     return segments.segment_anomaly(counts(spark, data_dir, SEGS, reuse=False), funnel_def(spark, data_dir))
 
 
 def top_abnormal_segment(spark, data_dir):
+    """Per channel and step: the abnormal segment with the highest drop rate."""
     return segments.top_abnormal_segment(counts(spark, data_dir, SEGS, reuse=False), funnel_def(spark, data_dir))
 
 
 def activation_by_segment(spark, data_dir):
+    """Activation percent by business type, device and channel."""
     return segments.activation_by_segment(counts(spark, data_dir, SEGS, reuse=False))
 
 
 def dimension_values(spark, data_dir):
+    """Distinct values of the filter dimensions and whether any merchant has a week."""
     return segments.dimension_values(counts(spark, data_dir))
 
 
 def filter_segments(spark, data_dir):
+    """Merchants of the default segment selection (missing segments are kept)."""
     return segments.filter_segments(spark.read.parquet(table_path(data_dir, "onboarding_merchants")))
 
 
 # -- headline figures -----------------------------------------------------------
 
 def worst_channel(spark, data_dir):
+    """The channel with the lowest rounded pipeline activation rate."""
     return kpis.worst_channel(counts(spark, data_dir, CH, reuse=False), funnel_def(spark, data_dir))
 
 
 def worst_channel_dashboard(spark, data_dir):
+    """The channel with the lowest unrounded activation rate by the flag."""
     return kpis.worst_channel_dashboard(counts(spark, data_dir, CH, reuse=False))
 
 
 def median_days(spark, data_dir):
+    """Median days to launch overall and per channel (middle values averaged)."""
     return kpis.median_days(merchants(spark, data_dir))
 
 
 def median_days_dashboard(spark, data_dir):
+    """Median days to launch overall and per channel (upper middle value)."""
     return kpis.median_days_dashboard(merchants(spark, data_dir))
 
 
 def investigation_count(spark, data_dir):
+    """Channels whose evidence tier is not observed, as the overview counts them."""
     return kpis.investigation_count(counts(spark, data_dir, WEEKS))
 
 
 def investigation_count_dashboard(spark, data_dir):
+    """Channels not observed by the dashboard rule plus detected spikes."""
     return kpis.investigation_count_dashboard(counts(spark, data_dir, WEEKS))
 
 
 def overall_kpis(spark, data_dir):
+    """Overview headline figures: totals, rate, worst channel, median days, cohorts to check."""
     m = merchants(spark, data_dir)
     return kpis.overall_kpis(m, materialize(merchant_counts(m, WEEKS)), funnel_def(spark, data_dir))
 
 
 def overall_kpis_dashboard(spark, data_dir):
+    """Dashboard headline figures; no row for an empty table."""
     m = merchants(spark, data_dir)
     return kpis.overall_kpis_dashboard(m, merchant_counts(m, CH))
 
@@ -280,11 +327,13 @@ def overall_kpis_dashboard(spark, data_dir):
 # -- composite results -------------------------------------------------------------
 
 def cohort_insights(spark, data_dir):
+    """Per channel: size, activation, biggest drop, evidence tier and median days."""
     m = merchants(spark, data_dir)
     return insights.cohort_insights(m, materialize(merchant_counts(m, WEEKS)), funnel_def(spark, data_dir))
 
 
 def cohort_scorecard(spark, data_dir):
+    """Per channel: the dashboard scorecard (worst step, evidence, priority, opportunity)."""
     m = merchants(spark, data_dir)
     return insights.cohort_scorecard(m, materialize(merchant_counts(m)), funnel_def(spark, data_dir))
 
@@ -303,11 +352,13 @@ def filtered_scorecard(spark, data_dir):
 
 
 def executive_summary(spark, data_dir):
+    """One-row summary: weekly change, weakest channel, abandonment, opportunity, contrast."""
     m = merchants(spark, data_dir)
     return insights.executive_summary(m, materialize(merchant_counts(m)), funnel_def(spark, data_dir))
 
 
 def alerts(spark, data_dir):
+    """Alerts: spikes, cohorts needing more data and cohorts well below the industry rate."""
     return insights.alerts(materialize(counts(spark, data_dir, WEEKS)), funnel_def(spark, data_dir))
 
 
@@ -319,34 +370,42 @@ def upload_lines(spark, data_dir):
 
 
 def read_export_csv(spark, data_dir):
+    """Non-empty lines of the uploaded exports, unchanged."""
     return upload_lines(spark, data_dir)
 
 
 def resolve_aliases(spark, data_dir):
+    """The nine merchant fields resolved per upload line from their header aliases."""
     return normalize.resolve_aliases(upload_lines(spark, data_dir))
 
 
 def week_bucket(spark, data_dir):
+    """Each upload line's week snapped to its Monday, or kept as a label."""
     return normalize.week_buckets(upload_lines(spark, data_dir))
 
 
 def parse_flag(spark, data_dir):
+    """Each upload line's activation flag read as true, false or NULL."""
     return normalize.flags(upload_lines(spark, data_dir))
 
 
 def infer_progress(spark, data_dir):
+    """Steps completed, failed step and activation derived per upload line."""
     return normalize.infer_progress(upload_lines(spark, data_dir), funnel_def(spark, data_dir))
 
 
 def normalize_export(spark, data_dir):
+    """Canonical merchant rows of the usable upload lines."""
     return normalize.normalize_export(upload_lines(spark, data_dir), funnel_def(spark, data_dir))
 
 
 def ingest_report(spark, data_dir):
+    """Per upload: lines used and skipped and the week columns matched."""
     return normalize.ingest_report(upload_lines(spark, data_dir), funnel_def(spark, data_dir))
 
 
 def dashboard_upload_run(spark, data_dir):
+    """The dashboard scorecard over the normalised uploads."""
     return dashboard_run(upload_lines(spark, data_dir), funnel_def(spark, data_dir)).scorecard
 
 
@@ -363,6 +422,7 @@ def upload_alerts(spark, data_dir):
 # -- event rollup, sources and stores ------------------------------------------------
 
 def events(spark, data_dir):
+    """The onboarding event log with its fixed schema."""
     return read_events(spark, table_path(data_dir, "onboarding_events"))
 
 
@@ -399,10 +459,12 @@ def merchant_refresh_stream(spark, data_dir, as_of: date | None = None, buckets:
 
 
 def read_merchants_csv(spark, data_dir):
+    """The merchant table in canonical columns and types."""
     return merchants(spark, data_dir)
 
 
 def load_merchants(spark, data_dir, source: str | None = None, as_of: date | None = None):
+    """The merchant table from the chosen source (argument, environment setting, else CSV)."""
     return pick_source(
         spark, source,
         merchants_path=table_path(data_dir, "onboarding_merchants"),
@@ -420,6 +482,7 @@ def insights_csv_export(spark, data_dir):
 
 
 def explanation_calls(spark, data_dir):
+    """The table of explanation requests and raw replies."""
     return spark.read.parquet(table_path(data_dir, "explanation_calls"))
 
 
@@ -431,14 +494,17 @@ def explanations_store(spark, data_dir):
 
 
 def parse_explanations(spark, data_dir):
+    """WHY, FIX and METRIC parts of every reply."""
     return parse_explanations_of(explanation_calls(spark, data_dir))
 
 
 def validate_explanations(spark, data_dir):
+    """Missing request fields and a status per explanation call."""
     return validate_explanations_of(explanation_calls(spark, data_dir))
 
 
 def build_prompts(spark, data_dir):
+    """One explanation prompt per cohort, worded by its evidence tier."""
     m = merchants(spark, data_dir)
     c = materialize(merchant_counts(m, WEEKS))
     f = funnel_def(spark, data_dir)
@@ -446,6 +512,7 @@ def build_prompts(spark, data_dir):
 
 
 def report_rows(spark, data_dir):
+    """Report rows: cohort insights with saved explanations, and one line per spike."""
     m = merchants(spark, data_dir)
     f = funnel_def(spark, data_dir)
     return insights.report_rows(m, materialize(merchant_counts(m, WEEKS)), f, explanations_store(spark, data_dir))
