@@ -54,6 +54,14 @@ def stub_model(prompt):
 
 
 def test_batch_records_failures_per_cohort(spark, tmp_path):
+    # Python workers may not have this repository on their path; ship the
+    # made-up model and the batch helpers by value.
+    import sys
+
+    import funnelscope.explain.batch
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cloudpickle.register_pickle_by_value(funnelscope.explain.batch)
     rows = cohort("A", {6: 30, 2: 30}, cohort_week="2026-09-07") + cohort("B", {6: 10, 1: 50}) + cohort("C", {3: 5})
     m = merchant_rows(spark, rows)
     counts = merchant_counts(m)
