@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.llm import pii, sharding, url_filter
+from funnelscope.llm import pii, quality, sharding, toxicity, url_filter
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -39,3 +39,15 @@ URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.exa
 def judge_page_urls(spark: SparkSession, tables: str) -> DataFrame:
     """Whether to keep each page, by its URL."""
     return url_filter.judge_urls(_table(spark, tables, "pages"), URL_RULES)
+
+
+def score_document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """How good every document's text is, as the labels mark quality."""
+    scored = quality.score_quality(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def score_document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """How toxic every document's text is, as the labels mark toxicity."""
+    scored = toxicity.score_toxicity(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
