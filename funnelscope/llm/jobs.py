@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.llm import pii, quality, sharding, toxicity, url_filter
+from funnelscope.llm import decontamination, near_dups, pii, quality, sharding, toxicity, url_filter
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -51,3 +51,13 @@ def score_document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """How toxic every document's text is, as the labels mark toxicity."""
     scored = toxicity.score_toxicity(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's group of texts that are at least 85 % alike."""
+    return near_dups.near_duplicates(_table(spark, tables, "documents"), percent=85)
+
+
+def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the share they hold."""
+    return decontamination.contained_items(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
