@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.llm import decontamination, near_dups, pii, quality, sharding, toxicity, url_filter
+from funnelscope.llm import decontamination, near_dups, neighbours, pieces, pii, quality, sharding, toxicity, url_filter
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -61,3 +63,20 @@ def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the share they hold."""
     return decontamination.contained_items(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encode_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's piece ids, their number, and a checksum of the text they decode to."""
+    encoded = pieces.encode(_table(spark, tables, "documents"), piece_model())
+    return pieces.decode(encoded, piece_model()).select(
+        "doc_id", "ids", F.size("ids").alias("n_pieces"), F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))
+
+
+def search_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return neighbours.nearest(_table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0, near=10)
