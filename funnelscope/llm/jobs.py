@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.llm import decontamination, near_dups, neighbours, pieces, pii, quality, sharding, toxicity, url_filter
+from funnelscope.llm import decontamination, near_dups, neighbours, pieces, pii, quality, sharding, toxicity, url_filter, wrappers
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -80,3 +80,8 @@ def encode_documents(spark: SparkSession, tables: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return neighbours.nearest(_table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0, near=10)
+
+
+def extract_page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    return wrappers.extract(_table(spark, tables, "pages"))

@@ -24,8 +24,8 @@ from funnelscope.llm.components import components
 from funnelscope.llm.shingles import mix, shingle_sets
 from funnelscope.llm.storage import settled
 
-# 30 bands of 6 values miss a pair of similarity 0.85 once in a million times.
-BANDS, BAND = 30, 6
+# 36 bands of 5 values miss a pair of similarity 0.8 once in a million times.
+BANDS, BAND = 36, 5
 SAMPLES = BANDS * BAND
 BITS = 512
 SLACK = 0.12  # how far a sketch's estimate may lie below the threshold

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.llm.boosting import BoostedTrees
+from funnelscope.llm.storage import free_name
 
 # The quantifiers are possessive and a run of name characters or digits is only
 # tried from its start (or where the match before ended), which finds the same
@@ -102,7 +103,7 @@ def surely_private(span: Column) -> Column:
 
 
 def _found(docs: DataFrame) -> DataFrame:
-    """Checked pattern spans and candidates beside every row of ``docs``."""
+    """Checked pattern spans (``_base``) and candidates (``_more``) beside every row of ``docs``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     passing = lambda kind: lambda span: CHECKS[kind](span["value"])
     checked = [F.filter(find(text, k, p), passing(k)) for k, p in PATTERNS.items()]
@@ -171,3 +172,11 @@ def redacted(text: Column, spans: Column) -> Column:
     whole = F.aggregate(spans, start, step, lambda s: F.concat(
         F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+
+def redact(docs: DataFrame) -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced; other columns stay as they are."""
+    kept = free_name(docs, "kept")
+    packed = docs.select("text", F.struct(*docs.columns).alias(kept))
+    clean = with_private_spans(packed).withColumn("text", redacted(F.col("text"), F.col("spans")))
+    return clean.select(*[F.col("text") if c == "text" else F.col(kept)[c].alias(c) for c in docs.columns])

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelscope.llm.labelled import any_sample, fold_of, labelled_sample
 from funnelscope.llm.shingles import word_hashes
@@ -116,20 +117,24 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0,
     return PositiveUnlabelled().fit(good, _measured(any_sample(docs, rows)), min(prior, 0.98))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
-    """doc_id, held_out and score (0 to 1, higher for better texts) of every row.
+def with_quality(docs: DataFrame, labels: DataFrame, into: str, folds: int = 5, held_out: int = 0) -> DataFrame:
+    """``docs`` with each text's score (0 to 1, higher for better texts) in a new column ``into``.
 
     Only the text is scored; a null text counts as empty.  If ``labels`` holds no
-    good document, every score is 0.5.  Repeated rows are scored alike; other
-    columns are ignored; an empty table gives an empty result.
+    good document, every score is 0.5.  Repeated rows are scored alike; an empty
+    table gives an empty result.
     """
     model = train(docs, labels, folds, held_out)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             scores = model.scores(measures(b.column("text"))) if model else np.full(b.num_rows, 0.5)
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            yield b.append_column(into, pa.array(scores, pa.float64()))
+
+    return docs.mapInArrow(task, T.StructType([*docs.schema.fields, T.StructField(into, T.DoubleType())]))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(task, f"doc_id {kind}, score double").select(
+
+def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
+    """doc_id, held_out and score of every row; see ``with_quality``."""
+    return with_quality(docs.select("doc_id", "text"), labels, "score", folds, held_out).select(
         "doc_id", (fold_of(F.col("doc_id"), folds) == held_out).alias("held_out"), "score")
