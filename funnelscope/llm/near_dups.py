@@ -4,11 +4,10 @@ Documents are compared as sets of five-word shingles.  Equal sets are one text
 from the start.  Texts that share a band of MinHash values are candidates; so that
 a large group of copies does not become all its pairs, each band's texts are only
 compared with its most central one.  Odd sketches (MinHash samples folded into
-parity bits) rule out distant pairs, the full sets confirm the rest.  Texts that
-differ from the centre by the same words are then compared among themselves, and
-so on until nothing is left to compare.  Links between texts whose similarity to
-the centre is too low are found this way too: what brings them together is what
-sets both apart from it.
+parity bits) rule out distant pairs, the full sets confirm the rest.  Two texts can
+be alike though one of them is too far from the centre; what brings them together
+then sets both apart from it.  So texts that differ from a centre by the same words
+are compared in a second pass, each with several central ones.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ BANDS, BAND = 36, 5
 SAMPLES = BANDS * BAND
 BITS = 512
 SLACK = 0.12  # how far a sketch's estimate may lie below the threshold
-CENTRES = 8  # texts that each text sharing a difference is compared with, after the first round
+CENTRES = 16  # texts that each text sharing a difference is compared with in the second pass
 ROWS = 500  # texts handled at once
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype="uint64")) | np.uint64(1)
 
@@ -102,7 +101,7 @@ def _centred(members: DataFrame, centres: int) -> DataFrame:
     crowds = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     crowded = settled(members.join(crowds, "key"))
     company = crowded.groupBy("id").agg(F.sum("size").alias("company"))
-    part = F.pmod(F.xxhash64("id"), F.lit(centres))
+    part = F.pmod(F.xxhash64("id", "key"), F.lit(centres))
     central = crowded.join(company, "id").groupBy("key", part.alias("part")).agg(
         F.max(F.struct("company", (-F.col("id")).alias("back"))).alias("top")).select(
         "key", (-F.col("top.back")).alias("centre"))
@@ -142,26 +141,20 @@ def links(texts: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     involved = pairs.select("id").union(pairs.select("centre")).distinct()
     sets = settled(_shingles(docs.join(involved, docs["doc_id"] == involved["id"], "left_semi")))
     sketches = texts.select("id", "sketch")
-    done = found = None
-    while True:
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
         near = (pairs.join(sketches, "id")
                 .join(sketches.withColumnsRenamed({"id": "centre", "sketch": "other"}), "centre")
                 .where(similarity_of(F.col("sketch"), F.col("other")) >= percent / 100 - SLACK).select("id", "centre"))
-        result = settled(_compared(near, sets, percent))
-        new = result.where("linked").select(F.col("id").alias("u"), F.col("centre").alias("v"))
-        found = new if found is None else found.union(new)
-        once = pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
-        done = once if done is None else done.union(once)
-        apart = result.select("id", "linked", F.explode("apart").alias("shingle"), "centre").select(
-            "id", "linked", F.xxhash64("centre", "shingle").alias("key"))
-        open_ = apart.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("linked")).alias("unlinked")
-                                         ).where("n > 1 and unlinked > 0").select("key")
-        pairs = _centred(apart.join(open_, "key").select("id", "key").distinct(), CENTRES).select(
-            F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("centre")).distinct()
-        pairs = settled(pairs.join(done, (F.least("id", "centre") == F.col("a"))
-                                   & (F.greatest("id", "centre") == F.col("b")), "left_anti"))
-        if pairs.isEmpty():
-            return found
+        return _compared(near, sets, percent)
+
+    first = settled(confirmed(pairs))
+    apart = first.select("id", "linked", "centre", F.explode("apart").alias("shingle")).select(
+        "id", "linked", F.xxhash64("centre", "shingle").alias("key"))
+    open_ = apart.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("linked")).alias("unlinked")
+                                     ).where("n > 1 and unlinked > 0").select("key")
+    second = confirmed(_centred(apart.join(open_, "key").select("id", "key"), CENTRES))
+    return first.union(second).where("linked").select(F.col("id").alias("u"), F.col("centre").alias("v"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
