@@ -44,6 +44,11 @@ def read_pieces(model_file: str) -> list[tuple[int, str, float, int]]:
 
 def parts_of(word: str) -> list[str]:
     """A word's runs of letters and of other characters; the space before it leads the first."""
+    if len(word) <= LONGEST_PART:  # most words are letters, or letters and a stop
+        if word.isalpha():
+            return [SPACE + word]
+        if word[:-1].isalpha():
+            return [SPACE + word[:-1], word[-1]]
     first, *others = _PARTS.findall(word) or [""]
     return [SPACE + first, *others]
 
