@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # how pieces write a space
-DOCS_PER_CHUNK = 6000
+DOCS_PER_CHUNK = 2000
 LONGEST_PART = 256  # longer unbroken runs are cut
 UNKNOWN_SCORE = -1e6  # of a character that only byte pieces can write
 _PARTS = re.compile(rf"[^\W\d_]{{1,{LONGEST_PART}}}|[\W\d_]{{1,{LONGEST_PART}}}")
