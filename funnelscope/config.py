@@ -13,10 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A funnel table with more rows than this is treated as a mistake: step
-# definitions are configuration, and several operators render them as literals.
-MAX_STEPS = 64
-
 
 @dataclass(frozen=True)
 class Step:
@@ -97,18 +93,18 @@ class Funnel:
     def from_frame(cls, steps: DataFrame, default_effort: int = 2) -> "Funnel":
         """Load a funnel definition from a ``funnel_steps`` table.
 
-        The table is configuration (one row per step), so it is read to the
-        driver; a table larger than ``MAX_STEPS`` rows is rejected instead of
-        being pulled in whole.
+        The table is configuration, one row per step.  That its orders are
+        exactly 1 to K is checked before the rows are read.
         """
+        orders = steps.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("step_order").alias("distinct"),
+                           F.min("step_order").alias("low"), F.max("step_order").alias("high")).first()
+        if not (orders["n"] == orders["distinct"] == orders["high"] and orders["low"] == 1):
+            raise ValueError(f"funnel step orders must be 1..K, each once; got {orders.asDict()}")
         rows = (
             steps.select("step_order", "step_key", "event_name", "label", "effort")
             .orderBy("step_order")
-            .limit(MAX_STEPS + 1)
             .collect()
         )
-        if len(rows) > MAX_STEPS:
-            raise ValueError(f"funnel_steps has more than {MAX_STEPS} rows")
         return cls(
             tuple(
                 Step(int(r.step_order), r.step_key, r.event_name, r.label,

@@ -41,8 +41,8 @@ def explain_cohorts(prompts: DataFrame, complete: Callable[[str], str], out_dir:
                     parallelism: int | None = None) -> DataFrame:
     """Ask ``complete(prompt) -> reply`` about every cohort and save the parsed results.
 
-    The calls run in ``mapInPandas`` tasks (``parallelism`` of them when
-    given).  A raising call is recorded in ``error`` for its cohort and the
+    The calls run in ``mapInPandas`` tasks: ``parallelism`` of them, by default
+    as many as the cluster runs at once.  A raising call is recorded in ``error`` for its cohort and the
     batch goes on.  Replies are written once to ``out_dir/replies`` and read
     back, so a retried or re-evaluated plan never calls the model again for
     the results it returns; the parsed explanations of answered cohorts are
@@ -51,9 +51,8 @@ def explain_cohorts(prompts: DataFrame, complete: Callable[[str], str], out_dir:
     Returns ``channel, why, fix, metric, error`` per cohort.
     """
     spark: SparkSession = prompts.sparkSession
-    todo = prompts.select("channel", "prompt")
-    if parallelism:
-        todo = todo.repartition(parallelism, "channel")
+    # Dealt out in turn and not by key, so that few cohorts still spread over all tasks.
+    todo = prompts.select("channel", "prompt").repartition(parallelism or spark.sparkContext.defaultParallelism)
     replies = todo.mapInPandas(_caller(complete), REPLY_SCHEMA)
     replies.write.mode("overwrite").parquet(f"{out_dir}/replies")
     saved = spark.read.schema(REPLY_SCHEMA).parquet(f"{out_dir}/replies")

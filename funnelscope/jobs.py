@@ -12,6 +12,7 @@ full count table once and share it.
 
 from __future__ import annotations
 
+import os
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,7 @@ from funnelscope.sources import (
     write_explanations,
     write_table_csv,
 )
+from funnelscope.sources.merchants import SOURCE_ENV
 from funnelscope.streaming import MerchantRefresh
 
 
@@ -400,8 +402,8 @@ def normalize_export(spark, data_dir):
 
 
 def ingest_report(spark, data_dir):
-    """Per upload: lines used and skipped and the week columns matched."""
-    return normalize.ingest_report(upload_lines(spark, data_dir), funnel_def(spark, data_dir))
+    """Per upload: lines used and skipped and the week columns matched; an unusable upload is an error."""
+    return normalize.checked_report(normalize.ingest_report(upload_lines(spark, data_dir), funnel_def(spark, data_dir)))
 
 
 def dashboard_upload_run(spark, data_dir):
@@ -464,13 +466,19 @@ def read_merchants_csv(spark, data_dir):
 
 
 def load_merchants(spark, data_dir, source: str | None = None, as_of: date | None = None):
-    """The merchant table from the chosen source (argument, environment setting, else CSV)."""
+    """The merchant table from the chosen source (argument, environment setting, else CSV).
+
+    Only the warehouse source reads the event log, also for a default ``as_of``.
+    """
+    source = source or os.environ.get(SOURCE_ENV) or "csv"
+    if as_of is None and source.strip().lower() != "csv":
+        as_of = full_history_as_of(spark, data_dir)
     return pick_source(
         spark, source,
         merchants_path=table_path(data_dir, "onboarding_merchants"),
         events_path=table_path(data_dir, "onboarding_events"),
         funnel=funnel_def(spark, data_dir),
-        as_of=as_of or full_history_as_of(spark, data_dir),
+        as_of=as_of,
     )
 
 

@@ -28,35 +28,28 @@ def worst_channel_dashboard(counts: DataFrame) -> DataFrame:
     return rates.orderBy("rate", "channel").limit(1)
 
 
-def cumulative_counts(values: DataFrame, keys: Sequence[str], value: str, count: str = "c",
-                      partitions: int | None = None) -> DataFrame:
+def cumulative_counts(values: DataFrame, keys: Sequence[str], value: str, count: str = "c") -> DataFrame:
     """Running count of ``count`` in ``value`` order within each key, computed in parallel.
 
-    Rows are range-partitioned by ``(keys, value)``, so one key's values may
-    span many tasks; each task's block total per key is prefix-summed over
-    the (few) blocks of that key and added to the running count inside the
-    task.  No task ever holds more than one range partition, however large a
-    key is.  Adds ``cum`` (count up to and including the row) and ``k`` (the
-    key's total).
+    A key's values are counted in blocks of one whole number each; a block's
+    offset is the total of the blocks before it.  No task ever holds more than
+    one block, however large a key is, and the blocks depend on the values
+    alone.  Adds ``cum`` (count up to and including the row) and ``k`` (the
+    key's total).  A NULL value comes first.
     """
-    # Without a fixed count, adaptive execution sizes the range partitions;
-    # coalescing merges adjacent ranges in order, so partition ids still
-    # follow value order.
-    cols = (*keys, value)
-    by_range = values.repartitionByRange(partitions, *cols) if partitions else values.repartitionByRange(*cols)
-    ranged = by_range.withColumn("_pid", F.spark_partition_id())
-    blocks = ranged.groupBy(*keys, "_pid").agg(F.sum(count).alias("_block"))
+    blocked = values.withColumn("_block", F.floor(value))
+    totals = blocked.groupBy(*keys, "_block").agg(F.sum(count).alias("_total"))
     per_key = Window.partitionBy(*keys)
-    offsets = blocks.select(
-        *keys, "_pid",
+    offsets = totals.select(
+        *keys, "_block",
         F.coalesce(
-            F.sum("_block").over(per_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("_total").over(per_key.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_before"),
-        F.sum("_block").over(per_key).alias("k"),
+        F.sum("_total").over(per_key).alias("k"),
     )
-    local = Window.partitionBy(*keys, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    k, o = offsets.alias("o"), ranged.withColumn("_local", F.sum(count).over(local)).alias("r")
-    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in (*keys, "_pid")]
+    local = Window.partitionBy(*keys, "_block").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    k, o = offsets.alias("o"), blocked.withColumn("_local", F.sum(count).over(local)).alias("r")
+    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in (*keys, "_block")]
     return o.join(k, cond).select(
         *[F.col(f"r.{c}").alias(c) for c in (*keys, value, count)],
         (F.col("o._before") + F.col("r._local")).alias("cum"),
@@ -86,6 +79,10 @@ def days_medians(merchants: DataFrame, by: Sequence[str] = ("channel",), weight:
         scope.alias("scope"), *by, "days_to_activate",
         F.when(days.isNotNull(), F.col("c")).otherwise(F.lit(0)).alias("c"),
     )
+    # The overall row exists even without merchants.
+    types = {f.name: f.dataType for f in scoped.schema.fields}
+    scoped = scoped.union(merchants.sparkSession.range(1).select(
+        F.lit("overall"), *[F.lit(None).cast(types[c]) for c in (*by, "days_to_activate")], F.lit(0).cast(types["c"])))
     ranked = cumulative_counts(scoped, ("scope", *by), "days_to_activate")
     lo = F.floor((F.col("k") - 1) / 2)
     hi = F.floor(F.col("k") / 2)

@@ -219,11 +219,14 @@ def ingest_report_of(normalized: DataFrame) -> DataFrame:
     )
 
 
+def checked_report(report: DataFrame) -> DataFrame:
+    """``report``, failing on evaluation at an upload that has no usable line."""
+    failure = F.raise_error(F.concat(F.lit("upload without a usable line: "), F.col("upload_name")))
+    return report.filter(F.when(F.col("usable"), F.lit(True)).otherwise(failure.cast("boolean")))
+
+
 def require_usable(report: DataFrame, data: DataFrame) -> DataFrame:
     """``data`` that fails on evaluation when some upload of ``report`` has no usable line."""
-    ok = report.agg(F.coalesce(F.bool_and("usable"), F.lit(True))).scalar()
-    bad = report.filter(~F.col("usable")).agg(F.concat_ws(", ", F.sort_array(F.collect_list("upload_name")))).scalar()
-    check = F.when(ok, F.lit(None)).otherwise(
-        F.raise_error(F.concat(F.lit("uploads without a usable line: "), bad))
-    )
-    return data.filter(check.isNull())
+    bad = report.filter(~F.col("usable")).agg(F.min("upload_name")).scalar()
+    failure = F.raise_error(F.concat(F.lit("upload without a usable line: "), bad))
+    return data.filter(F.when(bad.isNull(), F.lit(True)).otherwise(failure.cast("boolean")))

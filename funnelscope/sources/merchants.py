@@ -23,16 +23,28 @@ MERCHANT_SCHEMA = T.StructType([
 ])
 MERCHANT_COLUMNS = [f.name for f in MERCHANT_SCHEMA.fields]
 
+# CSV options that make a write/read pair lossless: NULL is written as the
+# marker \N (so empty text stays distinct from NULL; a text cell holding exactly
+# \N would read back as NULL), white space is kept and quoted cells may contain
+# separators, quotes and line breaks.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 # Environment setting consulted by ``load_merchants`` when no source is given.
 SOURCE_ENV = "FUNNELSCOPE_MERCHANT_SOURCE"
 
 
 def _as_flag(c: Column, dtype: T.DataType) -> Column:
-    """The activation flag as a boolean: numbers are true only when equal to 1."""
+    """The activation flag as a boolean: 1, and as text also ``true`` in any case, is true."""
     if isinstance(dtype, T.BooleanType):
         return c
     if isinstance(dtype, T.StringType):
-        return F.trim(c) == "1"
+        return F.lower(F.trim(c)).isin("1", "true")
     return c == 1
 
 
@@ -65,14 +77,13 @@ def read_merchants_table(spark: SparkSession, path: str, fmt: str = "parquet") -
 
 
 def read_merchants_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed merchant CSV export (every column as text) and make it canonical."""
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
-    )
+    """Read a headed merchant CSV export (every column as text) and make it canonical.
+
+    NULL is read as ``sinks.write_table_csv`` writes it; an empty number is NULL too.
+    """
+    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", True).csv(path)
+    numbers = [f.name for f in MERCHANT_SCHEMA.fields if f.name in raw.columns and f.name in ("steps_completed", "days_to_activate")]
+    raw = raw.withColumns({c: F.nullif(F.trim(c), F.lit("")) for c in numbers})
     return canonical_merchants(raw)
 
 

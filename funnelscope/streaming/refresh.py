@@ -1,7 +1,6 @@
 """Keep the merchant table current from the event log read as a stream.
 
-Each micro-batch keeps the step events inside the lookback and reduces them
-to min/max partials per (merchant bucket, merchant, UTC event day), appended
+Each micro-batch reduces its step events to min/max partials per (merchant bucket, merchant, UTC event day), appended
 to a partials table partitioned by bucket and batch id.  Rebuilding a bucket
 also compacts its partials (one row per merchant and day, tagged with the
 last batch it covers), so later rebuilds read the compacted rows plus only
@@ -18,8 +17,8 @@ or a max, so a replayed micro-batch (after a crash between the write and the
 checkpoint commit) or an event delivered twice changes nothing, and a late
 event simply lands in its day's partial.  Partials are kept per UTC day and
 the lookback starts at a UTC midnight, so moving ``as_of`` forward drops
-whole days; a run whose ``as_of`` differs from the previous run's rebuilds
-every bucket.  The streaming checkpoint records which input files were
+whole days, and moving it back brings them in again; a run whose ``as_of``
+differs from that of the last finished run rebuilds every bucket.  The streaming checkpoint records which input files were
 consumed, so a stopped query resumes where it stopped.
 """
 
@@ -54,6 +53,13 @@ MERCHANT_ROLLUP_SCHEMA = (
     "cohort_week date, steps_completed int, dropped_at_step string, activated boolean, days_to_activate double"
 )
 
+# The per-bucket aggregates; fixed, as a table without rows has no files to infer them from.
+COUNTS_SCHEMA = (
+    "channel string, cohort_week string, device string, business_type string, seller_type string, "
+    f"steps_completed int, activated boolean, {WEIGHT} long, bucket int"
+)
+DAYS_SCHEMA = "channel string, days_to_activate double, c long, bucket int"
+
 # Columns of a per (bucket, merchant, day) partial.
 PARTIAL_COLUMNS = (
     "bucket", "user_id", "event_date", *ATTRIBUTES, "first_ts", "max_step", "signup_ts", "launch_ts",
@@ -67,7 +73,7 @@ class MerchantRefresh:
     ``state_dir`` (a shared folder) holds ``checkpoint`` (stream progress),
     ``partials``, ``compacted``, ``merchants``, ``bucket_counts`` and
     ``bucket_days`` (all partitioned by ``bucket``), ``insights`` and ``meta``
-    (the ``as_of`` the merchant table is valid for).  Touched buckets are
+    (the ``as_of`` the merchant table is valid for, and the number of buckets).  Touched buckets are
     compacted on every ``compact_every``-th micro-batch.  ``buckets``
     sets the upsert granularity: more buckets rewrite less per batch.
     """
@@ -103,16 +109,17 @@ class MerchantRefresh:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         return reader.load(self.events_dir)
 
-    def _write_buckets(self, df: DataFrame, path: str, touched: DataFrame | None) -> None:
+    def _write_buckets(self, df: DataFrame, path: str, touched: list[int] | None) -> None:
         """Replace the given buckets of a bucket-partitioned table (all buckets when ``touched`` is None)."""
         mode = "dynamic" if touched is not None else "static"
         df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("bucket").parquet(path)
 
-    def _only(self, df: DataFrame, touched: DataFrame | None) -> DataFrame:
-        """Rows of the touched buckets only (all rows when ``touched`` is None)."""
-        # ``touched`` holds at most ``buckets`` rows, a fixed bound, so it is broadcast;
-        # the semi join also prunes the bucket partitions at run time.
-        return df if touched is None else df.join(F.broadcast(touched), "bucket", "left_semi")
+    def _only(self, df: DataFrame, touched: list[int] | None) -> DataFrame:
+        """Rows of the touched buckets only (all rows when ``touched`` is None).
+
+        The at most ``buckets`` ids are literals, so other partitions are not listed or read.
+        """
+        return df if touched is None else df.filter(F.col("bucket").isin(touched))
 
     def _read(self, name: str) -> DataFrame | None:
         try:
@@ -120,7 +127,7 @@ class MerchantRefresh:
         except AnalysisException:
             return None
 
-    def _daily_partials(self, touched: DataFrame | None) -> DataFrame | None:
+    def _daily_partials(self, touched: list[int] | None) -> DataFrame | None:
         """Per (bucket, merchant, day) partials of the buckets: compacted ones plus newer raw batches.
 
         ``upto_batch`` in the compacted table says which raw batches a bucket
@@ -138,12 +145,16 @@ class MerchantRefresh:
         compacted = self._only(compacted, touched)
         # One row per bucket: a fixed bound, so broadcast.
         marks = compacted.groupBy("bucket").agg(F.max("upto_batch").alias("_mark"))
+        known = {r["bucket"]: r["_mark"] for r in marks.collect()}
+        if touched is not None and all(b in known for b in touched):
+            # A literal on the partition column: batches that every bucket has compacted are not read.
+            raw = raw.filter(F.col("batch") > min(known.values()))
         newer = raw.join(F.broadcast(marks), "bucket", "left").filter(
             F.col("batch") > F.coalesce(F.col("_mark"), F.lit(-1))
         )
         return newer.select(*PARTIAL_COLUMNS).unionByName(compacted.select(*PARTIAL_COLUMNS))
 
-    def _rebuild(self, as_of: date, touched: DataFrame | None, batch_id: int | None = None) -> None:
+    def _rebuild(self, as_of: date, touched: list[int] | None, batch_id: int | None = None) -> None:
         """Rebuild merchant buckets (all, or those in ``touched``) and their aggregates.
 
         With ``batch_id`` the touched buckets' partials are also compacted to
@@ -182,19 +193,21 @@ class MerchantRefresh:
 
     def _refresh_insights(self) -> None:
         """Cohort insights from the per-bucket aggregates (size bounded by buckets x segments)."""
-        per_bucket = self.spark.read.parquet(f"{self.state_dir}/bucket_counts")
+        per_bucket = self.spark.read.schema(COUNTS_SCHEMA).parquet(f"{self.state_dir}/bucket_counts")
         counts = per_bucket.groupBy(*COUNT_DIMENSIONS, "steps_completed", "activated").agg(
             F.sum(WEIGHT).alias(WEIGHT)
         )
-        days = self.spark.read.parquet(f"{self.state_dir}/bucket_days").groupBy("channel", "days_to_activate").agg(
+        days = self.spark.read.schema(DAYS_SCHEMA).parquet(f"{self.state_dir}/bucket_days").groupBy("channel", "days_to_activate").agg(
             F.sum("c").alias("c")
         )
         insights = cohort_insights(None, counts, self.funnel, self.thresholds, day_counts=days)
         insights.write.mode("overwrite").parquet(self.insights_path)
 
-    def _batch(self, as_of: date):
+    def _batch(self, as_of: date, rebuild: bool = True):
+        """Add a micro-batch to the partials; ``rebuild`` also renews the merchants it touches."""
         def process(batch: DataFrame, batch_id: int) -> None:
-            kept = step_events(batch, self.funnel, as_of, self.weeks).withColumn(
+            # All times are kept: the lookback is applied on rebuilding, and ``as_of`` may move back.
+            kept = step_events(batch, self.funnel).withColumn(
                 "event_date", utc_date(F.col("event_ts"))
             )
             # Partials are aggregated before the shuffle; repartitioning them by
@@ -208,8 +221,8 @@ class MerchantRefresh:
             )
             try:
                 partials.write.mode("append").partitionBy("bucket", "batch").parquet(f"{self.state_dir}/partials")
-                touched = partials.select("bucket").distinct()
-                if touched.take(1):
+                touched = [r["bucket"] for r in partials.select("bucket").distinct().collect()]
+                if touched and rebuild:
                     compact = (batch_id + 1) % self.compact_every == 0
                     self._rebuild(as_of, touched, batch_id if compact else None)
                     self._refresh_insights()
@@ -217,36 +230,48 @@ class MerchantRefresh:
                 partials.unpersist()
         return process
 
-    def _last_as_of(self) -> date | None:
-        try:
-            row = self.spark.read.parquet(f"{self.state_dir}/meta").limit(1).collect()
-        except Exception:
-            return None
-        return row[0].as_of if row else None
+    def _finished(self) -> date | None:
+        """The ``as_of`` of the last run if it finished, else None."""
+        meta = self._read("meta")
+        last = meta.first() if meta is not None else None
+        if last is not None and last["buckets"] != self.buckets:
+            raise ValueError(f"{self.state_dir} was built with {last['buckets']} buckets, not {self.buckets}")
+        return last["as_of"] if last is not None else None
+
+    def _mark(self, as_of: date | None) -> None:
+        self.spark.createDataFrame([(as_of, self.buckets)], "as_of date, buckets int").coalesce(1).write.mode(
+            "overwrite").parquet(f"{self.state_dir}/meta")
 
     def run(self, as_of: date) -> None:
-        """Consume every event file available now, then make the table valid for ``as_of``."""
+        """Consume every event file available now, then make the table valid for ``as_of``.
+
+        A first run, one for another date and one after a stopped run rebuild
+        every bucket once at the end; a stop before that leaves them marked as
+        unfinished.  The number of buckets must stay that of the state folder.
+        """
+        current = self._finished() == as_of
+        if not current:
+            self._mark(None)
         query = (
-            self._stream().writeStream.foreachBatch(self._batch(as_of))
+            self._stream().writeStream.foreachBatch(self._batch(as_of, rebuild=current))
             .option("checkpointLocation", f"{self.state_dir}/checkpoint")
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
-        last = self._last_as_of()
-        if last is not None and last != as_of and self._read("partials") is not None:
-            self._rebuild(as_of, None)
-            self._refresh_insights()
-        self.spark.createDataFrame([(as_of,)], "as_of date").write.mode("overwrite").parquet(f"{self.state_dir}/meta")
+        if not current:
+            if self._read("partials") is not None:
+                self._rebuild(as_of, None)
+                self._refresh_insights()
+            self._mark(as_of)
 
     def merchant_table(self, canonical: bool = False) -> DataFrame:
         """The current merchant table (``cohort_week`` as a date unless ``canonical``).
 
         Empty, with the same columns, before any step event has arrived.
         """
-        stored = self._read("merchants")
-        rows = (
-            stored.select(*MERCHANT_ROLLUP_COLUMNS) if stored is not None
-            else self.spark.createDataFrame([], MERCHANT_ROLLUP_SCHEMA)
-        )
+        try:
+            rows = self.spark.read.schema(f"{MERCHANT_ROLLUP_SCHEMA}, bucket int").parquet(self.merchants_path).drop("bucket")
+        except AnalysisException:
+            rows = self.spark.createDataFrame([], MERCHANT_ROLLUP_SCHEMA)
         return canonical_merchants(rows) if canonical else rows

@@ -14,7 +14,7 @@ def test_running_counts_split_a_hot_key_across_tasks(spark):
     rows += [("cold", float(v), 1) for v in (5, 1, 3)]
     rows += [("empty", None, 0)]
     df = spark.createDataFrame(rows, "key string, v double, c long")
-    got = {(r.key, r.v): (r.cum, r.k) for r in cumulative_counts(df, ("key",), "v", partitions=7).collect()}
+    got = {(r.key, r.v): (r.cum, r.k) for r in cumulative_counts(df, ("key",), "v").collect()}
     for key in ("hot", "cold", "empty"):
         mine = sorted(((v, c) for k, v, c in rows if k == key), key=lambda t: (t[0] is not None, t[0]))
         total = sum(c for _, c in mine)
@@ -38,3 +38,22 @@ def test_medians_match_numpy_for_fractional_values(spark):
         assert got[key].median == float(np.median(vs))
         assert got[key].upper_median == s[len(s) // 2]
     assert got[("channel", "C")].value_count == 0 and got[("channel", "C")].median is None
+
+
+def test_an_empty_table_has_an_overall_row(spark):
+    rows = days_medians(merchant_rows(spark, [{"channel": "A"}]).limit(0)).collect()
+    assert [(r.scope, r.channel, r.value_count, r.median) for r in rows] == [("overall", None, 0, None)]
+
+
+def test_medians_do_not_depend_on_exchange_reuse(spark):
+    """Many distinct values, with and without shared shuffles."""
+    values = spark.range(200_000).selectExpr(
+        "'A' channel", "cast(pmod(xxhash64(id), 1000003) as double) / 1000 days_to_activate")
+    want = values.selectExpr("median(days_to_activate) m").first()["m"]
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            got = {r.scope: r.median for r in days_medians(values).collect()}
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
+        assert got == {"overall": want, "channel": want}

@@ -6,7 +6,10 @@ from datetime import date
 import pytest
 
 from funnelscope import jobs
-from funnelscope.sources.merchants import MERCHANT_COLUMNS, SOURCE_ENV
+from funnelscope.config import Funnel
+from funnelscope.sources.merchants import MERCHANT_COLUMNS, SOURCE_ENV, load_merchants, read_merchants_table
+from funnelscope.sources.sinks import write_table_csv
+from tests.compare import diff, rows_of_spark
 
 
 def test_default_is_the_csv_table(spark, small_dir, monkeypatch):
@@ -41,3 +44,20 @@ def test_merchant_csv_reader_casts_by_name(spark, tmp_path):
     rows = {r.user_id: r for r in read_merchants_csv(spark, path).collect()}
     assert (rows["u1"].activated, rows["u1"].steps_completed, rows["u1"].days_to_activate) == (True, 6, 3.5)
     assert (rows["u2"].activated, rows["u2"].days_to_activate, rows["u2"].device) == (False, None, None)
+
+
+def test_exported_merchants_load_again(spark, small_dir, tmp_path):
+    merchants = read_merchants_table(spark, os.path.join(small_dir, "onboarding_merchants.parquet"))
+    path = str(tmp_path / "export")
+    write_table_csv(merchants, path)
+    loaded = load_merchants(spark, "csv", merchants_path=path, events_path="", funnel=None, as_of=None,
+                            merchants_format="csv")
+    assert not diff(rows_of_spark(loaded), rows_of_spark(merchants))
+
+
+def test_a_long_funnel_is_read_whole(spark):
+    steps = spark.range(1, 71).selectExpr("cast(id as int) step_order", "concat('s', id) step_key",
+                                          "concat('e', id) event_name", "concat('l', id) label", "1 effort")
+    assert Funnel.from_frame(steps).size == 70
+    with pytest.raises(ValueError):
+        Funnel.from_frame(steps.union(steps.limit(1)))

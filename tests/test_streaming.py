@@ -5,6 +5,7 @@ import os
 import shutil
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from funnelscope.config import ONBOARDING_FUNNEL as FUNNEL
@@ -100,3 +101,25 @@ def test_refresh_before_any_event_is_empty(spark, tmp_path):
     refresh = MerchantRefresh(spark, str(inbox), str(tmp_path / "state"), FUNNEL, buckets=2)
     table = refresh.merchant_table()
     assert table.count() == 0 and "days_to_activate" in table.columns
+
+
+def test_as_of_can_move_back_and_past_all_events(spark, small_dir, tmp_path):
+    source = os.path.join(small_dir, "onboarding_events.parquet")
+    files = split_events(spark, source, str(tmp_path / "staging"), 1)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    deliver(files, inbox, ["e0.parquet"])
+    refresh = MerchantRefresh(spark, str(inbox), str(tmp_path / "state"), FUNNEL, buckets=4)
+    for as_of in (date(2026, 12, 20), date(2026, 12, 1), date(2030, 1, 1), date(2026, 12, 1)):
+        refresh.run(as_of)
+        batch = events_to_merchants(read_events(spark, source), FUNNEL, as_of)
+        assert not diff(rows_of_spark(refresh.merchant_table()), rows_of_spark(batch))
+
+    # A run for another date that stopped before its end is made good by the next one.
+    refresh._mark(None)
+    refresh._rebuild(date(2026, 12, 20), None)
+    refresh.run(date(2026, 12, 1))
+    assert not diff(rows_of_spark(refresh.merchant_table()), rows_of_spark(batch))
+
+    with pytest.raises(ValueError, match="4 buckets"):
+        MerchantRefresh(spark, str(inbox), str(tmp_path / "state"), FUNNEL, buckets=8).run(date(2026, 12, 1))

@@ -96,6 +96,8 @@ def test_ingest_report_counts_and_week_columns(spark):
     assert (a.total_rows, a.used_rows, a.skipped_rows, a.usable) == (3, 1, 2, True)
     assert (a.week_column, a.other_week_columns) == ("week", ["cohort_week"])
     assert (b.total_rows, b.used_rows, b.usable, b.week_column, b.other_week_columns) == (1, 0, False, None, [])
+    with pytest.raises(Exception, match="b.csv"):
+        normalize.checked_report(normalize.ingest_report(df, FUNNEL)).collect()
     run = dashboard_upload_run(df, FUNNEL)
     with pytest.raises(Exception, match="b.csv"):
         run.scorecard.collect()
