@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # how pieces write a space
-DOCS_PER_CHUNK = 2000
+DOCS_PER_CHUNK = 1000
 LONGEST_PART = 256  # longer unbroken runs are cut
 UNKNOWN_SCORE = -1e6  # of a character that only byte pieces can write
 _PARTS = re.compile(rf"[^\W\d_]{{1,{LONGEST_PART}}}|[\W\d_]{{1,{LONGEST_PART}}}")
@@ -121,11 +121,11 @@ def _chunk_ids(key: tuple, docs: pa.Table, paths: pa.Table) -> pa.Table:
         words = _words(text)
         coded = words.flatten().dictionary_encode()
         names = [b"".join([known[p] for p in parts_of(w)]) for w in coded.dictionary.to_pylist()]
-        codes, bounds = coded.indices.to_pylist(), words.offsets.to_pylist()
+        codes, bounds = coded.indices.to_numpy(), words.offsets.to_pylist()
         for i, null in enumerate(text.is_null().to_pylist()):
             own = codes[bounds[i] - bounds[0]: bounds[i + 1] - bounds[0]]
             encoded.append(None if null else np.frombuffer(
-                b"" if own and len(own) == 1 and not text[i].as_py() else b"".join([names[c] for c in own]), "int32"))
+                b"".join([names[c] for c in own.tolist()]) if text[i].as_py() else b"", "int32"))
     return pa.table({"doc_id": docs["doc_id"], "ids": pa.array(encoded, pa.list_(pa.int32()))})
 
 

@@ -28,6 +28,7 @@ BYTE_GROUPS = {
 _GROUP = np.full(256, len(BYTE_GROUPS), "int64")
 for _i, _chars in enumerate(BYTE_GROUPS.values()):
     _GROUP[list(_chars)] = _i
+ROWS = 500  # texts measured at once
 MEASURES = len(BYTE_GROUPS) + 1 + 5
 
 
@@ -95,8 +96,9 @@ def _measured(docs: DataFrame) -> np.ndarray:
     """The measures of a bounded sample, on the driver."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = measures(b.column(0)).tolist()
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["m"])
+            for at in range(0, b.num_rows, ROWS):
+                rows = measures(b.column(0).slice(at, ROWS)).tolist()
+                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["m"])
 
     got = docs.select("text").mapInArrow(task, "m array<double>").collect()
     return np.array([r["m"] for r in got], float).reshape(-1, MEASURES)
@@ -128,8 +130,10 @@ def with_quality(docs: DataFrame, labels: DataFrame, into: str, folds: int = 5,
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            scores = model.scores(measures(b.column("text"))) if model else np.full(b.num_rows, 0.5)
-            yield b.append_column(into, pa.array(scores, pa.float64()))
+            for at in range(0, b.num_rows, ROWS):
+                part = b.slice(at, ROWS)
+                scores = model.scores(measures(part.column("text"))) if model else np.full(part.num_rows, 0.5)
+                yield part.append_column(into, pa.array(scores, pa.float64()))
 
     return docs.mapInArrow(task, T.StructType([*docs.schema.fields, T.StructField(into, T.DoubleType())]))
 
