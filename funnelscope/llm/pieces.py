@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # how pieces write a space
-DOCS_PER_CHUNK = 1000
+DOCS_PER_CHUNK = 500
 LONGEST_PART = 256  # longer unbroken runs are cut
 UNKNOWN_SCORE = -1e6  # of a character that only byte pieces can write
 _PARTS = re.compile(rf"[^\W\d_]{{1,{LONGEST_PART}}}|[\W\d_]{{1,{LONGEST_PART}}}")
@@ -107,6 +107,7 @@ def _chunk_parts(key: tuple, docs: pa.Table) -> pa.Table:
     for text in docs["text"].chunks:
         words.update(_words(text).flatten().unique().to_pylist())
     parts = sorted({p for w in words for p in parts_of(w)})
+    pa.default_memory_pool().release_unused()  # workers stay idle beside the joins that follow
     return pa.table({"chunk": pa.array([key[0].as_py()] * len(parts), pa.int64()), "part": pa.array(parts, pa.string())})
 
 
@@ -126,6 +127,7 @@ def _chunk_ids(key: tuple, docs: pa.Table, paths: pa.Table) -> pa.Table:
             own = codes[bounds[i] - bounds[0]: bounds[i + 1] - bounds[0]]
             encoded.append(None if null else np.frombuffer(
                 b"".join([names[c] for c in own.tolist()]) if text[i].as_py() else b"", "int32"))
+    pa.default_memory_pool().release_unused()
     return pa.table({"doc_id": docs["doc_id"], "ids": pa.array(encoded, pa.list_(pa.int32()))})
 
 
