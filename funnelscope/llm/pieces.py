@@ -101,12 +101,17 @@ def _words(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pc.fill_null(texts, ""), " ")
 
 
+def _strings(values: pa.Array) -> list[str]:
+    """Many times faster than ``to_pylist``, which makes a scalar of each value."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _chunk_parts(key: tuple, docs: pa.Table) -> pa.Table:
     """The distinct parts of a chunk of documents."""
     words = set()
     for text in docs["text"].chunks:
-        words.update(_words(text).flatten().unique().to_pylist())
-    parts = sorted({p for w in words for p in parts_of(w)})
+        words.update(_strings(_words(text).flatten().unique()))
+    parts = list({p for w in words for p in parts_of(w)})
     pa.default_memory_pool().release_unused()  # workers stay idle beside the joins that follow
     return pa.table({"chunk": pa.array([key[0].as_py()] * len(parts), pa.int64()), "part": pa.array(parts, pa.string())})
 
@@ -115,14 +120,14 @@ def _chunk_ids(key: tuple, docs: pa.Table, paths: pa.Table) -> pa.Table:
     """The ids of every document of a chunk, from the paths of its parts."""
     paths = paths.combine_chunks()
     ids = paths["ids"].combine_chunks()
-    flat, offsets = ids.flatten().to_numpy().astype("int32"), np.cumsum([0, *pc.list_value_length(ids).to_pylist()])
-    known = {p: flat[a:b].tobytes() for p, a, b in zip(paths["part"].to_pylist(), offsets[:-1], offsets[1:])}
+    flat, offsets = ids.flatten().to_numpy().astype("int32"), np.cumsum([0, *pc.list_value_length(ids).to_numpy()]).tolist()
+    known = {p: flat[a:b].tobytes() for p, a, b in zip(_strings(paths["part"].combine_chunks()), offsets[:-1], offsets[1:])}
     encoded = []
     for text in docs["text"].chunks:
         words = _words(text)
         coded = words.flatten().dictionary_encode()
-        names = [b"".join([known[p] for p in parts_of(w)]) for w in coded.dictionary.to_pylist()]
-        codes, bounds = coded.indices.to_numpy(), words.offsets.to_pylist()
+        names = [b"".join([known[p] for p in parts_of(w)]) for w in _strings(coded.dictionary)]
+        codes, bounds = coded.indices.to_numpy(), words.offsets.to_numpy().tolist()
         for i, null in enumerate(text.is_null().to_pylist()):
             own = codes[bounds[i] - bounds[0]: bounds[i + 1] - bounds[0]]
             encoded.append(None if null else np.frombuffer(
