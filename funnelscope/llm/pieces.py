@@ -155,22 +155,15 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
         _chunk_ids, f"doc_id {kind}, ids array<int>")
 
 
-def decoder(model_file: str):
-    """A function from an array of ids to the text they spell."""
-    spelled = {i: bytes([byte]) if byte >= 0 else piece.replace(SPACE, " ").encode()
-               for i, piece, _, byte in read_pieces(model_file)}
-    return lambda ids: b"".join([spelled[i] for i in ids]).decode(errors="replace")[1:]
-
-
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``encoded`` (doc_id, ids) with the ``text`` that the ids spell; null ids give a null text."""
-    spell = decoder(model_file)
+    """``encoded`` (doc_id, ids) with the ``text`` that the ids spell.
 
-    def task(batches):
-        for b in batches:
-            texts = [None if ids is None else spell(ids) for ids in b.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("ids"), pa.array(texts, pa.string())],
-                                             ["doc_id", "ids", "text"])
-
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(task, f"doc_id {kind}, ids array<int>, text string")
+    Null ids give a null text; ids that spell nothing, such as control pieces, are skipped.
+    """
+    octets = {i: bytes([byte]) if byte >= 0 else piece.replace(SPACE, " ").encode()
+              for i, piece, _, byte in read_pieces(model_file)}
+    # One literal, so that Spark splits it once and not for each row.
+    table = F.split(F.lit(",".join(octets.get(i, b"").hex() for i in range(max(octets) + 1))), ",")
+    spelled = F.unhex(F.array_join(F.transform("ids", lambda i: F.get(table, i)), ""))
+    text = F.make_valid_utf8(spelled.cast("string"))
+    return encoded.select("doc_id", "ids", F.substring(text, 2, 2**31 - 1).alias("text"))  # no leading space
