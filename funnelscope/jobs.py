@@ -30,6 +30,7 @@ from funnelscope.operators.common import COUNT_DIMENSIONS, channels_of, material
 from funnelscope.operators.rollup import events_to_merchants as rollup, write_merchant_table
 from funnelscope.plans import insights
 from funnelscope.plans.runs import dashboard_upload_run as dashboard_run
+from funnelscope.plans.runs import save_dashboard_run, save_normalized_export
 from funnelscope.session import new_run_dir
 from funnelscope.sources import (
     MERCHANT_SCHEMA,
@@ -257,6 +258,13 @@ def segment_drop_off(spark, data_dir):
     return segments.segment_drop_off(counts(spark, data_dir, SEGS, reuse=False), funnel_def(spark, data_dir))
 
 
+def segment_drop_off_by_seller_type(spark, data_dir):
+    """The drill-down with seller type beside device and business type."""
+    dimensions = (*segments.DRILL_DIMENSIONS, "seller_type")
+    by_seller = counts(spark, data_dir, (*CH, *dimensions), reuse=False)
+    return segments.segment_drop_off(by_seller, funnel_def(spark, data_dir), dimensions)
+
+
 def segment_anomaly(spark, data_dir):
     """Each device and business-type segment classified against its baseline drop rate."""
     return segments.segment_anomaly(counts(spark, data_dir, SEGS, reuse=False), funnel_def(spark, data_dir))
@@ -397,8 +405,9 @@ def infer_progress(spark, data_dir):
 
 
 def normalize_export(spark, data_dir):
-    """Canonical merchant rows of the usable upload lines."""
-    return normalize.normalize_export(upload_lines(spark, data_dir), funnel_def(spark, data_dir))
+    """Canonical merchant rows of the usable upload lines, saved beside each upload's count of rejected lines."""
+    out_dir = new_run_dir(spark, "normalize_export")
+    return save_normalized_export(upload_lines(spark, data_dir), funnel_def(spark, data_dir), out_dir)
 
 
 def ingest_report(spark, data_dir):
@@ -407,8 +416,9 @@ def ingest_report(spark, data_dir):
 
 
 def dashboard_upload_run(spark, data_dir):
-    """The dashboard scorecard over the normalised uploads."""
-    return dashboard_run(upload_lines(spark, data_dir), funnel_def(spark, data_dir)).scorecard
+    """The dashboard scorecard over the normalised uploads, saved beside the ingest report, summary and alerts."""
+    run = dashboard_run(upload_lines(spark, data_dir), funnel_def(spark, data_dir))
+    return save_dashboard_run(run, new_run_dir(spark, "dashboard_upload_run"))
 
 
 def upload_executive_summary(spark, data_dir):

@@ -49,13 +49,13 @@ def _segment_rows(counts: DataFrame, funnel: Funnel, dimensions=DRILL_DIMENSIONS
     )
 
 
-def segment_drop_off(counts: DataFrame, funnel: Funnel) -> DataFrame:
-    """Per channel and step: at risk, dropped and drop rate per device and business type.
+def segment_drop_off(counts: DataFrame, funnel: Funnel, dimensions=DRILL_DIMENSIONS) -> DataFrame:
+    """Per channel and step: at risk, dropped and drop rate per value of each dimension.
 
     The baseline row (dimension ``overall``, value NULL) covers every at-risk
     row; a NULL or empty segment value counts in the baseline only.
     """
-    rows = _segment_rows(counts, funnel)
+    rows = _segment_rows(counts, funnel, dimensions)
     return rows.select(
         "channel", F.col("step_order").cast("int").alias("step_order"), "step_key", "dimension", "value",
         "at_risk", "dropped", "drop_rate", (F.col("drop_rate") - F.col("baseline")).alias("delta_points"),

@@ -115,3 +115,31 @@ def dashboard_upload_run(lines: DataFrame, funnel: Funnel, thresholds: Threshold
         alerts=guard(plans.alerts(counts, funnel, thresholds, assumptions, snap_weeks=False)),
         merchants=guard(rows),
     )
+
+
+def save_dashboard_run(run: DashboardRun, out_dir: str) -> DataFrame:
+    """Write a run's results as Parquet folders under ``out_dir``, replacing earlier ones; returns the saved scorecard.
+
+    The folders are ``ingest``, ``scorecard``, ``summary`` and ``alerts``.  The
+    report comes first, so an upload without a usable line fails before any
+    result of it is saved.
+    """
+    results = {"ingest": normalize.checked_report(run.ingest), "scorecard": run.scorecard,
+               "summary": run.summary, "alerts": run.alerts}
+    for name, result in results.items():
+        result.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return run.scorecard.sparkSession.read.schema(run.scorecard.schema).parquet(f"{out_dir}/scorecard")
+
+
+def save_normalized_export(lines: DataFrame, funnel: Funnel, out_dir: str) -> DataFrame:
+    """Write normalised uploads under ``out_dir``, replacing earlier ones; returns the saved merchant rows.
+
+    ``merchants`` holds the rows of the usable lines and ``rejected`` the number
+    of rejected lines per upload.
+    """
+    normalized = materialize(normalize.normalized_lines(lines, funnel), "normalized_uploads")
+    rows = normalized.filter("kept").select(*normalize.NORMALIZED_COLUMNS)
+    rejected = normalize.ingest_report_of(normalized).select("upload_name", F.col("skipped_rows").alias("rejected_rows"))
+    rows.write.mode("overwrite").parquet(f"{out_dir}/merchants")
+    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    return lines.sparkSession.read.schema(rows.schema).parquet(f"{out_dir}/merchants")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.config import ONBOARDING_FUNNEL as FUNNEL
 from funnelscope.operators import normalize
-from funnelscope.plans.runs import dashboard_upload_run
+from funnelscope.plans.runs import dashboard_upload_run, save_dashboard_run, save_normalized_export
 from funnelscope.sources import non_empty_lines, read_export_csv
 
 COLUMNS = ["upload_row", "upload_name", "channel", "utm_source", "device", "cohort_week", "week",
@@ -105,6 +105,24 @@ def test_ingest_report_counts_and_week_columns(spark):
     assert [r.channel for r in ok.scorecard.collect()] == ["A"]
 
 
+def test_saved_results_of_uploads(spark, tmp_path):
+    rows = [{"upload_row": i, "upload_name": "a.csv", "channel": "A", "steps_completed": "2"} for i in range(3)]
+    rows += [{"upload_row": 3, "upload_name": "a.csv", "channel": "A"},
+             {"upload_row": 4, "upload_name": "b.csv", "channel": "B", "steps_completed": "6"}]
+    df, out = lines(spark, rows), str(tmp_path)
+    read = lambda name: spark.read.parquet(f"{out}/{name}").collect()
+
+    assert {r.upload_row for r in save_normalized_export(df, FUNNEL, out).collect()} == {0, 1, 2, 4}
+    assert {(r.upload_name, r.rejected_rows) for r in read("rejected")} == {("a.csv", 1), ("b.csv", 0)}
+
+    run = dashboard_upload_run(df, FUNNEL)
+    for _ in range(2):  # the second run replaces the first one's results
+        assert {(r.channel, r.n) for r in save_dashboard_run(run, out).collect()} == {("A", 3), ("B", 1)}
+    assert {(r.upload_name, r.used_rows) for r in read("ingest")} == {("a.csv", 3), ("b.csv", 1)}
+    assert [r.weakest_channel for r in read("summary")] == ["A"]
+    assert "A needs more data before its explanation can be trusted (n=3)" in {r.text for r in read("alerts")}
+
+
 def test_read_export_csv(spark, tmp_path):
     # Made-up export lines for the test.
     path = tmp_path / "export_1.csv"
