@@ -1,13 +1,13 @@
 """Groups of near-duplicate documents by MinHash bands and odd sketches.
 
 Documents are compared as sets of five-word shingles.  Equal sets are one text
-from the start.  Texts that share a band of MinHash values are candidates; so that
-a large group of copies does not become all its pairs, each band's texts are only
-compared with its most central one.  Odd sketches (MinHash samples folded into
-parity bits) rule out distant pairs, the full sets confirm the rest.  Two texts can
-be alike though one of them is too far from the centre; what brings them together
-then sets both apart from it.  So texts that differ from a centre by the same words
-are compared in a second pass, each with several central ones.
+from the start.  Texts that share a band of MinHash values are candidates.  Each
+band's texts are first compared with its most central one, which joins most of a
+large group of copies without all its pairs.  Two texts can be alike though the
+centre is too far from one of them, so texts that share a band and are still in
+different groups are then all compared with each other.  Sizes and odd sketches
+(MinHash samples folded into parity bits) rule out distant pairs, the full sets
+confirm the rest.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ BANDS, BAND = 36, 5
 SAMPLES = BANDS * BAND
 BITS = 512
 SLACK = 0.12  # how far a sketch's estimate may lie below the threshold
-CENTRES = 16  # texts that each text sharing a difference is compared with in the second pass
+BLOCK = 256  # texts of one band that a text is compared with in one place
 ROWS = 500  # texts handled at once
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype="uint64")) | np.uint64(1)
 
@@ -50,8 +50,7 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
 
 def similarity_of(a: Column, b: Column) -> Column:
     """Jaccard similarity estimated from two odd sketches."""
-    differing = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)).cast("int")), F.lit(0),
-                            lambda total, n: total + n)
+    differing = sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(BITS // 64))
     return 1 + BITS / (4 * SAMPLES) * F.log(F.greatest(1 - 2 * differing / BITS, F.lit(1e-9)))
 
 
@@ -92,69 +91,94 @@ def _shingles(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(task, "id long, shingles array<long>")
 
 
-def _centred(members: DataFrame, centres: int) -> DataFrame:
-    """Pairs (id, centre) of every ``key`` that several ids share.
+def _centred(members: DataFrame) -> DataFrame:
+    """Pairs (id, other) of every ``key`` that several ids share.
 
-    Centres are the ids with most company over all keys, up to ``centres`` of
-    them for a key (the first of as many random parts each).
+    The other is the key's centre, the id with most company over all keys.
     """
     crowds = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     crowded = settled(members.join(crowds, "key"))
     company = crowded.groupBy("id").agg(F.sum("size").alias("company"))
-    part = F.pmod(F.xxhash64("id", "key"), F.lit(centres))
-    central = crowded.join(company, "id").groupBy("key", part.alias("part")).agg(
+    central = crowded.join(company, "id").groupBy("key").agg(
         F.max(F.struct("company", (-F.col("id")).alias("back"))).alias("top")).select(
-        "key", (-F.col("top.back")).alias("centre"))
-    return crowded.join(central, "key").where("id != centre").select("id", "centre").distinct()
+        "key", (-F.col("top.back")).alias("other"))
+    return crowded.join(central, "key").where("id != other").select("id", "other").distinct()
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Whether each pair is ``linked``, and shingles of ``id`` that ``centre`` lacks.
+def _apart(texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs (id, other) that share a band, are in different groups and may be alike.
 
-    Of these, as many are kept as any text linked with ``id`` must share one of.
+    Texts outside a band's largest group meet all its texts, a block at a time.
+    ``cell`` is one place where the pair meets, the same for as many pairs as possible.
     """
-    both = pairs.join(sets.withColumnsRenamed({"id": "centre", "shingles": "others"}), "centre").join(sets, "id")
+    members = texts.join(groups, F.col("id") == F.col("node"), "left").select(
+        "id", "n_shingles", "sketch", F.coalesce("component", "id").alias("group"), F.explode("bands").alias("key"))
+    split = members.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
+        F.count(F.lit(1)).alias("groups"), F.ceil(F.sum("n") / BLOCK).alias("blocks"),
+        F.max(F.struct("n", "group"))["group"].alias("largest")).where("groups > 1").drop("groups")
+    mixed = settled(members.join(split, "key"))
+    known = mixed.select("key", F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.col("id").alias("other"),
+                         F.col("n_shingles").alias("size"), F.col("sketch").alias("known"), F.col("group").alias("home"))
+    asking = mixed.where("group != largest").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    once = (F.col("home") == F.col("largest")) | (F.col("id") < F.col("other"))
+    sizes = 100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles")
+    cell = F.struct("key", "block", F.pmod(F.xxhash64("id"), "blocks").alias("part"))
+    return asking.join(known, ["key", "block"]).where(
+        (F.col("group") != F.col("home")) & once & sizes & _near("sketch", "known", percent)
+    ).groupBy("id", "other").agg(F.min(cell).alias("cell")).select("id", "other", F.xxhash64("cell").alias("cell"))
+
+
+def _near(a: str, b: str, percent: int) -> Column:
+    return similarity_of(F.col(a), F.col(b)) >= percent / 100 - SLACK
+
+
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs, as links (u, v), whose full sets are at least ``percent`` alike."""
+    both = pairs.join(sets.withColumnsRenamed({"id": "other", "shingles": "others"}), "other").join(sets, "id")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            linked, apart = [], []
-            for own, others in zip(b.column("shingles"), b.column("others")):
-                a, c = own.values.to_numpy(), others.values.to_numpy()
-                shared = np.intersect1d(a, c, assume_unique=True)
-                linked.append(100 * len(shared) >= percent * (len(a) + len(c) - len(shared)))
-                may_differ = int((100 - percent) / percent * len(a)) + 1
-                apart.append(np.setdiff1d(a, shared, assume_unique=True)[:may_differ])
-            yield pa.RecordBatch.from_arrays(
-                [b.column("id"), b.column("centre"), pa.array(linked), pa.array(apart, pa.list_(pa.int64()))],
-                ["id", "centre", "linked", "apart"])
+            alike = [_alike(own.values.to_numpy(), others.values.to_numpy(), percent)
+                     for own, others in zip(b.column("shingles"), b.column("others"))]
+            yield b.select(["u", "v"]).filter(pa.array(alike, pa.bool_()))
 
-    return both.select("id", "centre", "shingles", "others").mapInArrow(
-        task, "id long, centre long, linked boolean, apart array<long>")
+    return both.select(F.col("id").alias("u"), F.col("other").alias("v"), "shingles", "others").mapInArrow(
+        task, "u long, v long")
+
+
+def _linked_in_cells(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Like ``_linked``, for many pairs of few texts: each cell gets a text's set once."""
+    pairs = settled(pairs)
+    ends = pairs.select("cell", F.explode(F.array("id", "other")).alias("id")).distinct()
+    held = ends.join(sets, "id").select(F.col("cell").alias("place"), F.col("id").alias("text"), "shingles")
+
+    def task(key: tuple, pairs: pa.Table, held: pa.Table) -> pa.Table:
+        known = {i: s.values.to_numpy() for i, s in zip(held["text"].to_pylist(), held["shingles"])}
+        alike = [_alike(known[u], known[v], percent) for u, v in zip(pairs["id"].to_pylist(), pairs["other"].to_pylist())]
+        return pairs.select(["id", "other"]).rename_columns(["u", "v"]).filter(pa.array(alike, pa.bool_()))
+
+    return pairs.groupBy("cell").cogroup(held.groupBy("place")).applyInArrow(task, "u long, v long")
 
 
 def links(texts: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links (u, v) that connect all texts of at least ``percent`` similarity.
+    """Links (u, v) that connect all texts of at least ``percent`` similarity.
 
-    ``texts`` has id, bands and sketch of distinct texts, ``docs`` their words.
+    ``texts`` has id, n_shingles, bands and sketch of distinct texts, ``docs`` their words.
     """
-    pairs = settled(_centred(texts.select("id", F.explode("bands").alias("key")), 1))
-    involved = pairs.select("id").union(pairs.select("centre")).distinct()
+    pairs = settled(_centred(texts.select("id", F.explode("bands").alias("key"))))
+    involved = pairs.select("id").union(pairs.select("other")).distinct()
     sets = settled(_shingles(docs.join(involved, docs["doc_id"] == involved["id"], "left_semi")))
     sketches = texts.select("id", "sketch")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        near = (pairs.join(sketches, "id")
-                .join(sketches.withColumnsRenamed({"id": "centre", "sketch": "other"}), "centre")
-                .where(similarity_of(F.col("sketch"), F.col("other")) >= percent / 100 - SLACK).select("id", "centre"))
-        return _compared(near, sets, percent)
-
-    first = settled(confirmed(pairs))
-    apart = first.select("id", "linked", "centre", F.explode("apart").alias("shingle")).select(
-        "id", "linked", F.xxhash64("centre", "shingle").alias("key"))
-    open_ = apart.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("linked")).alias("unlinked")
-                                     ).where("n > 1 and unlinked > 0").select("key")
-    second = confirmed(_centred(apart.join(open_, "key").select("id", "key"), CENTRES))
-    return first.union(second).where("linked").select(F.col("id").alias("u"), F.col("centre").alias("v"))
+    near = (pairs.join(sketches, "id").join(sketches.withColumnsRenamed({"id": "other", "sketch": "known"}), "other")
+            .where(_near("sketch", "known", percent)).select("id", "other"))
+    groups = settled(components(_linked(near, sets, percent)))
+    return groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(
+        _linked_in_cells(_apart(texts, groups, percent), sets, percent))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -171,7 +195,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = settled(signed.where("n_shingles > 0").groupBy(*copies).agg(
         F.min("doc_id").alias("id"), F.min_by(F.struct("bands", "sketch"), "doc_id").alias("s")
     ).select("n_shingles", "digest", "id", "s.*"))
-    groups = components(links(texts.select("id", "bands", "sketch"), docs, percent))
+    groups = components(links(texts.select("id", "n_shingles", "bands", "sketch"), docs, percent))
     named = texts.select("n_shingles", "digest", "id").join(groups, F.col("id") == F.col("node"), "left").select(
         "n_shingles", "digest", F.coalesce("component", "id").alias("component_id"))
     return (signed.select("doc_id", "n_shingles", "digest").join(named, ["n_shingles", "digest"], "left")

@@ -49,6 +49,11 @@ def test_near_duplicates_match_all_pairs(table):
                 copy[rng.randrange(len(copy))] = words(rng, 1)[0]
             group.append(copy)
         texts += [" ".join(w) for w in group]
+    # Five texts are alike by a long shared body only; those around them add more to it and are too far away.
+    body = words(rng, 864)
+    for n in [90] * 8 + [70] * 5:
+        own = body + words(rng, n)
+        texts += [" ".join(own + words(rng, 1)) for _ in range(20 if n == 90 else 1)]
     sets = [shingles(t) for t in texts]
     parent = list(range(len(texts)))
 
