@@ -4,8 +4,9 @@ A few pages of a host are aligned into one union-free expression: siblings of on
 kind become a repeated group, parts that some pages lack become optional, and
 texts that differ become slots.  The innermost container that holds nearly all
 slot text outside menus, notices and the like is where the host puts its articles;
-every page of the host is then read there.  A page that does not fit its host's
-wrapper gets one of its own.
+every page of the host is then read there.  Where a page has text of its own outside
+that container, a wider one is read.  A page that does not fit its host's wrapper
+gets one of its own.
 """
 
 from __future__ import annotations
@@ -101,22 +102,48 @@ def main_path(group: Group) -> list[str]:
     return path
 
 
-def infer(pages: list[str]) -> list[str]:
-    """Where pages of one host keep their main text."""
+def _inside(here: list[Element], kind: str) -> list[Element]:
+    return [c for e in here for c in e.elements() if c.kind == kind and not beside(c)]
+
+
+def _outside(here: list[Element], inner: list[Element]) -> set[str]:
+    """Blocks of ``here`` that are not in ``inner``."""
+    known = {id(e) for e in inner}
+    return {b for e in here for b in blocks(e, lambda x: id(x) in known or beside(x))}
+
+
+def infer(pages: list[str]) -> tuple[list[str], list[str]]:
+    """Where pages of one host keep their main text, and the blocks outside it that all of them share."""
+    trees = [read_html(html) for html in dict.fromkeys(pages)]
     whole = None
-    for html in pages:
-        page = expression(read_html(html))
+    for tree in trees:
+        page = expression(tree)
         whole = page if whole is None else align(whole, page)
-    return main_path(whole) if whole else []
+    path, shared = main_path(whole) if whole else [], None
+    for tree in trees if len(trees) > 1 else ():
+        inner = [tree]
+        for kind in path:
+            inner = _inside(inner, kind)
+        if inner:
+            shared = _outside([tree], inner) if shared is None else shared & _outside([tree], inner)
+    return path, sorted(shared or ())
+
 
+def main_text(html: str, path: list[str] | None, template: list[str] = ()) -> str:
+    """The blocks of the element at ``path``, two line breaks apart.
 
-def main_text(html: str, path: list[str] | None) -> str:
-    """The blocks of the element at ``path``, two line breaks apart."""
+    Unless the path leads to an article or main element, it is followed only as
+    far as nothing but ``template`` blocks stays outside.
+    """
     page = read_html(html)
-    for where in (path, None):
-        here = [page]
-        for kind in main_path(expression(page)) if where is None else where:
-            here = [c for e in here for c in e.elements() if c.kind == kind and not beside(c)]
+    for where, known in ((path, set(template)), (None, set())):
+        here, where = [page], main_path(expression(page)) if where is None else where
+        marked = bool(where) and where[-1].split(".")[0] in ("article", "main")
+        for kind in where:
+            inner = _inside(here, kind)
+            if inner and not marked and not _outside(here, inner) <= known:
+                break
+            here = inner
         if here:
             return "\n\n".join(b for e in here for b in blocks(e, beside))
     return ""
@@ -135,19 +162,19 @@ def extract(pages: DataFrame) -> DataFrame:
         F.min_by("html", F.xxhash64("page_id", F.lit(1))).alias("html"))
 
     def of_host(key: tuple, few: pa.Table) -> pa.Table:
-        return pa.table({"host": [key[0].as_py()], "path": [json.dumps(infer(few["html"].to_pylist()))]})
+        return pa.table({"host": [key[0].as_py()], "wrapper": [json.dumps(infer(few["html"].to_pylist()))]})
 
-    wrappers = settled(sample.groupBy("host").applyInArrow(of_host, "host string, path string"))
+    wrappers = settled(sample.groupBy("host").applyInArrow(of_host, "host string, wrapper string"))
     few = wrappers.count() <= FEW_HOSTS
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = [main_text(html or "", json.loads(path) if path else None)
-                     for html, path in zip(b.column("html").to_pylist(), b.column("path").to_pylist())]
+            texts = [main_text(html or "", *(json.loads(wrapper) if wrapper else (None,)))
+                     for html, wrapper in zip(b.column("html").to_pylist(), b.column("wrapper").to_pylist())]
             yield pa.RecordBatch.from_arrays([b.column("page_id"), b.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (rows.join(F.broadcast(wrappers) if few else wrappers, "host", "left").select("page_id", "url", "html", "path")
+    return (rows.join(F.broadcast(wrappers) if few else wrappers, "host", "left").select("page_id", "url", "html", "wrapper")
             .mapInArrow(read, f"page_id {kind}, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))

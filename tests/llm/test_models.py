@@ -70,6 +70,17 @@ def test_main_texts(table):
     assert wrappers.extract(table([], "page_id long, url string, html string")).count() == 0
 
 
+def test_text_beside_the_largest_block_is_kept():
+    page = "<body><p>Site</p><div class=page><h1>Title {0}</h1><div class=text>" + "<p>word {0}</p>" * 30 + "</div><p>End {0}</p></div></body>"
+    pages = [page.format(i) for i in range(4)]
+    wrapper = wrappers.infer(pages)
+    want = ["Title 2", *["word 2"] * 30, "End 2"]
+    assert wrappers.main_text(pages[2], *wrapper).split("\n\n") == want
+    assert wrappers.main_text(pages[2], None).split("\n\n") == ["Site", *want]
+    late = pages[2].replace("<p>Site</p>", "<p>Site</p><p>Only here</p>")
+    assert wrappers.main_text(late, *wrapper).split("\n\n") == ["Site", "Only here", *want]
+
+
 def test_neighbours_reach_recall_and_settle_ties(table):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(3000, 16)) + rng.integers(0, 4, (3000, 1)) * 2
