@@ -15,6 +15,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,12 +34,17 @@ ASIDE_WORDS = {
     "cookie", "cookies", "disqus", "footer", "header", "login", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "related", "search", "share", "sidebar", "social", "sponsored",
     "subscribe", "toolbar", "widget"}
+WHOLE_TAGS = {"page", "html", "body", "main", "article"}  # never beside the main text, whatever their class
+MODIFIERS = {"has", "no", "with", "without"}  # what follows tells of the layout, as in has-sidebar
 TEXT_TAGS = INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote", "td", "tr", "tbody", "table", "ul", "ol"}
 
 
 def beside(element: Element) -> bool:
     """Whether an element is a menu, notice, advert, form, comment section or the like."""
-    return element.name in ASIDE_TAGS or any(w in ASIDE_WORDS or ASIDE_WORDS.intersection(w.replace("_", "-").split("-")) for w in element.words)
+    if element.name in WHOLE_TAGS:
+        return False
+    named = (takewhile(lambda part: part not in MODIFIERS, w.replace("_", "-").split("-")) for w in element.words)
+    return element.name in ASIDE_TAGS or any(ASIDE_WORDS.intersection(parts) for parts in named)
 
 
 @dataclass

@@ -81,6 +81,12 @@ def test_text_beside_the_largest_block_is_kept():
     assert wrappers.main_text(late, *wrapper).split("\n\n") == ["Site", "Only here", *want]
 
 
+def test_layout_classes_do_not_hide_the_text():
+    page = ("<body class='has-sidebar'><div class='page with-menu'><article class='no-comments share'><p>Text</p>"
+            "<div class='left-sidebar'>aside</div></article></div></body>")
+    assert wrappers.main_text(page, None) == "Text"
+
+
 def test_neighbours_reach_recall_and_settle_ties(table):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(3000, 16)) + rng.integers(0, 4, (3000, 1)) * 2
