@@ -1,8 +1,10 @@
 """SentencePiece encoding and decoding as a relational lattice.
 
-A text's words fall into parts that no piece crosses.  Each distinct part is cut
-into all substrings up to the longest piece; a join with the piece table leaves
-the lattice's edges, and a fold over them picks the path of the best total score.
+A text's words, each with all spaces before it, fall into parts that no piece
+crosses.  Each distinct part is cut into all substrings up to the longest piece; a
+join with the piece table leaves the lattice's edges, and a fold over them picks the
+path of the best total score.  Rare long parts, such as text without spaces, are
+solved in the same way where they occur, so that they need not be cut or sent around.
 Documents are then put together from their parts, a bounded chunk at a time.
 For a unigram model the path is the one SentencePiece chooses.  A BPE model only
 ranks its pieces; they are scored as if their frequency fell with the rank, which
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +27,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # how pieces write a space
 DOCS_PER_CHUNK = 500
-LONGEST_PART = 256  # longer unbroken runs are cut
+LONGEST_PART = 256  # longer parts are solved where they occur
 UNKNOWN_SCORE = -1e6  # of a character that only byte pieces can write
-_PARTS = re.compile(rf"[^\W\d_]{{1,{LONGEST_PART}}}|[\W\d_]{{1,{LONGEST_PART}}}")
+_PARTS = re.compile(r"[^\W\d_]+|[\W\d_]+")
 
 
 def read_pieces(model_file: str) -> list[tuple[int, str, float, int]]:
@@ -43,14 +46,14 @@ def read_pieces(model_file: str) -> list[tuple[int, str, float, int]]:
 
 
 def parts_of(word: str) -> list[str]:
-    """A word's runs of letters and of other characters; the space before it leads the first."""
-    if len(word) <= LONGEST_PART:  # most words are letters, or letters and a stop
-        if word.isalpha():
-            return [SPACE + word]
-        if word[:-1].isalpha():
-            return [SPACE + word[:-1], word[-1]]
-    first, *others = _PARTS.findall(word) or [""]
-    return [SPACE + first, *others]
+    """A word's runs of letters and of other characters; the spaces before it lead the first."""
+    if word.isalpha():  # most words are letters, or letters and a stop
+        return [SPACE + word]
+    if word[:-1].isalpha():
+        return [SPACE + word[:-1], word[-1]]
+    bare = word.lstrip(" ")
+    first, *others = _PARTS.findall(bare) or [""]
+    return [SPACE * (1 + len(word) - len(bare)) + first, *others]
 
 
 def best_paths(parts: DataFrame, pieces: list[tuple[int, str, float, int]]) -> DataFrame:
@@ -97,8 +100,29 @@ def best_paths(parts: DataFrame, pieces: list[tuple[int, str, float, int]]) -> D
     return folded.select("part", F.aggregate("best", last, back, lambda s: s["ids"]).alias("ids"))
 
 
+def best_path(part: str, table: dict[str, tuple[int, float]], longest: int, first_byte: int) -> list[int]:
+    """The ids that ``best_paths`` gives for one part, in time that grows with its length."""
+    best = [(0.0, -1, -1)]
+    for end in range(1, len(part) + 1):
+        top = None
+        for start in range(max(0, end - longest), end):
+            found = table.get(part[start:end]) or ((-1, UNKNOWN_SCORE) if start == end - 1 else None)
+            if found and (top is None or best[start][0] + found[1] > top[0]):
+                top = best[start][0] + found[1], start, found[0]
+        best.append(top)
+    ids, at = [], len(part)
+    while at:
+        _, start, i = best[at]
+        ids.extend([i] if i >= 0 else [first_byte + b for b in reversed(part[start:at].encode())])
+        at = start
+    return ids[::-1]
+
+
 def _words(texts: pa.Array) -> pa.ListArray:
-    return pc.split_pattern(pc.fill_null(texts, ""), " ")
+    """Each text's words, with all spaces before them but one."""
+    texts = pc.fill_null(texts, "")
+    mark = next(c for c in map(chr, range(0xD800)) if c != "\\" and not pc.any(pc.match_substring(texts, c)).as_py())
+    return pc.split_pattern(pc.replace_substring_regex(texts, "([^ ]) ", rf"\1{mark}"), mark)
 
 
 def _strings(values: pa.Array) -> list[str]:
@@ -107,17 +131,17 @@ def _strings(values: pa.Array) -> list[str]:
 
 
 def _chunk_parts(key: tuple, docs: pa.Table) -> pa.Table:
-    """The distinct parts of a chunk of documents."""
+    """The distinct parts of a chunk of documents, but for long ones."""
     words = set()
     for text in docs["text"].chunks:
         words.update(_strings(_words(text).flatten().unique()))
-    parts = list({p for w in words for p in parts_of(w)})
+    parts = list({p for w in words for p in parts_of(w) if len(p) <= LONGEST_PART})
     pa.default_memory_pool().release_unused()  # workers stay idle beside the joins that follow
     return pa.table({"chunk": pa.array([key[0].as_py()] * len(parts), pa.int64()), "part": pa.array(parts, pa.string())})
 
 
-def _chunk_ids(key: tuple, docs: pa.Table, paths: pa.Table) -> pa.Table:
-    """The ids of every document of a chunk, from the paths of its parts."""
+def _chunk_ids(docs: pa.Table, paths: pa.Table, solve: Callable[[str], list[int]]) -> pa.Table:
+    """The ids of every document of a chunk, from the paths of its parts; ``solve`` gives those of long parts."""
     paths = paths.combine_chunks()
     ids = paths["ids"].combine_chunks()
     flat, offsets = ids.flatten().to_numpy().astype("int32"), np.cumsum([0, *pc.list_value_length(ids).to_numpy()]).tolist()
@@ -126,7 +150,8 @@ def _chunk_ids(key: tuple, docs: pa.Table, paths: pa.Table) -> pa.Table:
     for text in docs["text"].chunks:
         words = _words(text)
         coded = words.flatten().dictionary_encode()
-        names = [b"".join([known[p] for p in parts_of(w)]) for w in _strings(coded.dictionary)]
+        names = [b"".join([known[p] if len(p) <= LONGEST_PART else np.array(solve(p), "int32").tobytes()
+                           for p in parts_of(w)]) for w in _strings(coded.dictionary)]
         codes, bounds = coded.indices.to_numpy(), words.offsets.to_numpy().tolist()
         for i, null in enumerate(text.is_null().to_pylist()):
             own = codes[bounds[i] - bounds[0]: bounds[i + 1] - bounds[0]]
@@ -151,8 +176,14 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
               .groupBy("part", F.floor(F.col("chunk") / 1000).alias("run")).agg(F.collect_list("chunk").alias("chunks")))
     solved = best_paths(listed.select("part").distinct(), pieces)
     placed = listed.join(solved, "part").select(F.explode("chunks").alias("chunk"), "part", "ids")
+    table = {piece: (i, score) for i, piece, score, byte in pieces if byte < 0}
+    longest, first_byte = max(map(len, table)), min(i for i, _, _, byte in pieces if byte == 0)
+
+    def ids(key: tuple, docs: pa.Table, paths: pa.Table) -> pa.Table:
+        return _chunk_ids(docs, paths, lambda part: best_path(part, table, longest, first_byte))
+
     return chunked.groupBy("chunk").cogroup(placed.groupBy("chunk")).applyInArrow(
-        _chunk_ids, f"doc_id {kind}, ids array<int>")
+        ids, f"doc_id {kind}, ids array<int>")
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:

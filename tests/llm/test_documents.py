@@ -117,6 +117,23 @@ def test_pieces_spell_the_text_again(table, model):
     assert pieces.encode(table([], DOC), model).count() == 0
 
 
+def test_no_piece_is_lost_to_spaces_or_length(table, model):
+    few = pieces.read_pieces(model)
+    ids = {p: i for i, p, _, byte in few if byte < 0}
+    scores = {p: s for _, p, s, byte in few if byte < 0}
+    long = "thereof" * 80
+    got = {r.doc_id: r.ids for r in pieces.encode(table([(0, "a" + " " * 16), (1, long), (2, "x\0 y\1   z")], DOC), model).collect()}
+    assert got[0] == [ids["▁a"], ids["▁" * 16]]
+    best = [0.0]
+    for end in range(1, len(long) + 2):
+        best.append(max(best[at] + scores[("▁" + long)[at:end]] for at in range(end) if ("▁" + long)[at:end] in scores))
+    names = {i: s for i, _, s, _ in few}
+    assert abs(sum(names[i] for i in got[1]) - best[-1]) < 1e-6
+    one = pieces.best_paths(table([("▁" + long[:200],), ("▁▁①🙂b",)], "part string"), few).collect()
+    args = {p: (i, s) for i, p, s, byte in few if byte < 0}, max(map(len, ids)), min(i for i, _, _, byte in few if byte == 0)
+    assert all(r.ids == pieces.best_path(r.part, *args) for r in one)
+
+
 def test_paths_have_the_best_total_score(table):
     few = [(i, p, s, -1) for i, (p, s) in enumerate(
         [("a", -3.0), ("b", -3.5), ("ab", -5.0), ("ba", -4.0), ("aba", -9.0), ("bab", -6.0)])]
