@@ -3,7 +3,7 @@
 The tree is fitted on a bounded sample; every vector is filed under its leaf.  A
 query walks the tree best bin first, taking the closest unopened centre from a
 priority queue, and visits as many leaves as a calibration against exact search
-asks for.  Queries meet a leaf's vectors in blocks of bounded size, so a leaf
+asks for, or more until these hold enough vectors.  Queries meet a leaf's vectors in blocks of bounded size, so a leaf
 that holds a large share of all rows is searched by many tasks.
 """
 
@@ -85,10 +85,10 @@ class KMeansTree:
         down(self.root, np.arange(len(x)))
         return out
 
-    def visited(self, query: np.ndarray, most: int) -> list[int]:
-        """Up to ``most`` leaves, the closest unopened bin first."""
+    def visited(self, query: np.ndarray, leaves: int, sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """``leaves`` leaves, the closest unopened bin first, and more until their ``sizes`` add up to ``least``."""
         queue, found, order = [(0.0, 0, self.root)], [], 1
-        while queue and len(found) < most:
+        while queue and (len(found) < leaves or (sizes is not None and sizes[found].sum() < least)):
             _, _, node = heapq.heappop(queue)
             while node.centres is not None:
                 away = ((node.centres - query) ** 2).sum(1)
@@ -154,7 +154,7 @@ def nearest(vectors: DataFrame, queries: Column, near: int = 10, recall: float =
 
     def walk(batches):
         for b in batches:
-            turns = [tree.visited(q, tree.visits) for q in _matrix(b.column("embedding"))]
+            turns = [tree.visited(q, tree.visits, sizes, near + 1) for q in _matrix(b.column("embedding"))]
             yield pa.RecordBatch.from_arrays(
                 [b.column("vec_id").cast(pa.int64()), b.column("embedding"), pa.array(turns, pa.list_(pa.int64()))],
                 ["query_id", "query", "leaves"])
@@ -162,6 +162,9 @@ def nearest(vectors: DataFrame, queries: Column, near: int = 10, recall: float =
     kind = rows.schema["embedding"].dataType.simpleString()
     filed = settled(rows.mapInArrow(file, f"vec_id long, embedding {kind}, leaf long"))
     # A row per leaf of the tree, whose size the sample bounds.
+    counts = filed.groupBy("leaf").count().toArrow()
+    sizes = np.zeros(tree.leaves, "int64")
+    sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
     blocks = filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     stored = filed.join(F.broadcast(blocks), "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
     asked = (rows.where(queries).mapInArrow(walk, f"query_id long, query {kind}, leaves array<long>")

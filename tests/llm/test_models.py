@@ -112,6 +112,13 @@ def test_neighbours_reach_recall_and_settle_ties(table):
     assert neighbours.nearest(vectors.where("vec_id >= 5000"), F.lit(True)).count() == 0
 
 
+def test_small_leaves_give_all_neighbours(table, monkeypatch):
+    monkeypatch.setattr(neighbours.KMeansTree, "_calibrated", lambda *_: 1)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(6).normal(size=(1000, 8)))]
+    found = neighbours.nearest(table(rows, "vec_id long, embedding array<double>"), F.lit(True))
+    assert {r["count"] for r in found.groupBy("query_id").count().collect()} == {10}
+
+
 def test_pipeline_stages(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     before = docs.count()
