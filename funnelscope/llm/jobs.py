@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelscope.llm import decontamination, near_dups, neighbours, pieces, pii, quality, sharding, toxicity, url_filter, wrappers
+from funnelscope.llm import (
+    decontamination, near_dups, neighbours, phrases, pieces, pii, quality, sharding, toxicity, url_filter, vector_dups, wrappers,
+)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -85,3 +87,13 @@ def search_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every page."""
     return wrappers.extract(_table(spark, tables, "pages"))
+
+
+def find_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most often occur together."""
+    return phrases.collocations(_table(spark, tables, "documents"), least=100, top=2000)
+
+
+def group_near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector's links to nearly parallel ones of its label, and its group."""
+    return vector_dups.near_duplicate_vectors(_table(spark, tables, "embeddings"), least=0.93)
