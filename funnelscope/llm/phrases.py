@@ -1,9 +1,10 @@
 """Collocations: phrases whose words occur together far more often than apart.
 
-A phrase can only be frequent if all shorter ones in it are.  So texts are searched for
-frequent words, then for frequent pairs of these, then for longer phrases made of such
-pairs.  Bitmaps of fixed size tell the tasks what is frequent; a chance hit in one only
-adds a count that is dropped later, so the counts stay exact.
+Words are first replaced by hashes.  A phrase can only be frequent if all shorter ones in
+it are, so phrases of two to five words are counted in turn, by hash, where both shorter
+ones in them are frequent.  Bitmaps of fixed size tell the tasks which are.  Only frequent
+phrases are then counted by their words; a chance hit in a bitmap just adds one that is
+dropped for its true count.
 
 The counts are streams in two orders.  Sorted by their first words, phrases lie beside
 their left parts; sorted by their last words, beside their right parts.  Merge joins that
@@ -19,7 +20,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +29,7 @@ from funnelscope.llm.storage import settled
 LONGEST = 5  # words of a phrase
 BITS = 1 << 26  # of a bitmap, 8 MB
 ROWS = 1000  # texts handled at once
+COUNTS = 1 << 19  # counts that a task gathers before it sends their sums
 _BREAK = "."  # stands for every mark that ends a piece; no word can hold it
 
 
@@ -37,26 +38,26 @@ def _hashed(names: pa.Array) -> np.ndarray:
 
 
 class _Words:
-    """The words of some texts in order, and for each its number in ``names``, language, piece and hash."""
+    """The words of some texts in order, each piece followed by a break: numbers in ``names`` and hashes.
+
+    A hash has 32 bits, is the same in every process and depends on the language; a break's is 0.
+    """
 
     def __init__(self, texts: pa.RecordBatch):
         marked = pc.replace_substring_regex(
             pc.ascii_lower(pc.fill_null(texts["text"], "")), "[.,;:!?\n\x0b\x0c\r]", f" {_BREAK} ")
-        listed = pc.split_pattern_regex(marked, "[ \t]+")
+        listed = pc.split_pattern_regex(pc.binary_join_element_wise(marked, _BREAK, " "), "[ \t]+")
         coded, langs = listed.flatten().dictionary_encode(), texts["lang"].dictionary_encode()
-        codes = coded.indices.to_numpy()
+        codes, self.names, self.langs = coded.indices.to_numpy(), coded.dictionary, langs.dictionary
         text = np.repeat(np.arange(len(listed)), listed.value_lengths().to_numpy())
-        ends = codes == pc.index(coded.dictionary, _BREAK).as_py()
-        word = ~ends & (codes != pc.index(coded.dictionary, "").as_py())
-        self.names, self.langs = coded.dictionary, langs.dictionary
-        self.codes, self.piece = codes[word], (np.cumsum(ends) + text)[word]
-        self.lang = langs.indices.to_numpy()[text[word]]
-        self.hashes = mix(_hashed(self.names)[self.codes] ^ mix(_hashed(self.langs))[self.lang])
-        self.pairs = mix(self.hashes[:-1] * np.uint64(3) + self.hashes[1:])
-        self.joined = self.piece[:-1] == self.piece[1:]
+        filled = codes != pc.index(self.names, "").as_py()
+        self.codes, self.text = codes[filled], text[filled]
+        self.lang = langs.indices.to_numpy()[self.text]
+        mixed = mix(_hashed(self.names)[self.codes] ^ mix(_hashed(self.langs))[self.lang])
+        self.hashes = np.where(self.codes == pc.index(self.names, _BREAK).as_py(), 0, (mixed >> np.uint64(32)) | np.uint64(1))
 
     def counted(self, starts: np.ndarray, size: int) -> pa.RecordBatch:
-        """lang, words, phrase, hash and count of the distinct phrases of ``size`` words that begin at ``starts``."""
+        """lang, words, phrase and count of the distinct phrases of ``size`` words that begin at ``starts``."""
         keys = np.stack([self.codes[starts + k] for k in range(size)] + [self.lang[starts]])
         order = np.lexsort(keys)
         keys = keys[:, order]
@@ -64,8 +65,37 @@ class _Words:
         own = [self.names.take(pa.array(k)) for k in keys[:-1, first]]
         return pa.RecordBatch.from_arrays(
             [self.langs.take(pa.array(keys[-1, first])), pa.array(np.full(len(first), size, "int32")),
-             pc.binary_join_element_wise(*own, " "), pa.array(self.hashes[starts[order[first]]].view("int64")),
-             pa.array(np.diff([*first, len(order)]).astype("int64"))], ["lang", "words", "phrase", "hash", "f"])
+             pc.binary_join_element_wise(*own, " "), pa.array(np.diff([*first, len(order)]).astype("int64"))],
+            ["lang", "words", "phrase", "f"])
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        for at in range(0, b.num_rows, ROWS):
+            yield b.slice(at, ROWS)
+
+
+def _summed(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal rows of ``counts`` added up, as far as they fit in bounded memory."""
+    held, rows = [], 0
+    for batch in counts:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows > COUNTS:
+            held = _sums(held)
+            rows = sum(b.num_rows for b in held)
+            if rows > COUNTS / 2:  # few were equal
+                yield from held
+                held, rows = [], 0
+    yield from _sums(held)
+
+
+def _sums(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    if not held:
+        return []
+    names = held[0].schema.names
+    added = pa.Table.from_batches(held).group_by(names[:-1], use_threads=False).aggregate([("f", "sum")])
+    return added.select([*names[:-1], "f_sum"]).rename_columns(names).combine_chunks().to_batches()
 
 
 def _in(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -73,66 +103,84 @@ def _in(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[(at >> np.uint64(6)).astype("int64")] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _bitmap(hashes: DataFrame) -> Broadcast:
+def _bitmap(hashes: DataFrame) -> np.ndarray:
     """A bitmap of the column ``hash``; at most ``BITS / 64`` numbers reach the driver, whatever the table's size."""
     at = F.pmod("hash", F.lit(BITS))
     cells = hashes.groupBy(F.floor(at / 64).alias("cell")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(pmod(hash, 64) as int))")).alias("bits")).toArrow()
     bitmap = np.zeros(BITS // 64, "int64")
     bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return hashes.sparkSession.sparkContext.broadcast(bitmap.view("uint64"))
+    return bitmap.view("uint64")
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
-    for b in batches:
-        for at in range(0, b.num_rows, ROWS):
-            yield _Words(b.slice(at, ROWS))
+def _runs(words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """Hashes of the phrases of 1, 2 and up to ``longest`` words that begin at each place; 0 where a piece ends before."""
+    runs = words
+    for size in range(1, longest + 1):
+        if size > 1:
+            last = words[size - 1:]
+            runs = np.where((runs[:-1] > 0) & (last > 0), mix(runs[:-1] * np.uint64(3) + last) | np.uint64(1), np.uint64(0))
+        yield runs
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """lang, phrase, hash and count ``f`` of every word."""
+def _hashed_texts(docs: DataFrame) -> DataFrame:
+    """lang, number of words and word hashes of every text."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _slices(batches):
-            yield words.counted(np.arange(len(words.codes)), 1).select(["lang", "phrase", "hash", "f"])
+        for b in _slices(batches):
+            words = _Words(b)
+            ends = np.searchsorted(words.text, np.arange(b.num_rows + 1))
+            before = np.cumsum(np.append(0, words.hashes > 0))
+            yield pa.RecordBatch.from_arrays(
+                [b["lang"], pa.array(np.diff(before[ends])),
+                 pa.ListArray.from_arrays(pa.array(ends.astype("int32")), pa.array(words.hashes.astype("uint32").view("int32")))],
+                ["lang", "n", "hashes"])
 
-    return docs.mapInArrow(task, "lang string, phrase string, hash long, f long").groupBy("lang", "phrase", "hash").agg(
-        F.sum("f").alias("f"))
+    return docs.mapInArrow(task, "lang string, n long, hashes array<int>")
 
 
-def _pair_counts(docs: DataFrame, frequent: Broadcast) -> DataFrame:
-    """The count ``f`` of each ``hash`` of two frequent words in a row."""
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _slices(batches):
-            known = _in(frequent.value, words.hashes)
-            hashes, counts = np.unique(words.pairs[known[:-1] & known[1:] & words.joined], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view("int64")), pa.array(counts)], ["hash", "f"])
+def _hash_counts(texts: DataFrame, size: int, shorter: np.ndarray | None) -> DataFrame:
+    """Count ``f`` of each ``hash`` of ``size`` words in a row whose ``shorter`` phrases are both frequent."""
+    held = texts.sparkSession.sparkContext.broadcast(shorter)
 
-    return docs.mapInArrow(task, "hash long, f long").groupBy("hash").agg(F.sum("f").alias("f"))
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in _slices(batches):
+            *_, below, runs = [None, *_runs(b["hashes"].flatten().to_numpy().view("uint32").astype("uint64"), size)]
+            kept = runs > 0
+            if size > 1:
+                known = _in(held.value, below)
+                kept &= known[:-1] & known[1:]
+            # Half of a hash will do: phrases that share it are only looked at in vain later.
+            hashes, times = np.unique(runs[kept].astype("uint32"), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view("int32")), pa.array(times)], ["hash", "f"])
 
+    return texts.select("hashes").mapInArrow(lambda batches: _summed(counts(batches)), "hash int, f long").groupBy(
+        "hash").agg(F.sum("f").alias("f"))
 
-def _phrase_counts(docs: DataFrame, frequent: Broadcast) -> DataFrame:
-    """lang, words, phrase and count ``f`` of all phrases made of frequent pairs."""
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _slices(batches):
-            linked = np.append(_in(frequent.value, words.pairs) & words.joined, False)
-            starts = np.nonzero(linked)[0]
-            for size in range(2, LONGEST + 1):
-                yield words.counted(starts, size).select(["lang", "words", "phrase", "f"])
-                starts = starts[linked[starts + size - 1]]
 
-    return docs.mapInArrow(task, "lang string, words int, phrase string, f long").groupBy("lang", "words", "phrase").agg(
-        F.sum("f").alias("f"))
+def _phrase_counts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """lang, words, phrase and count ``f`` of the ``frequent`` phrases."""
+    held = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in _slices(batches):
+            words = _Words(b)
+            for size, runs in enumerate(_runs(words.hashes, LONGEST), 1):
+                yield words.counted(np.nonzero((runs > 0) & _in(held.value, runs))[0], size)
+
+    return docs.mapInArrow(lambda batches: _summed(counts(batches)), "lang string, words int, phrase string, f long").groupBy(
+        "lang", "words", "phrase").agg(F.sum("f").alias("f"))
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """lang, words, phrase and count ``f`` of all phrases that occur ``least`` times, and each lang's number of words ``n``."""
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    enough = F.col("f") >= least
-    words = settled(word_counts(docs))
-    pairs = _pair_counts(docs, _bitmap(words.where(enough))).where(enough)
-    longer = _phrase_counts(docs, _bitmap(pairs)).where(enough)
-    single = words.where(enough).select("lang", F.lit(1).alias("words"), "phrase", "f")
-    return settled(single.union(longer)), words.groupBy("lang").agg(F.sum("f").alias("n"))
+    texts = settled(_hashed_texts(docs))
+    frequent, shorter = np.zeros(BITS // 64, "uint64"), None
+    for size in range(1, LONGEST + 1):
+        shorter = _bitmap(_hash_counts(texts, size, shorter).where(F.col("f") >= least))
+        frequent |= shorter
+    return (settled(_phrase_counts(docs, frequent).where(F.col("f") >= least)),
+            settled(texts.groupBy("lang").agg(F.sum("n").alias("n"))))
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
