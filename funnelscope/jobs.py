@@ -24,11 +24,11 @@ from funnelscope.explain import parse_explanations as parse_explanations_of
 from funnelscope.explain import validate_explanations as validate_explanations_of
 from funnelscope.explain.prompts import build_prompts as prompts_for
 from funnelscope.functions import utc_date
-from funnelscope.operators import evidence, kpis, normalize, opportunity, segments, trends
+from funnelscope.operators import audit, drivers, evidence, kpis, normalize, opportunity, segments, trends, waiting
 from funnelscope.operators import funnel as fn
 from funnelscope.operators.common import COUNT_DIMENSIONS, channels_of, materialize, merchant_counts, with_cohorts
 from funnelscope.operators.rollup import events_to_merchants as rollup, write_merchant_table
-from funnelscope.plans import insights
+from funnelscope.plans import history, insights
 from funnelscope.plans.runs import dashboard_upload_run as dashboard_run
 from funnelscope.plans.runs import save_dashboard_run, save_normalized_export
 from funnelscope.session import new_run_dir
@@ -96,7 +96,7 @@ def funnel_dashboard(spark, data_dir):
 def funnel_by_cohort_key(spark, data_dir):
     """Funnel per (channel, device) cohort; a missing device is its own cohort."""
     by = ("channel", "device")
-    return fn.funnel_by_cohort_key(counts(spark, data_dir, by, reuse=False), funnel_def(spark, data_dir), by)
+    return fn.funnel_pipeline(counts(spark, data_dir, by, reuse=False), funnel_def(spark, data_dir), by)
 
 
 def step_drop_rates(spark, data_dir):
@@ -173,6 +173,11 @@ def week_over_week_delta(spark, data_dir):
     return trends.week_over_week_delta(trends.weekly_activation_dashboard(counts(spark, data_dir, WEEKS)))
 
 
+def spike_drivers(spark, data_dir):
+    """What each device, business type and seller type contributed to every dashboard spike."""
+    return drivers.spike_drivers(counts(spark, data_dir))
+
+
 def annotate_spikes(spark, data_dir):
     """Dashboard spikes with every note pinned to the same week."""
     spikes = trends.detect_spikes_dashboard(trends.weekly_activation_dashboard(counts(spark, data_dir, WEEKS)))
@@ -369,7 +374,7 @@ def executive_summary(spark, data_dir):
 
 def alerts(spark, data_dir):
     """Alerts: spikes, cohorts needing more data and cohorts well below the industry rate."""
-    return insights.alerts(materialize(counts(spark, data_dir, WEEKS)), funnel_def(spark, data_dir))
+    return insights.alerts(counts(spark, data_dir, WEEKS), funnel_def(spark, data_dir))
 
 
 # -- uploads ---------------------------------------------------------------------
@@ -459,6 +464,24 @@ def events_to_merchants(spark, data_dir, as_of: date | None = None):
     return spark.read.parquet(path)
 
 
+def event_log_audit(spark, data_dir):
+    """Faults of the event log per event name; the misspelt rows are set aside in a table beside the saved result."""
+    e, f, path = events(spark, data_dir), funnel_def(spark, data_dir), new_run_dir(spark, "event_log_audit")
+    audit.misspelt_events(e, f).write.parquet(f"{path}/quarantine")
+    audit.event_log_audit(e, f).write.parquet(f"{path}/audit")
+    return spark.read.parquet(f"{path}/audit")
+
+
+def step_waiting_times(spark, data_dir):
+    """Per channel and step: how long merchants take from the step before."""
+    return waiting.step_waiting_times(events(spark, data_dir), funnel_def(spark, data_dir))
+
+
+def weekly_report_history(spark, data_dir):
+    """What each past Monday's run would have reported per channel, from the events it could see."""
+    return history.weekly_report_history(events(spark, data_dir), funnel_def(spark, data_dir))
+
+
 def merchant_refresh_stream(spark, data_dir, as_of: date | None = None, buckets: int = 16):
     """Consume the event log as a stream into a fresh refresh folder; the merchant table after it."""
     as_of = as_of or full_history_as_of(spark, data_dir)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.config import HYPOTHESIS, NEEDS_VALIDATION, OBSERVED, Funnel, Thresholds
-from funnelscope.functions import half_up_1, non_empty, one_decimal
+from funnelscope.functions import half_up_1, non_empty, one_decimal, percent
 from funnelscope.operators.common import WEIGHT, weighted
 from funnelscope.operators import funnel as fn
 from funnelscope.operators import trends
@@ -37,11 +39,23 @@ def _tier(n: Column, hypothesis: Column, thresholds: Thresholds) -> Column:
 
 def evidence_tier(counts: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Pipeline tier: small samples need validation, volatile weeks are hypotheses."""
-    sizes = channel_sizes(counts)
-    vol = trends.weekly_volatility(trends.weekly_activation(counts), sizes.select("channel"))
-    out = sizes.join(vol.select("channel", "cv"), "channel", "left")
+    return _pipeline_tiers(channel_sizes(counts), trends.weekly_activation(counts), thresholds)
+
+
+def evidence_tier_by(counts: DataFrame, by: Sequence[str], thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """The pipeline tier of cohorts ``by`` several columns, such as a channel at one date."""
+    sizes = counts.groupBy(*by).agg(F.sum(WEIGHT).alias("n"))
+    # Empty weeks have no rate, so the weeks that a cohort has are enough here.
+    weeks = counts.filter(F.col("cohort_week").isNotNull()).groupBy(*by, "cohort_week").agg(
+        percent(weighted(F.col("activated")), F.sum(WEIGHT)).alias("rate"))
+    return _pipeline_tiers(sizes, weeks, thresholds, by)
+
+
+def _pipeline_tiers(sizes: DataFrame, weekly: DataFrame, thresholds: Thresholds, by: Sequence[str] = ("channel",)) -> DataFrame:
+    vol = trends.weekly_volatility(weekly, sizes.select(*by), by)
+    out = sizes.join(vol.select(*by, "cv"), list(by), "left")
     volatile = F.coalesce(F.col("cv") > thresholds.max_cv, F.lit(False))
-    return out.select("channel", "n", "cv", _tier(F.col("n"), volatile, thresholds).alias("evidence_tier"))
+    return out.select(*by, "n", "cv", _tier(F.col("n"), volatile, thresholds).alias("evidence_tier"))
 
 
 def evidence_tier_dashboard(

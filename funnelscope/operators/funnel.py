@@ -69,15 +69,6 @@ def funnel_pipeline(counts: DataFrame, funnel: Funnel, by: Sequence[str] = BY_CH
     )
 
 
-def funnel_by_cohort_key(counts: DataFrame, funnel: Funnel, by: Sequence[str]) -> DataFrame:
-    """Pipeline funnel for cohorts keyed by several columns (NULL is its own value)."""
-    rows = step_rows(cohort_stats(counts, funnel, by), funnel, by)
-    return rows.select(
-        *by, "step_order", "step_key", "n", "reached",
-        (F.rint(F.try_divide(F.col("reached"), F.col("n")) * 1000) / 10).alias("pct"),
-    )
-
-
 def funnel_dashboard(counts: DataFrame, funnel: Funnel, by: Sequence[str] = BY_CHANNEL) -> DataFrame:
     """Reached count and percent per cohort and step, halves rounded up."""
     rows = step_rows(cohort_stats(counts, funnel, by), funnel, by)

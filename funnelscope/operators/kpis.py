@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelscope.config import OBSERVED, Funnel, Thresholds
 from funnelscope.functions import percent, pipeline_rate
-from funnelscope.operators.common import WEIGHT, weighted
+from funnelscope.operators.common import WEIGHT, materialize, weighted
 from funnelscope.operators import evidence, trends
 from funnelscope.operators import funnel as fn
 
@@ -83,7 +83,8 @@ def days_medians(merchants: DataFrame, by: Sequence[str] = ("channel",), weight:
     types = {f.name: f.dataType for f in scoped.schema.fields}
     scoped = scoped.union(merchants.sparkSession.range(1).select(
         F.lit("overall"), *[F.lit(None).cast(types[c]) for c in (*by, "days_to_activate")], F.lit(0).cast(types["c"])))
-    ranked = cumulative_counts(scoped, ("scope", *by), "days_to_activate")
+    # Running counts read the values twice; once written, both reads spare the merchant rows.
+    ranked = cumulative_counts(materialize(scoped, "day_counts"), ("scope", *by), "days_to_activate")
     lo = F.floor((F.col("k") - 1) / 2)
     hi = F.floor(F.col("k") / 2)
 

@@ -7,7 +7,7 @@ every channel) rather than with ``lag`` over the sparse cells.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,25 +103,25 @@ def weekly_matrix(grid: DataFrame, channels: Mapping[str, str] = DEFAULT_MATRIX_
     )
 
 
-def weekly_volatility(grid: DataFrame, channels: DataFrame) -> DataFrame:
-    """Pipeline coefficient of variation of unrounded weekly rates per channel.
+def weekly_volatility(grid: DataFrame, channels: DataFrame, by: Sequence[str] = ("channel",)) -> DataFrame:
+    """Pipeline coefficient of variation of unrounded weekly rates per channel, or per cohort ``by``.
 
     Sample standard deviation over the mean; 0 when the mean is 0; NULL with
     fewer than two weeks.  ``channels`` lists every channel to report.
     """
-    stats = grid.filter(F.col("rate").isNotNull()).groupBy("channel").agg(
+    stats = grid.filter(F.col("rate").isNotNull()).groupBy(*by).agg(
         F.count(F.lit(1)).alias("weeks"),
         F.avg("rate").alias("mean"),
         F.stddev_samp("rate").alias("sd"),
     )
-    out = channels.join(stats, "channel", "left")
+    out = channels.join(stats, list(by), "left")
     weeks = F.coalesce("weeks", F.lit(0))
     cv = (
         F.when(F.col("mean") == 0, F.lit(0.0))
         .when(weeks < 2, F.lit(None).cast("double"))
         .otherwise(F.col("sd") / F.col("mean"))
     )
-    return out.select("channel", weeks.alias("weeks"), "mean", cv.alias("cv"))
+    return out.select(*by, weeks.alias("weeks"), "mean", cv.alias("cv"))
 
 
 def weekly_volatility_dashboard(grid: DataFrame, channels: DataFrame) -> DataFrame:

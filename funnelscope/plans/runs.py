@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ from funnelscope.operators.common import channels_of, materialize, merchant_coun
 from funnelscope.operators.rollup import events_to_merchants, write_merchant_table
 from funnelscope.plans import insights as plans
 from funnelscope.sources import canonical_merchants, read_merchants_table, read_table_csv, write_table_csv
+from funnelscope.sources.published import new_run, publish, published_dir
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,8 @@ def weekly_cohort_run(events: DataFrame, funnel: Funnel, as_of: date, complete:
     merchants_path = f"{out_dir}/merchants"
     write_merchant_table(canonical_merchants(events_to_merchants(events, funnel, as_of, weeks)), merchants_path)
     merchants = read_merchants_table(spark, merchants_path)
-    counts = materialize(merchant_counts(merchants))
+    # Merchants without a channel form no cohort; their weeks would only tear holes into the weekly grid.
+    counts = materialize(merchant_counts(merchants.filter(F.col("channel").isNotNull())))
 
     # The insights are computed once, saved, and read back for the prompts,
     # the report and the result, so every output agrees with the saved file.
@@ -70,6 +72,24 @@ def weekly_cohort_run(events: DataFrame, funnel: Funnel, as_of: date, complete:
     return WeeklyRun(insights, merchants_path, insights_csv, spikes_path, explanations_dir, report_path)
 
 
+def publish_weekly_run(events: DataFrame, funnel: Funnel, as_of: date, complete: Callable[[str], str], place: str,
+                       thresholds: Thresholds = Thresholds(), weeks: int = LOOKBACK_WEEKS) -> DataFrame:
+    """A weekly run whose results replace those of earlier runs at ``place``; returns its report as readers see it.
+
+    The results become visible together once all are saved (see ``sources.published``).
+    Each cohort's explanation in the report is the one that this run saved there.
+    """
+    run_dir = new_run(place)
+    weekly_cohort_run(events, funnel, as_of, complete, run_dir, thresholds, weeks)
+    publish(events.sparkSession, place, run_dir)
+    return published_report(events.sparkSession, place)
+
+
+def published_report(spark: SparkSession, place: str) -> DataFrame:
+    """The report rows of the latest finished weekly run at ``place``."""
+    return spark.read.parquet(f"{published_dir(spark, place)}/report")
+
+
 @dataclass(frozen=True)
 class DashboardRun:
     """Results of the dashboard over one set of uploads."""

@@ -8,7 +8,7 @@ from funnelscope.sources.merchants import (
     read_merchants_csv,
     read_merchants_table,
 )
-from funnelscope.sources.events import EVENT_SCHEMA, read_events
+from funnelscope.sources.events import EVENT_SCHEMA, EventExport, read_event_exports, read_events
 from funnelscope.sources.uploads import UPLOAD_ID_COLUMNS, non_empty_lines, read_export_csv
 from funnelscope.sources.steps import read_funnel
 from funnelscope.sources.sinks import (
@@ -20,9 +20,9 @@ from funnelscope.sources.sinks import (
 )
 
 __all__ = [
-    "EVENT_SCHEMA", "EXPLANATION_SCHEMA", "MERCHANT_COLUMNS", "MERCHANT_SCHEMA",
+    "EVENT_SCHEMA", "EXPLANATION_SCHEMA", "EventExport", "MERCHANT_COLUMNS", "MERCHANT_SCHEMA",
     "UPLOAD_ID_COLUMNS", "canonical_merchants", "load_merchants", "non_empty_lines",
-    "read_events", "read_explanations", "read_export_csv", "read_funnel",
+    "read_event_exports", "read_events", "read_explanations", "read_export_csv", "read_funnel",
     "read_merchants_csv", "read_merchants_table", "read_table_csv",
     "write_explanations", "write_table_csv",
 ]

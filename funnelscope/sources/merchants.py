@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,6 +97,8 @@ def load_merchants(
     funnel,
     as_of: date,
     merchants_format: str = "parquet",
+    events_format: str = "parquet",
+    events_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Pick the merchant source and return the canonical merchant table.
 
@@ -103,7 +106,8 @@ def load_merchants(
     environment setting, else ``csv``.  ``csv`` reads the exported merchant
     table; ``warehouse`` rolls the raw event log up in Spark (see
     ``operators.rollup.events_to_merchants``) so every warehouse gets one
-    behaviour.  Any other name raises ``ValueError``.
+    behaviour; ``events_format`` and ``events_options`` say how to read it.  Any
+    other name raises ``ValueError``.
     """
     from funnelscope.operators.rollup import events_to_merchants
     from funnelscope.sources.events import read_events
@@ -114,6 +118,6 @@ def load_merchants(
             return read_merchants_csv(spark, merchants_path)
         return read_merchants_table(spark, merchants_path, merchants_format)
     if chosen == "warehouse":
-        merchants = events_to_merchants(read_events(spark, events_path), funnel, as_of)
+        merchants = events_to_merchants(read_events(spark, events_path, events_format, events_options), funnel, as_of)
         return canonical_merchants(merchants)
     raise ValueError(f"unknown merchant source {chosen!r}; use 'csv' or 'warehouse'")
