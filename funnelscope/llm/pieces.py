@@ -1,11 +1,11 @@
 """SentencePiece encoding and decoding as a relational lattice.
 
 A text's words, each with all spaces before it, fall into parts that no piece
-crosses.  Each distinct part is cut into all substrings up to the longest piece; a
+crosses.  Each common part is cut into all substrings up to the longest piece; a
 join with the piece table leaves the lattice's edges, and a fold over them picks the
-path of the best total score.  Rare long parts, such as text without spaces, are
-solved in the same way where they occur, so that they need not be cut or sent around.
-Documents are then put together from their parts, a bounded chunk at a time.
+path of the best total score.  This table of paths has a fixed number of rows, so every
+task gets it whole and texts stay where they are.  Parts that are rare or long are
+solved by the same rule where they occur.
 For a unigram model the path is the one SentencePiece chooses.  A BPE model only
 ranks its pieces; they are scored as if their frequency fell with the rank, which
 may cut a word otherwise than the merges do.
@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelscope.llm.storage import settled
+
 SPACE = "▁"  # how pieces write a space
-DOCS_PER_CHUNK = 500
-LONGEST_PART = 256  # longer parts are solved where they occur
+COMMON = 100_000  # parts whose paths every task gets
+LONGEST_PART = 256  # longer parts are always solved where they occur
+ROWS = 500  # texts handled at once
 UNKNOWN_SCORE = -1e6  # of a character that only byte pieces can write
 _PARTS = re.compile(r"[^\W\d_]+|[\W\d_]+")
 
@@ -125,40 +129,31 @@ def _words(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pc.replace_substring_regex(texts, "([^ ]) ", rf"\1{mark}"), mark)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        for at in range(0, b.num_rows, ROWS):
+            yield b.slice(at, ROWS)
+
+
 def _strings(values: pa.Array) -> list[str]:
     """Many times faster than ``to_pylist``, which makes a scalar of each value."""
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
-def _chunk_parts(key: tuple, docs: pa.Table) -> pa.Table:
-    """The distinct parts of a chunk of documents, but for long ones."""
-    words = set()
-    for text in docs["text"].chunks:
-        words.update(_strings(_words(text).flatten().unique()))
-    parts = list({p for w in words for p in parts_of(w) if len(p) <= LONGEST_PART})
-    pa.default_memory_pool().release_unused()  # workers stay idle beside the joins that follow
-    return pa.table({"chunk": pa.array([key[0].as_py()] * len(parts), pa.int64()), "part": pa.array(parts, pa.string())})
-
-
-def _chunk_ids(docs: pa.Table, paths: pa.Table, solve: Callable[[str], list[int]]) -> pa.Table:
-    """The ids of every document of a chunk, from the paths of its parts; ``solve`` gives those of long parts."""
-    paths = paths.combine_chunks()
-    ids = paths["ids"].combine_chunks()
-    flat, offsets = ids.flatten().to_numpy().astype("int32"), np.cumsum([0, *pc.list_value_length(ids).to_numpy()]).tolist()
-    known = {p: flat[a:b].tobytes() for p, a, b in zip(_strings(paths["part"].combine_chunks()), offsets[:-1], offsets[1:])}
-    encoded = []
-    for text in docs["text"].chunks:
-        words = _words(text)
-        coded = words.flatten().dictionary_encode()
-        names = [b"".join([known[p] if len(p) <= LONGEST_PART else np.array(solve(p), "int32").tobytes()
-                           for p in parts_of(w)]) for w in _strings(coded.dictionary)]
-        codes, bounds = coded.indices.to_numpy(), words.offsets.to_numpy().tolist()
-        for i, null in enumerate(text.is_null().to_pylist()):
-            own = codes[bounds[i] - bounds[0]: bounds[i + 1] - bounds[0]]
-            encoded.append(None if null else np.frombuffer(
-                b"".join([names[c] for c in own.tolist()]) if text[i].as_py() else b"", "int32"))
-    pa.default_memory_pool().release_unused()
-    return pa.table({"doc_id": docs["doc_id"], "ids": pa.array(encoded, pa.list_(pa.int32()))})
+def common_parts(docs: DataFrame) -> DataFrame:
+    """The ``part`` values that occur most often, ``COMMON`` at most."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in _slices(batches):
+            counts, found = Counter(), _words(b["text"]).flatten().value_counts()
+            for word, n in zip(_strings(found.field(0)), found.field(1).to_pylist()):
+                for part in parts_of(word):
+                    counts[part] += n
+            # A part seen once in many texts is not common.
+            often = {part: n for part, n in counts.items() if n > 1 and len(part) <= LONGEST_PART}
+            yield pa.RecordBatch.from_arrays([pa.array(often, pa.string()), pa.array(often.values(), pa.int64())], ["part", "n"])
+
+    return docs.select("text").mapInArrow(task, "part string, n long").groupBy("part").agg(F.sum("n").alias("n")).orderBy(
+        F.desc("n"), "part").limit(COMMON).select("part")
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -169,21 +164,36 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """
     pieces = read_pieces(model_file)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    chunks = max(1, math.ceil(docs.count() / DOCS_PER_CHUNK))
-    chunked = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk")).repartition("chunk")
-    # A common part is listed in many chunks; it is solved once per thousand of them.
-    listed = (chunked.groupBy("chunk").applyInArrow(_chunk_parts, "chunk long, part string")
-              .groupBy("part", F.floor(F.col("chunk") / 1000).alias("run")).agg(F.collect_list("chunk").alias("chunks")))
-    solved = best_paths(listed.select("part").distinct(), pieces)
-    placed = listed.join(solved, "part").select(F.explode("chunks").alias("chunk"), "part", "ids")
+    # At most COMMON rows, whatever the size of the documents.
+    paths = docs.sparkSession.sparkContext.broadcast(best_paths(settled(common_parts(docs)), pieces).toArrow())
     table = {piece: (i, score) for i, piece, score, byte in pieces if byte < 0}
     longest, first_byte = max(map(len, table)), min(i for i, _, _, byte in pieces if byte == 0)
 
-    def ids(key: tuple, docs: pa.Table, paths: pa.Table) -> pa.Table:
-        return _chunk_ids(docs, paths, lambda part: best_path(part, table, longest, first_byte))
-
-    return chunked.groupBy("chunk").cogroup(placed.groupBy("chunk")).applyInArrow(
-        ids, f"doc_id {kind}, ids array<int>")
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = {part: np.array(ids, "int32").tobytes() for part, ids in zip(*(c.to_pylist() for c in paths.value.columns))}
+        rare = {}
+
+        def ids_of(part: str) -> bytes:
+            found = common.get(part) or rare.get(part)
+            if found is None:
+                found = rare[part] = np.array(best_path(part, table, longest, first_byte), "int32").tobytes()
+            return found
+
+        for b in _slices(batches):
+            if len(rare) > COMMON:
+                rare.clear()
+            words = _words(b["text"])
+            coded = words.flatten().dictionary_encode()
+            names = [b"".join(map(ids_of, parts_of(w))) for w in _strings(coded.dictionary)]
+            codes, bounds = coded.indices.to_numpy().tolist(), (words.offsets.to_numpy() - words.offsets[0].as_py()).tolist()
+            filled = pc.fill_null(pc.binary_length(b["text"]), 0).to_numpy() > 0
+            ids = [np.frombuffer(b"".join([names[c] for c in codes[start:end]]) if full else b"", "int32")
+                   for start, end, full in zip(bounds[:-1], bounds[1:], filled)]
+            ends = np.cumsum([0, *map(len, ids)]).astype("int32")
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)), mask=b["text"].is_null())
+            yield pa.RecordBatch.from_arrays([b["doc_id"], lists], ["doc_id", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(task, f"doc_id {kind}, ids array<int>")
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
