@@ -9,7 +9,7 @@ from html import unescape
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)\b.*?(?:</(?P=raw)\s*>|$)"
-    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>"  # only after = does a quote open a value
     r"|<[!?/][^>]*>",
     re.I | re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -25,11 +25,15 @@ ENDS = {"li": ("li", {"ul", "ol"}), "dt": ("dt dd", {"dl"}), "dd": ("dt dd", {"d
 
 @dataclass
 class Element:
-    """A tag with its class, id and role words, and its elements and texts in order."""
+    """A tag with its class, id and role words, and its elements and texts in order.
+
+    ``within`` tells that it lies in an article or main element.
+    """
 
     name: str
     words: tuple[str, ...] = ()
     parts: list[Element | str] = field(default_factory=list)
+    within: bool = False
 
     @property
     def kind(self) -> str:
@@ -68,7 +72,7 @@ def read_html(html: str) -> Element:
         elif name not in INLINE:
             leave({"p"}, {"td", "th", "li", "div", "article", "section", "blockquote", "body"})
         found = " ".join("".join(g) for g in _NAMED.findall(token["rest"])).lower().split()
-        element = Element(name, tuple(found))
+        element = Element(name, tuple(found), within=stack[-1].within or stack[-1].name in ("article", "main"))
         stack[-1].parts.append(element)
         if name not in EMPTY and not token["rest"].endswith("/"):
             stack.append(element)

@@ -34,6 +34,7 @@ ASIDE_WORDS = {
     "cookie", "cookies", "disqus", "footer", "header", "login", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "related", "search", "share", "sidebar", "social", "sponsored",
     "subscribe", "toolbar", "widget"}
+DEEPEST = 100  # containers further down are not told apart
 WHOLE_TAGS = {"page", "html", "body", "main", "article"}  # never beside the main text, whatever their class
 MODIFIERS = {"has", "no", "with", "without"}  # what follows tells of the layout, as in has-sidebar
 TEXT_TAGS = INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote", "td", "tr", "tbody", "table", "ul", "ol"}
@@ -41,8 +42,8 @@ TEXT_TAGS = INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blo
 
 def beside(element: Element) -> bool:
     """Whether an element is a menu, notice, advert, form, comment section or the like."""
-    if element.name in WHOLE_TAGS:
-        return False
+    if element.name in WHOLE_TAGS or (element.name == "header" and element.within):
+        return False  # an article's own header holds its headline
     named = (takewhile(lambda part: part not in MODIFIERS, w.replace("_", "-").split("-")) for w in element.words)
     return element.name in ASIDE_TAGS or any(ASIDE_WORDS.intersection(parts) for parts in named)
 
@@ -60,13 +61,15 @@ class Group:
     items: list[Group] = field(default_factory=list)
 
 
-def expression(element: Element) -> Group:
+def expression(element: Element, depth: int = 0) -> Group:
     """The expression of a single page: neighbours of one kind are one repeated group."""
+    if depth == DEEPEST:
+        return Group(element.kind, element.name, fixed=" ".join(blocks(element, beside)))
     group = Group(element.kind, element.name, fixed=" ".join(" ".join(p for p in element.parts if isinstance(p, str)).split()))
     for child in element.elements():
         if beside(child):
             continue
-        item = expression(child)
+        item = expression(child, depth + 1)
         if group.items and group.items[-1].kind == item.kind:
             group.items[-1] = align(group.items[-1], item)
             group.items[-1].repeated = True

@@ -129,3 +129,13 @@ def test_pipeline_stages(spark, small_dir):
     assert 0.5 * before < docs.count() < before
     assert docs.where(F.col("text").rlike("@mail[0-9]")).isEmpty()
     assert corpus_pipeline.run(spark, small_dir).count() == docs.count()
+
+
+def test_odd_markup_loses_no_text():
+    for tag in ("div", "font", "section", "b"):
+        deep = f"<{tag}>" * 10_000 + "<p>Deep text</p>"
+        assert wrappers.main_text(deep, *wrappers.infer([deep, deep + "<p>More</p>"])) == "Deep text"
+    quotes = "<body><p class=a'>It's one</p><p title=\"x > y\">two</p><p id=\"open>three</p><p 'b>four</p></body>"
+    assert wrappers.main_text(quotes, None).split("\n\n") == ["It's one", "two", "three", "four"]
+    page = "<header><h1>Site</h1></header><article><header><h1>Headline</h1></header><p>Text</p><footer>End</footer></article>"
+    assert wrappers.main_text(page, None).split("\n\n") == ["Headline", "Text"]
