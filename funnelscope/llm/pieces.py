@@ -30,6 +30,7 @@ from funnelscope.llm.storage import settled
 
 SPACE = "▁"  # how pieces write a space
 COMMON = 100_000  # parts whose paths every task gets
+RARE = 400_000  # parts whose paths a task keeps for their next occurrence
 LONGEST_PART = 256  # longer parts are always solved where they occur
 ROWS = 500  # texts handled at once
 UNKNOWN_SCORE = -1e6  # of a character that only byte pieces can write
@@ -106,17 +107,20 @@ def best_paths(parts: DataFrame, pieces: list[tuple[int, str, float, int]]) -> D
 
 def best_path(part: str, table: dict[str, tuple[int, float]], longest: int, first_byte: int) -> list[int]:
     """The ids that ``best_paths`` gives for one part, in time that grows with its length."""
-    best = [(0.0, -1, -1)]
+    scores, lasts = [0.0], [(0, -1)]  # of each place: the best score up to it, and where its last piece begins and which it is
     for end in range(1, len(part) + 1):
-        top = None
+        top, last = -math.inf, None
         for start in range(max(0, end - longest), end):
-            found = table.get(part[start:end]) or ((-1, UNKNOWN_SCORE) if start == end - 1 else None)
-            if found and (top is None or best[start][0] + found[1] > top[0]):
-                top = best[start][0] + found[1], start, found[0]
-        best.append(top)
+            found = table.get(part[start:end])
+            if found is not None and scores[start] + found[1] > top:
+                top, last = scores[start] + found[1], (start, found[0])
+        if part[end - 1] not in table and scores[-1] + UNKNOWN_SCORE > top:
+            top, last = scores[-1] + UNKNOWN_SCORE, (end - 1, -1)
+        scores.append(top)
+        lasts.append(last)
     ids, at = [], len(part)
     while at:
-        _, start, i = best[at]
+        start, i = lasts[at]
         ids.extend([i] if i >= 0 else [first_byte + b for b in reversed(part[start:at].encode())])
         at = start
     return ids[::-1]
@@ -145,11 +149,12 @@ def common_parts(docs: DataFrame) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _slices(batches):
             counts, found = Counter(), _words(b["text"]).flatten().value_counts()
+            # What is seen once in many texts is not common.
+            found = found.filter(pc.greater(found.field(1), 1))
             for word, n in zip(_strings(found.field(0)), found.field(1).to_pylist()):
                 for part in parts_of(word):
                     counts[part] += n
-            # A part seen once in many texts is not common.
-            often = {part: n for part, n in counts.items() if n > 1 and len(part) <= LONGEST_PART}
+            often = {part: n for part, n in counts.items() if len(part) <= LONGEST_PART}
             yield pa.RecordBatch.from_arrays([pa.array(often, pa.string()), pa.array(often.values(), pa.int64())], ["part", "n"])
 
     return docs.select("text").mapInArrow(task, "part string, n long").groupBy("part").agg(F.sum("n").alias("n")).orderBy(
@@ -180,7 +185,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
             return found
 
         for b in _slices(batches):
-            if len(rare) > COMMON:
+            if len(rare) > RARE:
                 rare.clear()
             words = _words(b["text"])
             coded = words.flatten().dictionary_encode()
