@@ -60,10 +60,13 @@ def cohort_insights(merchants: DataFrame | None, counts: DataFrame, funnel: Funn
     )
 
 
-def cohort_scorecard(merchants: DataFrame, counts: DataFrame, funnel: Funnel,
+def cohort_scorecard(merchants: DataFrame | None, counts: DataFrame, funnel: Funnel,
                      thresholds: Thresholds = Thresholds(), assumptions: Assumptions = Assumptions(),
-                     snap_weeks: bool = True) -> DataFrame:
-    """Dashboard result per channel: activation, worst step, tier, evidence, priority, opportunity."""
+                     snap_weeks: bool = True, day_counts: DataFrame | None = None) -> DataFrame:
+    """Dashboard result per channel: activation, worst step, tier, evidence, priority, opportunity.
+
+    As in ``cohort_insights``, medians come from the merchant rows or from ``day_counts``.
+    """
     inputs = evidence.evidence_inputs(counts, funnel, thresholds).select(
         "channel",
         evidence.signal_count(thresholds).alias("signal_count"),
@@ -74,7 +77,8 @@ def cohort_scorecard(merchants: DataFrame, counts: DataFrame, funnel: Funnel,
     ).select("channel", "n", F.coalesce(shown_rate(F.col("a"), F.col("n")), F.lit(0.0)).alias("activation_rate"))
     worst = fn.worst_step(counts, funnel).select("channel", "worst_step", F.col("worst_drop_shown").alias("worst_drop"))
     tiers = evidence.evidence_tier_dashboard(counts, thresholds, snap_weeks).select("channel", "evidence_tier")
-    medians = kpis.median_days_dashboard(merchants).filter(F.col("scope") == "channel").select(
+    days = kpis.median_days_dashboard(merchants) if day_counts is None else kpis.median_days_dashboard(day_counts, weight="c")
+    medians = days.filter(F.col("scope") == "channel").select(
         "channel", F.col("median").alias("median_days")
     )
     prio = opportunity.priority_score(counts, funnel, thresholds).select("channel", "impact", "effort", "priority")
@@ -94,7 +98,7 @@ def cohort_scorecard(merchants: DataFrame, counts: DataFrame, funnel: Funnel,
     )
 
 
-def executive_summary(merchants: DataFrame, counts: DataFrame, funnel: Funnel,
+def executive_summary(merchants: DataFrame | None, counts: DataFrame, funnel: Funnel,
                       thresholds: Thresholds = Thresholds(), assumptions: Assumptions = Assumptions(),
                       snap_weeks: bool = True) -> DataFrame:
     """One row: weekly change, weakest channel, top abandonment, opportunity, investigation, contrast.
