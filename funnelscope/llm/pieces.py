@@ -30,7 +30,7 @@ from funnelscope.llm.storage import settled
 
 SPACE = "▁"  # how pieces write a space
 COMMON = 100_000  # parts whose paths every task gets
-RARE = 400_000  # parts whose paths a task keeps for their next occurrence
+RARE = 300_000  # parts, and words, whose paths a task keeps for their next occurrence
 LONGEST_PART = 256  # longer parts are always solved where they occur
 ROWS = 500  # texts handled at once
 UNKNOWN_SCORE = -1e6  # of a character that only byte pieces can write
@@ -107,22 +107,24 @@ def best_paths(parts: DataFrame, pieces: list[tuple[int, str, float, int]]) -> D
 
 def best_path(part: str, table: dict[str, tuple[int, float]], longest: int, first_byte: int) -> list[int]:
     """The ids that ``best_paths`` gives for one part, in time that grows with its length."""
-    scores, lasts = [0.0], [(0, -1)]  # of each place: the best score up to it, and where its last piece begins and which it is
+    scores, starts = [0.0], [0]  # of each place: the best score up to it, and where its last piece begins
     for end in range(1, len(part) + 1):
-        top, last = -math.inf, None
-        for start in range(max(0, end - longest), end):
-            found = table.get(part[start:end])
-            if found is not None and scores[start] + found[1] > top:
-                top, last = scores[start] + found[1], (start, found[0])
+        top, last = -math.inf, end - 1
+        for start in range(end - longest if end > longest else 0, end):
+            piece = part[start:end]
+            if piece in table:
+                score = scores[start] + table[piece][1]
+                if score > top:
+                    top, last = score, start
         if part[end - 1] not in table and scores[-1] + UNKNOWN_SCORE > top:
-            top, last = scores[-1] + UNKNOWN_SCORE, (end - 1, -1)
+            top, last = scores[-1] + UNKNOWN_SCORE, end - 1
         scores.append(top)
-        lasts.append(last)
+        starts.append(last)
     ids, at = [], len(part)
     while at:
-        start, i = lasts[at]
-        ids.extend([i] if i >= 0 else [first_byte + b for b in reversed(part[start:at].encode())])
-        at = start
+        piece = part[starts[at]: at]
+        ids.extend([table[piece][0]] if piece in table else [first_byte + b for b in reversed(piece.encode())])
+        at = starts[at]
     return ids[::-1]
 
 
@@ -176,7 +178,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = {part: np.array(ids, "int32").tobytes() for part, ids in zip(*(c.to_pylist() for c in paths.value.columns))}
-        rare = {}
+        rare, spelled = {}, {}
 
         def ids_of(part: str) -> bytes:
             found = common.get(part) or rare.get(part)
@@ -184,12 +186,17 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
                 found = rare[part] = np.array(best_path(part, table, longest, first_byte), "int32").tobytes()
             return found
 
+        def ids_of_word(word: str) -> bytes:
+            found = spelled[word] = b"".join(map(ids_of, parts_of(word)))
+            return found
+
         for b in _slices(batches):
-            if len(rare) > RARE:
-                rare.clear()
+            for kept in (rare, spelled):
+                if len(kept) > RARE:
+                    kept.clear()
             words = _words(b["text"])
             coded = words.flatten().dictionary_encode()
-            names = [b"".join(map(ids_of, parts_of(w))) for w in _strings(coded.dictionary)]
+            names = [spelled.get(w) or ids_of_word(w) for w in _strings(coded.dictionary)]
             codes, bounds = coded.indices.to_numpy().tolist(), (words.offsets.to_numpy() - words.offsets[0].as_py()).tolist()
             filled = pc.fill_null(pc.binary_length(b["text"]), 0).to_numpy() > 0
             ids = [np.frombuffer(b"".join([names[c] for c in codes[start:end]]) if full else b"", "int32")
