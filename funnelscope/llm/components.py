@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelscope.llm.storage import settled
 
 
+def least_linked(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and column of a link table, the least row it is connected to (its length if none)."""
+    none = len(near)
+    rows, before = np.where(near.any(1), np.arange(none), none), None
+    while before is None or (rows != before).any():
+        before = rows
+        columns = np.where(near, rows[:, None], none).min(0)
+        rows = np.minimum(rows, np.where(near, columns[None, :], none).min(1))
+    return rows, columns
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every larger neighbour of a node at the node's least neighbour."""
     both = links.select("u", "v").union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))

@@ -4,10 +4,10 @@ Documents are compared as sets of five-word shingles.  Equal sets are one text
 from the start.  Texts that share a band of MinHash values are candidates.  Each
 band's texts are first compared with its most central one, which joins most of a
 large group of copies without all its pairs.  Two texts can be alike though the
-centre is too far from one of them, so texts that share a band and are still in
-different groups are then all compared with each other.  Sizes and odd sketches
-(MinHash samples folded into parity bits) rule out distant pairs, the full sets
-confirm the rest.
+centre is too far from one of them.  Texts that bands connect and that are still in
+different groups therefore meet in blocks of bounded size, where all are compared and
+only the links that join them leave the task.  Sizes and odd sketches (MinHash samples
+folded into parity bits) rule out distant pairs, the full sets confirm the rest.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.llm.components import components
+from funnelscope.llm.components import components, least_linked
 from funnelscope.llm.shingles import mix, shingle_sets
 from funnelscope.llm.storage import settled
 
@@ -28,7 +28,10 @@ BANDS, BAND = 36, 5
 SAMPLES = BANDS * BAND
 BITS = 512
 SLACK = 0.12  # how far a sketch's estimate may lie below the threshold
-BLOCK = 256  # texts of one band that a text is compared with in one place
+WIDE_SLACK = 0.2  # the same where no later step finds a pair again; about six standard deviations
+VOLUME = 1 << 21  # shingles of one side of a block
+TEXT = 1024  # shingles that a text counts for beyond its own, which bounds a block's texts
+COLUMNS = 4096  # shingles counted at once
 ROWS = 500  # texts handled at once
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype="uint64")) | np.uint64(1)
 
@@ -105,29 +108,6 @@ def _centred(members: DataFrame) -> DataFrame:
     return crowded.join(central, "key").where("id != other").select("id", "other").distinct()
 
 
-def _apart(texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs (id, other) that share a band, are in different groups and may be alike.
-
-    Texts outside a band's largest group meet all its texts, a block at a time.
-    ``cell`` is one place where the pair meets, the same for as many pairs as possible.
-    """
-    members = texts.join(groups, F.col("id") == F.col("node"), "left").select(
-        "id", "n_shingles", "sketch", F.coalesce("component", "id").alias("group"), F.explode("bands").alias("key"))
-    split = members.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
-        F.count(F.lit(1)).alias("groups"), F.ceil(F.sum("n") / BLOCK).alias("blocks"),
-        F.max(F.struct("n", "group"))["group"].alias("largest")).where("groups > 1").drop("groups")
-    mixed = settled(members.join(split, "key"))
-    known = mixed.select("key", F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.col("id").alias("other"),
-                         F.col("n_shingles").alias("size"), F.col("sketch").alias("known"), F.col("group").alias("home"))
-    asking = mixed.where("group != largest").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    once = (F.col("home") == F.col("largest")) | (F.col("id") < F.col("other"))
-    sizes = 100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles")
-    cell = F.struct("key", "block", F.pmod(F.xxhash64("id"), "blocks").alias("part"))
-    return asking.join(known, ["key", "block"]).where(
-        (F.col("group") != F.col("home")) & once & sizes & _near("sketch", "known", percent)
-    ).groupBy("id", "other").agg(F.min(cell).alias("cell")).select("id", "other", F.xxhash64("cell").alias("cell"))
-
-
 def _near(a: str, b: str, percent: int) -> Column:
     return similarity_of(F.col(a), F.col(b)) >= percent / 100 - SLACK
 
@@ -151,18 +131,91 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         task, "u long, v long")
 
 
-def _linked_in_cells(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Like ``_linked``, for many pairs of few texts: each cell gets a text's set once."""
-    pairs = settled(pairs)
-    ends = pairs.select("cell", F.explode(F.array("id", "other")).alias("id")).distinct()
-    held = ends.join(sets, "id").select(F.col("cell").alias("place"), F.col("id").alias("text"), "shingles")
-
-    def task(key: tuple, pairs: pa.Table, held: pa.Table) -> pa.Table:
-        known = {i: s.values.to_numpy() for i, s in zip(held["text"].to_pylist(), held["shingles"])}
-        alike = [_alike(known[u], known[v], percent) for u, v in zip(pairs["id"].to_pylist(), pairs["other"].to_pylist())]
-        return pairs.select(["id", "other"]).rename_columns(["u", "v"]).filter(pa.array(alike, pa.bool_()))
-
-    return pairs.groupBy("cell").cogroup(held.groupBy("place")).applyInArrow(task, "u long, v long")
+def _shared(a: list[np.ndarray], b: list[np.ndarray], same: bool) -> np.ndarray:
+    """How many shingles each set of ``a`` has in common with each of ``b`` (``same``: other than itself)."""
+    flat, rows = zip(*((np.concatenate(x), np.repeat(np.arange(len(x)), [len(s) for s in x])) for x in (a, b)))
+    values, first, times = np.unique(flat[0], return_index=True, return_counts=True)
+    common = times > 1 if same else np.isin(values, flat[1])
+    values, first = values[common], first[common]
+    out = np.zeros((len(a), len(b)), "float32")
+    if not len(values):
+        return out
+    # Shingles that start in the same text get neighbouring columns, so that few texts share a run of columns.
+    column = np.empty(len(values), "int64")
+    column[np.argsort(first)] = np.arange(len(values))
+    sides = []
+    for shingles, row in zip(flat, rows):
+        at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
+        held = values[at] == shingles
+        order = np.argsort(column[at[held]], kind="stable")
+        sides.append((column[at[held]][order], row[held][order]))
+    for start in range(0, len(values), COLUMNS):
+        tables, texts = [], []
+        for columns, row in sides:
+            part = slice(*np.searchsorted(columns, [start, start + COLUMNS]))
+            few, place = np.unique(row[part], return_inverse=True)
+            held = np.zeros((len(few), COLUMNS), "float32")
+            held[place, columns[part] - start] = 1
+            tables.append(held)
+            texts.append(few)
+        out[np.ix_(*texts)] += tables[0] @ tables[1].T
+    return out
+
+
+def _links_of_block(low: int, high: int, met: pa.Table, percent: int) -> pa.Table:
+    """Links that connect the alike texts of parts ``low`` and ``high`` that are in different groups."""
+    met = met.combine_chunks()
+    ids, sizes, groups, part = (met[c].to_numpy() for c in ("id", "n_shingles", "group", "part"))
+    sketches = met["sketch"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    signs = 1 - 2 * np.unpackbits(sketches.view("uint8"), axis=1).astype("float32")
+    a, b = np.flatnonzero(part == low), np.flatnonzero(part == high)
+    agreement = np.maximum(signs[a] @ signs[b].T / BITS, 1e-9)
+    near = 1 + BITS / (4 * SAMPLES) * np.log(agreement) >= percent / 100 - WIDE_SLACK
+    near &= groups[a][:, None] != groups[b]
+    near &= 100 * np.minimum(sizes[a][:, None], sizes[b]) >= percent * np.maximum(sizes[a][:, None], sizes[b])
+    a, b, near = a[near.any(1)], b[near.any(0)], near[near.any(1)][:, near.any(0)]
+    if not len(a):
+        return pa.table({"u": pa.array([], pa.int64()), "v": pa.array([], pa.int64())})
+    sets = met["shingles"].combine_chunks()
+    known = [[sets[i].values.to_numpy() for i in side.tolist()] for side in (a, b)]
+    shared = _shared(*known, low == high).astype("int64")
+    near &= 100 * shared >= percent * (sizes[a][:, None] + sizes[b] - shared)
+    rows, columns = least_linked(near)
+    u, to = np.concatenate([ids[a], ids[b]]), np.concatenate([rows, columns])
+    return pa.table({"u": u[to < len(a)], "v": ids[a][to[to < len(a)]]})
+
+
+def _links_across(texts: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (u, v) that connect alike texts that ``groups`` still holds apart.
+
+    Texts that bands connect form a crowd.  A large crowd is split into parts that
+    meet pair by pair; the texts of its largest group do not meet each other.
+    """
+    homes = texts.join(groups, F.col("id") == F.col("node"), "left").select(
+        "id", "n_shingles", "sketch", "bands", F.coalesce("component", "id").alias("group"))
+    members = homes.select("id", "group", F.explode("bands").alias("key"))
+    mixed = members.groupBy("key").agg(F.min("id").alias("v"), F.min("group").alias("a"), F.max("group").alias("b")).where("a < b")
+    crowds = settled(components(members.join(mixed, "key").select(F.col("id").alias("u"), "v")))
+    placed = settled(crowds.select(F.col("node").alias("id"), F.col("component").alias("crowd")).union(
+        crowds.select("component", "component").distinct()).join(homes.drop("bands"), "id"))
+
+    volume = placed.groupBy("crowd", "group").agg(F.sum(F.col("n_shingles") + TEXT).alias("n"))
+    split = volume.groupBy("crowd").agg(F.sum("n").alias("all"), F.max(F.struct("n", "group")).alias("top")).select(
+        "crowd", F.when(F.col("all") > VOLUME, F.col("top.group")).alias("largest"),
+        F.when(F.col("all") > VOLUME, F.col("top.n")).otherwise(0).alias("rest"), "all").select(
+        "crowd", "largest", F.ceil((F.col("all") - F.col("rest")) / VOLUME).alias("parts"),
+        F.ceil(F.col("rest") / VOLUME).alias("more"))
+    settled_in = F.col("group").eqNullSafe(F.col("largest"))
+    spot = F.xxhash64("id")
+    met = (placed.join(split, "crowd")
+           .withColumn("part", F.when(settled_in, F.col("parts") + F.pmod(spot, "more")).otherwise(F.pmod(spot, "parts")))
+           .withColumn("with", F.explode(F.sequence(
+               F.lit(0).cast("long"), F.col("parts") + F.when(settled_in, 0).otherwise(F.col("more")) - 1)))
+           .select("id", "crowd", "group", "n_shingles", "sketch", "part",
+                   F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"))
+           .join(sets, "id"))
+    return met.groupBy("crowd", "low", "high").applyInArrow(
+        lambda key, table: _links_of_block(key[1].as_py(), key[2].as_py(), table, percent), "u long, v long")
 
 
 def links(texts: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -178,7 +231,7 @@ def links(texts: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             .where(_near("sketch", "known", percent)).select("id", "other"))
     groups = settled(components(_linked(near, sets, percent)))
     return groups.select(F.col("node").alias("u"), F.col("component").alias("v")).union(
-        _linked_in_cells(_apart(texts, groups, percent), sets, percent))
+        _links_across(texts, groups, sets, percent))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:

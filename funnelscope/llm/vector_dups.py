@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelscope.llm.components import components
+from funnelscope.llm.components import components, least_linked
 from funnelscope.llm.neighbours import usable
 from funnelscope.llm.storage import settled
 
@@ -104,17 +104,6 @@ def _met_before(a: np.ndarray, b: np.ndarray, at: int) -> np.ndarray:
     return held(a) @ held(b).T > 0
 
 
-def _least_linked(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row and column of a link table, the least row it is connected to (its length if none)."""
-    none = len(near)
-    rows, before = np.where(near.any(1), np.arange(none), none), None
-    while before is None or (rows != before).any():
-        before = rows
-        columns = np.where(near, rows[:, None], none).min(0)
-        rows = np.minimum(rows, np.where(near, columns[None, :], none).min(1))
-    return rows, columns
-
-
 def _compare(key: tuple, met: pa.Table, words: int, least: float) -> pa.Table:
     """Links of the vectors that meet: how many each has, and one to the least vector of its group here."""
     _, size, word, low, high = (k.as_py() for k in key)
@@ -144,7 +133,7 @@ def _compare(key: tuple, met: pa.Table, words: int, least: float) -> pa.Table:
                 if not len(a):
                     continue
                 # In a square tile, row i and column i are one vector.
-                rows, columns = _least_linked(near | np.eye(len(a), dtype=bool) if same else near)
+                rows, columns = least_linked(near | np.eye(len(a), dtype=bool) if same else near)
                 near &= ~_met_before(padded[a], padded[b], at)
                 found.append((ids[a], near @ copies[b], ids[a][rows]))
                 if not same:

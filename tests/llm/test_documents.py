@@ -38,6 +38,21 @@ def test_shards_hold_near_equal_bytes(table):
     assert sharding.kd_shards(table([]), shards=4).count() == 0
 
 
+def least_connected(sets):
+    """The least text that links of at least 85 % lead to, by comparing all pairs."""
+    parent = list(range(len(sets)))
+
+    def root(i):
+        return i if parent[i] == i else root(parent[i])
+
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if a and sets[j] and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
+                low, high = sorted((root(i), root(j)))
+                parent[high] = low
+    return [root(i) for i in range(len(sets))]
+
+
 def test_near_duplicates_match_all_pairs(table):
     rng = random.Random(2)
     texts = [None, "", " \n", "two words", "Two  words", "x " * 3000]
@@ -55,23 +70,31 @@ def test_near_duplicates_match_all_pairs(table):
         own = body + words(rng, n)
         texts += [" ".join(own + words(rng, 1)) for _ in range(20 if n == 90 else 1)]
     sets = [shingles(t) for t in texts]
-    parent = list(range(len(texts)))
-
-    def root(i):
-        return i if parent[i] == i else root(parent[i])
-
-    for i, a in enumerate(sets):
-        for j in range(i):
-            if a and sets[j] and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
-                low, high = sorted((root(i), root(j)))
-                parent[high] = low
+    roots = least_connected(sets)
     docs = table([(i, t, "extra") for i, t in enumerate(texts)], DOC + ", component_id string")
     got = {r.doc_id: r for r in near_dups.near_duplicates(docs, 85).collect()}
-    assert {i: r.component_id for i, r in got.items()} == {i: root(i) for i in range(len(texts))}
+    assert {i: r.component_id for i, r in got.items()} == dict(enumerate(roots))
     assert all(r.n_shingles == len(sets[i]) and r.kept == (r.component_id == i) for i, r in got.items())
     assert near_dups.near_duplicates(table([], DOC), 85).count() == 0
 
 
+@pytest.mark.parametrize("volume", [1 << 21, 30_000])
+def test_large_group_of_texts_just_too_far_apart(table, monkeypatch, volume):
+    monkeypatch.setattr(near_dups, "VOLUME", volume)  # the smaller one splits the group into parts
+    rng = random.Random(5)
+    base = words(rng, 150)
+    texts = []
+    for _ in range(200):
+        copy = list(base)
+        for at in rng.sample(range(150), rng.randint(1, 4)):
+            copy[at] = words(rng, 1)[0]
+        texts.append(" ".join(copy))
+    roots = least_connected([shingles(t) for t in texts])
+    assert 20 < len(set(roots)) < 180
+    got = near_dups.near_duplicates(table(list(enumerate(texts)), DOC), 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(roots))
+
+
 def test_contained_items_match_exact_containment(table):
     rng = random.Random(3)
     items = [(i, " ".join(words(rng, n))) for i, n in enumerate([3, 5, 6, 12, 30, 31, 32, 80])] + [(98, None), (99, "")]
