@@ -24,11 +24,13 @@ from funnelscope.explain import parse_explanations as parse_explanations_of
 from funnelscope.explain import validate_explanations as validate_explanations_of
 from funnelscope.explain.prompts import build_prompts as prompts_for
 from funnelscope.functions import utc_date
-from funnelscope.operators import audit, drivers, evidence, kpis, normalize, opportunity, segments, trends, waiting
+from funnelscope.operators import (
+    audit, drivers, evidence, kpis, launches, normalize, opportunity, root_causes, segments, trends, waiting,
+)
 from funnelscope.operators import funnel as fn
 from funnelscope.operators.common import COUNT_DIMENSIONS, channels_of, materialize, merchant_counts, with_cohorts
 from funnelscope.operators.rollup import events_to_merchants as rollup, write_merchant_table
-from funnelscope.plans import history, insights
+from funnelscope.plans import filtered, history, insights
 from funnelscope.plans.runs import dashboard_upload_run as dashboard_run
 from funnelscope.plans.runs import save_dashboard_run, save_normalized_export
 from funnelscope.session import new_run_dir
@@ -366,6 +368,16 @@ def filtered_scorecard(spark, data_dir):
     return insights.cohort_scorecard(kept, counts, funnel_def(spark, data_dir))
 
 
+def filtered_dashboard(spark, data_dir):
+    """Headline figures, summary and alerts of the dashboard after the default segment filters."""
+    return filtered.filtered_dashboard(merchants(spark, data_dir), funnel_def(spark, data_dir))
+
+
+def root_cause_segments(spark, data_dir):
+    """The broadest segments that lose far more merchants at a step than their channel does."""
+    return root_causes.root_cause_segments(counts(spark, data_dir), funnel_def(spark, data_dir))
+
+
 def executive_summary(spark, data_dir):
     """One-row summary: weekly change, weakest channel, abandonment, opportunity, contrast."""
     m = merchants(spark, data_dir)
@@ -477,6 +489,11 @@ def step_waiting_times(spark, data_dir):
     return waiting.step_waiting_times(events(spark, data_dir), funnel_def(spark, data_dir))
 
 
+def launch_curves(spark, data_dir, as_of: date = date(2026, 12, 28)):
+    """Per channel and signup week, the share of merchants launched within 1 to 56 days."""
+    return launches.launch_curves(events(spark, data_dir), funnel_def(spark, data_dir), as_of)
+
+
 def weekly_report_history(spark, data_dir):
     """What each past Monday's run would have reported per channel, from the events it could see."""
     return history.weekly_report_history(events(spark, data_dir), funnel_def(spark, data_dir))
