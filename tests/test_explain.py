@@ -101,3 +101,28 @@ def test_latest_reply_per_channel(spark):
     )
     got = {r.channel: r.why for r in latest_explanations(calls).collect()}
     assert got == {"A": "same time, larger id", "B": "no time, larger id"}
+
+
+def test_dashboard_cohorts_fail_one_by_one(spark, tmp_path):
+    import funnelscope.explain.batch
+    from pyspark import cloudpickle
+
+    from funnelscope.explain.dashboard import explain_dashboard
+    cloudpickle.register_pickle_by_value(funnelscope.explain.batch)
+
+    def model(prompt):  # made-up replies, one kind per channel
+        if "Channel: Down" in prompt:
+            raise TimeoutError("no answer")
+        return {"Short": "WHY: a", "Blank": "WHY: a\nFIX:\nMETRIC: c"}.get(prompt.split("\n")[0][9:], "WHY: a\nFIX: b\nMETRIC: c")
+
+    rows = [(c, 60, 37.5, "add_product", 12.5, "observed", ["Steady for weeks.", "Worse than others."])
+            for c in ("Down", "Short", "Blank", "Fine")]
+    rows.append(("New 100%", 3, 0.0, "signup", 100.0, "needs_validation", []))
+    card = spark.createDataFrame(rows, "channel string, n long, activation_rate double, worst_step string, "
+                                       "worst_drop double, evidence_tier string, bullets array<string>")
+    got = {r.channel: r for r in explain_dashboard(card, model, str(tmp_path), parallelism=2).collect()}
+    assert {c: (r.why, r.fix, r.metric) for c, r in got.items()} == {
+        "Down": ("⚠ TimeoutError: no answer", "—", "—"), "Short": ("⚠ The reply lacks FIX, METRIC", "—", "—"),
+        "Blank": ("a", "", "c"), "Fine": ("a", "b", "c"), "New 100%": ("a", "b", "c")}
+    assert all(x in got["Fine"].prompt for x in ("60", "37.5", "add_product", "12.5", "Steady for weeks.", "Worse than others."))
+    assert "low-confidence" in got["New 100%"].prompt
