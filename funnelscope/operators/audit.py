@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from funnelscope.config import Funnel
 
 STEP, MISSPELT, OTHER = "step", "misspelt", "other"
+ROWS = 500_000  # rows that a task groups, which bounds its memory
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -33,10 +34,10 @@ def misspelt_events(events: DataFrame, funnel: Funnel) -> DataFrame:
     return with_meaning(events, funnel).filter(F.col("kind") == MISSPELT).select(events.columns)
 
 
-def _behind(events: DataFrame, funnel: Funnel) -> DataFrame:
+def _behind(events: DataFrame, funnel: Funnel, tasks: int) -> DataFrame:
     """Per misspelt name: merchants whose highest rightly named step lies below the one meant, or who have none."""
-    known = with_meaning(events, funnel).filter(
-        F.col("user_id").isNotNull() & F.col("event_ts").isNotNull() & (F.col("kind") != OTHER))
+    named = events.filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull()).select("user_id", "event_name")
+    known = with_meaning(named.repartition(tasks, "user_id"), funnel).filter(F.col("kind") != OTHER)
     names = known.groupBy("user_id", "event_name", "kind", "step_order").agg(F.count(F.lit(1)).alias("rows"))
     highest = F.max(F.when(F.col("kind") == STEP, F.col("step_order"))).over(Window.partitionBy("user_id"))
     behind = names.withColumn("highest", F.coalesce(highest, F.lit(0))).filter(
@@ -50,12 +51,16 @@ def event_log_audit(events: DataFrame, funnel: Funnel) -> DataFrame:
     ``replays`` are rows beyond the distinct ones, all columns compared and NULL equal
     to NULL.  ``merchants_behind`` counts merchants that a misspelt name leaves behind.
     The whole log counts, with no lookback.
+
+    Rows are dealt to tasks before they are grouped.  Grouping them where they are read
+    would hold all distinct rows of a file's part in memory, which can be many millions.
     """
-    distinct = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = events.count() // ROWS + 1
+    distinct = events.repartition(tasks, *events.columns).groupBy(*events.columns).agg(F.count(F.lit(1)).alias("copies"))
     missing = lambda column: F.sum(F.when(F.col(column).isNull(), F.col("copies")).otherwise(0))
     names = distinct.groupBy("event_name").agg(
         F.sum("copies").alias("row_count"), F.sum(F.col("copies") - 1).alias("replays"),
         missing("user_id").alias("without_user"), missing("event_ts").alias("without_time"))
-    return with_meaning(names, funnel).join(_behind(events, funnel), "event_name", "left").select(
+    return with_meaning(names, funnel).join(_behind(events, funnel, tasks), "event_name", "left").select(
         "event_name", "kind", "step_key", "row_count", "replays", "without_user", "without_time",
         F.coalesce("merchants_behind", F.lit(0)).alias("merchants_behind"))

@@ -8,6 +8,7 @@ import pytest
 
 from funnelscope import jobs
 from funnelscope.config import ONBOARDING_FUNNEL as FUNNEL
+from funnelscope.operators import audit
 from funnelscope.operators.common import merchant_counts
 from funnelscope.operators.rollup import events_to_merchants
 from funnelscope.sources import read_events
@@ -31,6 +32,17 @@ def test_rollup_pushes_time_and_name_filters_to_the_scan(spark, small_dir, capsy
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan
 
 
+def event_shuffles(df, capsys):
+    """How each shuffle of rows that hold a merchant's id is dealt."""
+    return re.findall(r"hashpartitioning\([^)]*user_id#[^)]*\), (\w+)", plan_text(df, capsys))
+
+
+def test_log_audit_groups_rows_only_in_tasks_of_bounded_size(spark, small_dir, capsys, monkeypatch):
+    monkeypatch.setattr(audit, "ROWS", 1000)
+    ev = read_events(spark, os.path.join(small_dir, "onboarding_events.parquet"))
+    assert event_shuffles(audit.event_log_audit(ev, FUNNEL), capsys) == ["REPARTITION_BY_NUM"] * 2
+
+
 def test_count_table_scan_reads_only_needed_columns(spark, small_dir, capsys):
     counts = merchant_counts(jobs.merchants(spark, small_dir), ("channel",))
     plan = plan_text(counts, capsys)
