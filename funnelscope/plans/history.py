@@ -15,6 +15,7 @@ from funnelscope.operators.rollup import merchants_from_partials, merge_partials
 # Runs are numbered by week.  Run 0 was on the first Monday after 1970-01-01.
 _FIRST_MONDAY = 4
 _MICROS_PER_HOUR = 3_600_000_000
+EVENTS = 250_000  # events of a task, which bounds the copies that it sorts
 COHORT = ("run_date", "channel")
 
 
@@ -30,11 +31,13 @@ def merchants_by_run(events: DataFrame, funnel: Funnel, weeks: int = LOOKBACK_WE
     One run each Monday at ``hour`` UTC, up to the first after the last arrival.  All runs
     are replayed in one pass: events shrink to one partial per merchant, event week and
     first run that sees them, and each partial is copied to the runs whose lookback still
-    covers it, ``weeks`` + 1 at most unless the event lies in the future.
+    covers it, ``weeks`` + 1 at most unless the event lies in the future.  A merchant's
+    events are brought together first, so that no copy is shuffled.
     """
     last_run = events.agg(_next_run(F.max("received_at"), hour)).scalar()
     week = F.floor((F.unix_date(utc_date(F.col("event_ts"))) - _FIRST_MONDAY) / 7).cast("int")
-    kept = step_events(events, funnel).withColumns({"seen": _next_run(F.col("received_at"), hour), "event_week": week})
+    together = step_events(events, funnel).repartition(events.count() // EVENTS + 1, "user_id")
+    kept = together.withColumns({"seen": _next_run(F.col("received_at"), hour), "event_week": week})
     partials = progress_partials(kept, funnel, ("user_id", "seen", "event_week"))
     until = F.least(F.col("event_week") + weeks, last_run)
     runs = partials.filter(F.col("seen") <= until).withColumn("run", F.explode(F.sequence("seen", until)))

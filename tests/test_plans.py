@@ -11,6 +11,7 @@ from funnelscope.config import ONBOARDING_FUNNEL as FUNNEL
 from funnelscope.operators import audit
 from funnelscope.operators.common import merchant_counts
 from funnelscope.operators.rollup import events_to_merchants
+from funnelscope.plans import history
 from funnelscope.sources import read_events
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -43,6 +44,12 @@ def test_log_audit_groups_rows_only_in_tasks_of_bounded_size(spark, small_dir, c
     assert event_shuffles(audit.event_log_audit(ev, FUNNEL), capsys) == ["REPARTITION_BY_NUM"] * 2
 
 
+def test_replayed_runs_shuffle_events_once_and_no_copies(spark, small_dir, capsys, monkeypatch):
+    monkeypatch.setattr(history, "EVENTS", 1000)
+    ev = read_events(spark, os.path.join(small_dir, "onboarding_events.parquet"))
+    assert event_shuffles(history.merchants_by_run(ev, FUNNEL), capsys) == ["REPARTITION_BY_NUM"]
+
+
 def test_count_table_scan_reads_only_needed_columns(spark, small_dir, capsys):
     counts = merchant_counts(jobs.merchants(spark, small_dir), ("channel",))
     plan = plan_text(counts, capsys)
