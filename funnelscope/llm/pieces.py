@@ -105,21 +105,30 @@ def best_paths(parts: DataFrame, pieces: list[tuple[int, str, float, int]]) -> D
     return folded.select("part", F.aggregate("best", last, back, lambda s: s["ids"]).alias("ids"))
 
 
-def best_path(part: str, table: dict[str, tuple[int, float]], longest: int, first_byte: int) -> list[int]:
-    """The ids that ``best_paths`` gives for one part, in time that grows with its length."""
-    scores, starts = [0.0], [0]  # of each place: the best score up to it, and where its last piece begins
-    for end in range(1, len(part) + 1):
-        top, last = -math.inf, end - 1
-        for start in range(end - longest if end > longest else 0, end):
-            piece = part[start:end]
-            if piece in table:
-                score = scores[start] + table[piece][1]
-                if score > top:
-                    top, last = score, start
-        if part[end - 1] not in table and scores[-1] + UNKNOWN_SCORE > top:
-            top, last = scores[-1] + UNKNOWN_SCORE, end - 1
-        scores.append(top)
-        starts.append(last)
+def scores_of_starts(table: dict[str, tuple[int, float]]) -> dict[str, float]:
+    """Each piece's score, and minus infinity for what only begins a piece."""
+    starts = {piece[:n]: -math.inf for piece in table for n in range(1, len(piece))}
+    return starts | {piece: score for piece, (_, score) in table.items()}
+
+
+def best_path(part: str, table: dict[str, tuple[int, float]], longest: int, first_byte: int,
+              known: dict[str, float] | None = None) -> list[int]:
+    """The ids that ``best_paths`` gives for one part, in time that grows with its length.
+
+    ``known`` is ``scores_of_starts(table)``, for callers that solve many parts.
+    """
+    known, size = known or scores_of_starts(table), len(part)
+    # Of each place: the best score up to it, and where its last piece begins.
+    scores, starts = [0.0] + [-math.inf] * size, [0] * (size + 1)
+    for start, before in enumerate(scores):
+        for end in range(start + 1, min(start + longest, size) + 1):
+            own = known.get(part[start:end])
+            if own is None:  # nor does any piece begin so
+                break
+            if before + own > scores[end]:
+                scores[end], starts[end] = before + own, start
+        if start < size and part[start] not in table and before + UNKNOWN_SCORE > scores[start + 1]:
+            scores[start + 1], starts[start + 1] = before + UNKNOWN_SCORE, start
     ids, at = [], len(part)
     while at:
         piece = part[starts[at]: at]
@@ -178,12 +187,12 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = {part: np.array(ids, "int32").tobytes() for part, ids in zip(*(c.to_pylist() for c in paths.value.columns))}
-        rare, spelled = {}, {}
+        rare, spelled, known = {}, {}, scores_of_starts(table)
 
         def ids_of(part: str) -> bytes:
             found = common.get(part) or rare.get(part)
             if found is None:
-                found = rare[part] = np.array(best_path(part, table, longest, first_byte), "int32").tobytes()
+                found = rare[part] = np.array(best_path(part, table, longest, first_byte, known), "int32").tobytes()
             return found
 
         def ids_of_word(word: str) -> bytes:
@@ -197,12 +206,14 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
             words = _words(b["text"])
             coded = words.flatten().dictionary_encode()
             names = [spelled.get(w) or ids_of_word(w) for w in _strings(coded.dictionary)]
-            codes, bounds = coded.indices.to_numpy().tolist(), (words.offsets.to_numpy() - words.offsets[0].as_py()).tolist()
-            filled = pc.fill_null(pc.binary_length(b["text"]), 0).to_numpy() > 0
-            ids = [np.frombuffer(b"".join([names[c] for c in codes[start:end]]) if full else b"", "int32")
-                   for start, end, full in zip(bounds[:-1], bounds[1:], filled)]
-            ends = np.cumsum([0, *map(len, ids)]).astype("int32")
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)), mask=b["text"].is_null())
+            ends = lambda lengths: np.append(0, np.cumsum(lengths)).astype("int32")
+            spellings = pa.ListArray.from_arrays(
+                pa.array(ends([len(n) // 4 for n in names])), pa.array(np.frombuffer(b"".join(names), "int32")))
+            # An empty text has one empty word, which stands for no pieces.
+            filled, sizes = pc.fill_null(pc.binary_length(b["text"]), 0).to_numpy() > 0, words.value_lengths().to_numpy()
+            ids = spellings.take(coded.indices.filter(pa.array(np.repeat(filled, sizes))))
+            last = ends(ids.value_lengths().to_numpy())[ends(np.where(filled, sizes, 0))]
+            lists = pa.ListArray.from_arrays(pa.array(last), ids.flatten(), mask=b["text"].is_null())
             yield pa.RecordBatch.from_arrays([b["doc_id"], lists], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(task, f"doc_id {kind}, ids array<int>")

@@ -157,6 +157,20 @@ def test_no_piece_is_lost_to_spaces_or_length(table, model):
     assert all(r.ids == pieces.best_path(r.part, *args) for r in one)
 
 
+def test_a_part_is_searched_no_further_than_pieces_begin():
+    looked = []
+
+    class Known(dict):
+        def get(self, piece):
+            looked.append(piece)
+            return super().get(piece)
+
+    few = {"a": (0, -1.0), "b": (1, -2.0), "ab": (2, -2.5), "a" * 16: (3, -9.0)}
+    known = Known(pieces.scores_of_starts(few))
+    assert pieces.best_path("ab" * 50, few, 16, 100, known) == [2] * 50
+    assert len(looked) < 300  # and not 16 for each place
+
+
 def test_paths_have_the_best_total_score(table):
     few = [(i, p, s, -1) for i, (p, s) in enumerate(
         [("a", -3.0), ("b", -3.5), ("ab", -5.0), ("ba", -4.0), ("aba", -9.0), ("bab", -6.0)])]
