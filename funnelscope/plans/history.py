@@ -10,7 +10,7 @@ from funnelscope.functions import pipeline_rate, utc_date
 from funnelscope.operators import evidence, kpis
 from funnelscope.operators import funnel as fn
 from funnelscope.operators.common import WEIGHT, materialize, merchant_counts
-from funnelscope.operators.rollup import merchants_from_partials, merge_partials, progress_partials, step_events
+from funnelscope.operators.rollup import merchants_from_partials, merge_partials, step_events, value_partials
 
 # Runs are numbered by week.  Run 0 was on the first Monday after 1970-01-01.
 _FIRST_MONDAY = 4
@@ -32,13 +32,14 @@ def merchants_by_run(events: DataFrame, funnel: Funnel, weeks: int = LOOKBACK_WE
     are replayed in one pass: events shrink to one partial per merchant, event week and
     first run that sees them, and each partial is copied to the runs whose lookback still
     covers it, ``weeks`` + 1 at most unless the event lies in the future.  A merchant's
-    events are brought together first, so that no copy is shuffled.
+    partials are brought together first, so that no copy is shuffled.
     """
     last_run = events.agg(_next_run(F.max("received_at"), hour)).scalar()
     week = F.floor((F.unix_date(utc_date(F.col("event_ts"))) - _FIRST_MONDAY) / 7).cast("int")
-    together = step_events(events, funnel).repartition(events.count() // EVENTS + 1, "user_id")
-    kept = together.withColumns({"seen": _next_run(F.col("received_at"), hour), "event_week": week})
-    partials = progress_partials(kept, funnel, ("user_id", "seen", "event_week"))
+    kept = step_events(events, funnel).withColumns({"seen": _next_run(F.col("received_at"), hour), "event_week": week})
+    keys = "user_id", "seen", "event_week"
+    together = value_partials(kept, funnel, keys).repartition(events.count() // EVENTS + 1, "user_id")
+    partials = merge_partials(together, keys)
     until = F.least(F.col("event_week") + weeks, last_run)
     runs = partials.filter(F.col("seen") <= until).withColumn("run", F.explode(F.sequence("seen", until)))
     dated = merge_partials(runs, ("run", "user_id")).withColumn(
