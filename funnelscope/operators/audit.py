@@ -36,8 +36,9 @@ def misspelt_events(events: DataFrame, funnel: Funnel) -> DataFrame:
 
 def _behind(events: DataFrame, funnel: Funnel, tasks: int) -> DataFrame:
     """Per misspelt name: merchants whose highest rightly named step lies below the one meant, or who have none."""
-    named = events.filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull()).select("user_id", "event_name")
-    known = with_meaning(named.repartition(tasks, "user_id"), funnel).filter(F.col("kind") != OTHER)
+    named = events.filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull()).select("user_id", "event_name", "event_ts")
+    # Dealt by time as well, as one merchant can have a large share of all events.
+    known = with_meaning(named.repartition(tasks, "user_id", "event_ts"), funnel).filter(F.col("kind") != OTHER)
     names = known.groupBy("user_id", "event_name", "kind", "step_order").agg(F.count(F.lit(1)).alias("rows"))
     highest = F.max(F.when(F.col("kind") == STEP, F.col("step_order"))).over(Window.partitionBy("user_id"))
     behind = names.withColumn("highest", F.coalesce(highest, F.lit(0))).filter(
