@@ -1,10 +1,15 @@
 """Collocations: phrases whose words occur together far more often than apart.
 
-Words are first replaced by hashes.  A phrase can only be frequent if all shorter ones in
-it are, so phrases of two to five words are counted in turn, by hash, where both shorter
-ones in them are frequent.  Bitmaps of fixed size tell the tasks which are.  Only frequent
-phrases are then counted by their words; a chance hit in a bitmap just adds one that is
-dropped for its true count.
+Phrases are counted by 64-bit hashes of their words and language, which tell phrases apart.
+A phrase can only be frequent if all shorter ones in it are, so phrases of one to five words
+are counted in turn where both shorter ones in them are frequent.  Bitmaps of fixed size tell
+the tasks which are; a chance hit in one just adds a phrase that is dropped for its count.
+
+The words of a frequent phrase are then taken from few texts instead of all that hold it.
+Every text has a level, drawn from its words: half of the texts have level 0, a quarter have 1,
+and so on.  The counts also give the highest level at which a phrase occurs, and one or two
+texts of that level usually hold it, however frequent it is.  The texts are read again for
+each of these steps, which takes less than keeping their hashes.
 
 The counts are streams in two orders.  Sorted by their first words, phrases lie beside
 their left parts; sorted by their last words, beside their right parts.  Merge joins that
@@ -15,6 +20,8 @@ phrases never occur outside a longer one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -27,10 +34,14 @@ from funnelscope.llm.shingles import mix
 from funnelscope.llm.storage import settled
 
 LONGEST = 5  # words of a phrase
-BITS = 1 << 26  # of a bitmap, 8 MB
+BITS = 1 << 27  # of a bitmap, 16 MB
 ROWS = 1000  # texts handled at once
-COUNTS = 1 << 19  # counts that a task gathers before it sends their sums
+COUNTS = 1 << 20  # counts that a task gathers before it sends their sums
+PART = np.uint64(53)  # hashes that agree above this bit are added up together: 2,048 parts
 _BREAK = "."  # stands for every mark that ends a piece; no word can hold it
+_MARKS = ".,;:!?\n\x0b\x0c\r"
+
+Counts = tuple[np.ndarray, np.ndarray, np.ndarray]  # hashes, their counts and highest levels
 
 
 def _hashed(names: pa.Array) -> np.ndarray:
@@ -38,35 +49,34 @@ def _hashed(names: pa.Array) -> np.ndarray:
 
 
 class _Words:
-    """The words of some texts in order, each piece followed by a break: numbers in ``names`` and hashes.
+    """The words of some texts in order, each piece followed by a break: numbers in ``names``, hashes and their text's level.
 
-    A hash has 32 bits, is the same in every process and depends on the language; a break's is 0.
+    A hash is the same in every process and depends on the language; a break's is 0.
     """
 
     def __init__(self, texts: pa.RecordBatch):
-        marked = pc.replace_substring_regex(
-            pc.ascii_lower(pc.fill_null(texts["text"], "")), "[.,;:!?\n\x0b\x0c\r]", f" {_BREAK} ")
-        listed = pc.split_pattern_regex(pc.binary_join_element_wise(marked, _BREAK, " "), "[ \t]+")
+        marked = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts["text"], "")), f"[{_MARKS}]", f" {_BREAK} ")
+        listed = pc.split_pattern(pc.replace_substring(pc.binary_join_element_wise(marked, _BREAK, " "), "\t", " "), " ")
         coded, langs = listed.flatten().dictionary_encode(), texts["lang"].dictionary_encode()
         codes, self.names, self.langs = coded.indices.to_numpy(), coded.dictionary, langs.dictionary
         text = np.repeat(np.arange(len(listed)), listed.value_lengths().to_numpy())
         filled = codes != pc.index(self.names, "").as_py()
-        self.codes, self.text = codes[filled], text[filled]
-        self.lang = langs.indices.to_numpy()[self.text]
+        self.codes, text = codes[filled], text[filled]
+        self.lang = langs.indices.to_numpy()[text]
         mixed = mix(_hashed(self.names)[self.codes] ^ mix(_hashed(self.langs))[self.lang])
-        self.hashes = np.where(self.codes == pc.index(self.names, _BREAK).as_py(), 0, (mixed >> np.uint64(32)) | np.uint64(1))
-
-    def counted(self, starts: np.ndarray, size: int) -> pa.RecordBatch:
-        """lang, words, phrase and count of the distinct phrases of ``size`` words that begin at ``starts``."""
-        keys = np.stack([self.codes[starts + k] for k in range(size)] + [self.lang[starts]])
-        order = np.lexsort(keys)
-        keys = keys[:, order]
-        first = np.nonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(0)])[: len(order)])[0]
-        own = [self.names.take(pa.array(k)) for k in keys[:-1, first]]
+        self.hashes = np.where(self.codes == pc.index(self.names, _BREAK).as_py(), 0, mixed | np.uint64(1))
+        drawn = mix(np.add.reduceat(self.hashes, np.searchsorted(text, np.arange(len(listed)))))
+        self.level = (64 - np.frexp(drawn.astype("float64"))[1]).astype("uint8")[text]  # zeros before the first bit
+
+    def phrases(self, starts: np.ndarray, hashes: np.ndarray, size: int) -> pa.RecordBatch:
+        """hash, lang, words and phrase of the distinct phrases of ``size`` words that begin at ``starts``."""
+        hashes, first = np.unique(hashes, return_index=True)
+        starts = starts[first]
+        own = [self.names.take(pa.array(self.codes[starts + k])) for k in range(size)]
         return pa.RecordBatch.from_arrays(
-            [self.langs.take(pa.array(keys[-1, first])), pa.array(np.full(len(first), size, "int32")),
-             pc.binary_join_element_wise(*own, " "), pa.array(np.diff([*first, len(order)]).astype("int64"))],
-            ["lang", "words", "phrase", "f"])
+            [pa.array(hashes.view("int64")), self.langs.take(pa.array(self.lang[starts])),
+             pa.array(np.full(len(starts), size, "int32")), pc.binary_join_element_wise(*own, " ")],
+            ["hash", "lang", "words", "phrase"])
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,38 +85,53 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield b.slice(at, ROWS)
 
 
-def _summed(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Equal rows of ``counts`` added up, as far as they fit in bounded memory."""
-    held, rows = [], 0
-    for batch in counts:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows > COUNTS:
-            held = _sums(held)
-            rows = sum(b.num_rows for b in held)
-            if rows > COUNTS / 2:  # few were equal
-                yield from held
-                held, rows = [], 0
-    yield from _sums(held)
+def _added(counts: list[Counts]) -> Counts:
+    """``counts`` with equal hashes added up, sorted by hash."""
+    hashes, f, level = (np.concatenate(column) for column in zip(*counts))
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+    if len(first) == 0:
+        return hashes, f, level
+    return hashes[first], np.add.reduceat(f[order], first), np.maximum.reduceat(level[order], first)
+
+
+def _summed(counts: Iterator[Counts]) -> Iterator[Counts]:
+    """``counts`` added up, as far as they fit in bounded memory."""
+    held, size = [], 0
+    for some in counts:
+        held.append(some)
+        size += len(some[0])
+        if size > COUNTS:
+            held = [_added(held)]
+            size = len(held[0][0])
+            if size > COUNTS / 2:  # few were equal
+                yield held[0]
+                held, size = [], 0
+    if held:
+        yield _added(held)
+
 
+def _packed(values: np.ndarray) -> bytes:
+    """``values`` with all their first bytes, then all second ones and so on: small numbers then compress well."""
+    return values.view("uint8").reshape(len(values), -1).T.tobytes()
 
-def _sums(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    if not held:
-        return []
-    names = held[0].schema.names
-    added = pa.Table.from_batches(held).group_by(names[:-1], use_threads=False).aggregate([("f", "sum")])
-    return added.select([*names[:-1], "f_sum"]).rename_columns(names).combine_chunks().to_batches()
+
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(data, "uint8").reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
 
 
 def _in(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes % np.uint64(BITS)
-    return (bitmap[(at >> np.uint64(6)).astype("int64")] >> (at & np.uint64(63))) & np.uint64(1) == 1
+    found = True
+    for at in (hashes % np.uint64(BITS), (hashes >> np.uint64(32)) % np.uint64(BITS)):
+        found &= (bitmap[(at >> np.uint64(6)).astype("int64")] >> (at & np.uint64(63))) & np.uint64(1) == 1
+    return found
 
 
 def _bitmap(hashes: DataFrame) -> np.ndarray:
-    """A bitmap of the column ``hash``; at most ``BITS / 64`` numbers reach the driver, whatever the table's size."""
-    at = F.pmod("hash", F.lit(BITS))
-    cells = hashes.groupBy(F.floor(at / 64).alias("cell")).agg(
+    """A bitmap of the only column, two bits a hash; at most ``BITS / 64`` numbers reach the driver, whatever the table's size."""
+    hashes = hashes.toDF("hash").select(F.explode(F.array("hash", F.shiftrightunsigned("hash", 32))).alias("hash"))
+    cells = hashes.groupBy(F.floor(F.pmod("hash", F.lit(BITS)) / 64).alias("cell")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(pmod(hash, 64) as int))")).alias("bits")).toArrow()
     bitmap = np.zeros(BITS // 64, "int64")
     bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
@@ -123,64 +148,86 @@ def _runs(words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
         yield runs
 
 
-def _hashed_texts(docs: DataFrame) -> DataFrame:
-    """lang, number of words and word hashes of every text."""
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in _slices(batches):
-            words = _Words(b)
-            ends = np.searchsorted(words.text, np.arange(b.num_rows + 1))
-            before = np.cumsum(np.append(0, words.hashes > 0))
-            yield pa.RecordBatch.from_arrays(
-                [b["lang"], pa.array(np.diff(before[ends])),
-                 pa.ListArray.from_arrays(pa.array(ends.astype("int32")), pa.array(words.hashes.astype("uint32").view("int32")))],
-                ["lang", "n", "hashes"])
+def _spots(hashes: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """One hash for each phrase and level."""
+    return mix(hashes + level)
 
-    return docs.mapInArrow(task, "lang string, n long, hashes array<int>")
 
+def _phrase_counts(docs: DataFrame, size: int, shorter: np.ndarray | None, least: int) -> DataFrame:
+    """hash, count ``f`` and ``spot`` of the phrases of ``size`` words that occur ``least`` times.
 
-def _hash_counts(texts: DataFrame, size: int, shorter: np.ndarray | None) -> DataFrame:
-    """Count ``f`` of each ``hash`` of ``size`` words in a row whose ``shorter`` phrases are both frequent."""
-    held = texts.sparkSession.sparkContext.broadcast(shorter)
+    ``shorter`` is a bitmap of the frequent phrases that are a word shorter.  Tasks send their sums in sorted blocks.
+    """
+    held = docs.sparkSession.sparkContext.broadcast(shorter)
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
         for b in _slices(batches):
-            *_, below, runs = [None, *_runs(b["hashes"].flatten().to_numpy().view("uint32").astype("uint64"), size)]
+            words = _Words(b)
+            *_, below, runs = [None, *_runs(words.hashes, size)]
             kept = runs > 0
             if size > 1:
                 known = _in(held.value, below)
                 kept &= known[:-1] & known[1:]
-            # Half of a hash will do: phrases that share it are only looked at in vain later.
-            hashes, times = np.unique(runs[kept].astype("uint32"), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view("int32")), pa.array(times)], ["hash", "f"])
+            yield runs[kept], np.ones(kept.sum(), "int64"), words.level[: len(runs)][kept]
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, f, level in _summed(counts(batches)):
+            parts, first = np.unique(hashes >> PART, return_index=True)
+            ranges = [slice(*ends) for ends in zip(first, [*first[1:], len(hashes)])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(parts.astype("int32")), pa.array([_packed(np.diff(hashes[r], prepend=np.uint64(0))) for r in ranges], "binary"),
+                 pa.array([_packed(f[r]) for r in ranges], "binary"), pa.array([_packed(level[r]) for r in ranges], "binary")],
+                ["part", "steps", "f", "level"])
+
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for b in batches for row in zip(*(column.to_pylist() for column in b.columns)))
+        for _, part in groupby(rows, lambda row: row[0]):
+            hashes, f, level = _added([(np.cumsum(_unpacked(steps, "uint64")), _unpacked(f, "int64"), _unpacked(level, "uint8"))
+                                       for _, steps, f, level in part])
+            kept = f >= least
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[kept].view("int64")), pa.array(f[kept]), pa.array(_spots(hashes, level)[kept].view("int64"))],
+                ["hash", "f", "spot"])
 
-    return texts.select("hashes").mapInArrow(lambda batches: _summed(counts(batches)), "hash int, f long").groupBy(
-        "hash").agg(F.sum("f").alias("f"))
+    return (docs.mapInArrow(blocks, "part int, steps binary, f binary, level binary")
+            .repartition("part").sortWithinPartitions("part").mapInArrow(totals, "hash long, f long, spot long"))
 
 
-def _phrase_counts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """lang, words, phrase and count ``f`` of the ``frequent`` phrases."""
-    held = docs.sparkSession.sparkContext.broadcast(frequent)
+def _sizes(docs: DataFrame) -> DataFrame:
+    """lang and number of words ``n`` of every text."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            n = pc.count_substring_regex(pc.fill_null(b["text"], ""), f"[^ \t{_MARKS}]+")
+            yield pa.RecordBatch.from_arrays([b["lang"], n.cast("int64")], ["lang", "n"])
+
+    return docs.mapInArrow(task, "lang string, n long")
+
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spelled(docs: DataFrame, spots: np.ndarray) -> DataFrame:
+    """hash, lang, words and phrase of the phrases at ``spots``, a bitmap; once for nearly each, more often for some."""
+    held = docs.sparkSession.sparkContext.broadcast(spots)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _slices(batches):
             words = _Words(b)
             for size, runs in enumerate(_runs(words.hashes, LONGEST), 1):
-                yield words.counted(np.nonzero((runs > 0) & _in(held.value, runs))[0], size)
+                starts = np.flatnonzero((runs > 0) & _in(held.value, _spots(runs, words.level[: len(runs)])))
+                yield words.phrases(starts, runs[starts], size)
 
-    return docs.mapInArrow(lambda batches: _summed(counts(batches)), "lang string, words int, phrase string, f long").groupBy(
-        "lang", "words", "phrase").agg(F.sum("f").alias("f"))
+    return docs.mapInArrow(task, "hash long, lang string, words int, phrase string")
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """lang, words, phrase and count ``f`` of all phrases that occur ``least`` times, and each lang's number of words ``n``."""
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    texts = settled(_hashed_texts(docs))
-    frequent, shorter = np.zeros(BITS // 64, "uint64"), None
+    found, shorter = [], None
     for size in range(1, LONGEST + 1):
-        shorter = _bitmap(_hash_counts(texts, size, shorter).where(F.col("f") >= least))
-        frequent |= shorter
-    return (settled(_phrase_counts(docs, frequent).where(F.col("f") >= least)),
-            settled(texts.groupBy("lang").agg(F.sum("n").alias("n"))))
+        found.append(settled(_phrase_counts(docs, size, shorter, least)))
+        shorter = _bitmap(found[-1].select("hash"))
+    counts = reduce(DataFrame.unionAll, found)
+    spelled = _spelled(docs, _bitmap(counts.select("spot")))
+    return (settled(spelled.distinct().join(counts, "hash").select("lang", "words", "phrase", "f")),
+            settled(_sizes(docs).groupBy("lang").agg(F.sum("n").alias("n"))))
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:

@@ -61,3 +61,17 @@ def test_products_beyond_64_bits_stay_exact(table, monkeypatch):
 
 def test_an_empty_table_has_no_collocations(table):
     assert phrases.collocations(table([], DOC)).count() == 0
+
+
+def test_texts_without_words_have_no_collocations(table):
+    assert phrases.collocations(table([(1, None, "en"), (2, " .\t", None)], DOC), 1).count() == 0
+
+
+def test_the_words_of_a_phrase_are_sent_from_few_texts(table, monkeypatch):
+    sent, spelled = [], phrases._spelled
+    monkeypatch.setattr(phrases, "_spelled", lambda *args: sent.append(spelled(*args)) or sent[-1])
+    docs = table([(i, f"once upon a time there was number {i}", "en") for i in range(640)], DOC).repartition(32, "doc_id")
+    counts, _ = phrases.frequent_phrases(docs, 640)
+    found = {(r.phrase, r.f) for r in counts.collect()}
+    assert len(found) == 7 + 6 + 5 + 4 + 3 and {f for _, f in found} == {640}
+    assert sent[0].count() < 8 * len(found)  # each task holds every phrase
